@@ -84,3 +84,53 @@ def with_clean(sql: str) -> str:
     if body.upper().startswith("WITH "):
         return "WITH " + CLEAN_BILLING_CTE + ",\n" + body[5:]
     return "WITH " + CLEAN_BILLING_CTE + "\n" + body
+
+
+def run_rate_sql(window_cost: str) -> str:
+    """DuckDB: window cost x 30 / 7, half up to cents, in exact integer arithmetic."""
+    units = f"CAST(round({window_cost} * 10000) AS HUGEINT)"
+    return (f"(CAST(sign({units}) * ((60 * abs({units}) + 700) // 1400) AS DECIMAL(30,0)) "
+            f"* CAST(0.01 AS DECIMAL(3,2)))")
+
+
+# DuckDB: per-resource signals over the full history (the profile's inputs).
+RESOURCE_SIGNALS_CTE = f"""
+signals AS (
+  SELECT provider, resource_id,
+    arg_max(resource_name, date) FILTER (WHERE resource_name IS NOT NULL) AS resource_name,
+    arg_max(account_id, date) FILTER (WHERE account_id IS NOT NULL) AS account_id,
+    arg_max(account_name, date) FILTER (WHERE account_name IS NOT NULL) AS account_name,
+    arg_max(region, date) FILTER (WHERE region IS NOT NULL) AS region,
+    arg_max(service, date) FILTER (WHERE service IS NOT NULL) AS service,
+    arg_max(instance_type, date) FILTER (WHERE instance_type IS NOT NULL) AS instance_type,
+    arg_max(environment, date) FILTER (WHERE environment IS NOT NULL) AS environment,
+    arg_max(business_unit, date) FILTER (WHERE business_unit IS NOT NULL) AS business_unit,
+    arg_max(application, date) FILTER (WHERE application IS NOT NULL) AS application,
+    arg_max(owner, date) FILTER (WHERE owner IS NOT NULL) AS owner,
+    arg_max(status, date) FILTER (WHERE status IS NOT NULL) AS status,
+    arg_max(attached_to, date) FILTER (WHERE attached_to IS NOT NULL) AS attached_to,
+    arg_max(storage_gb, date) FILTER (WHERE storage_gb IS NOT NULL) AS storage_gb,
+    avg(cpu_utilization_p95) AS avg_cpu,
+    CAST(sum(coalesce(invocations, 0)) AS BIGINT) AS total_invocations,
+    arg_max({{'v': status}}, date).v AS last_status,
+    arg_max({{'v': last_access_days}}, date).v AS last_access_days,
+    count(*) AS days,
+    coalesce(sum(cost_usd) FILTER (WHERE date BETWEEN (SELECT rs FROM run_window) AND (SELECT re FROM run_window)), 0)
+      AS window_cost,
+    coalesce(bool_or(date BETWEEN (SELECT rs FROM run_window) AND (SELECT re FROM run_window)
+      AND service IN ('EC2', 'Virtual Machine', 'EBS', 'Lambda', 'Azure Functions', 'Blob Storage')), false)
+      AS is_active
+  FROM clean_billing GROUP BY provider, resource_id
+),
+profiles AS (
+  SELECT *, {run_rate_sql('window_cost')} AS monthly_cost_usd FROM signals
+)
+"""
+
+
+def with_signals(sql: str) -> str:
+    """Prefix a query with the curated-billing and per-resource signal CTEs."""
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return with_clean("WITH " + RESOURCE_SIGNALS_CTE + ",\n" + body[5:])
+    return with_clean("WITH " + RESOURCE_SIGNALS_CTE + "\n" + body)

@@ -10,7 +10,7 @@ from spendgrid.functions.money import round_ratio, total
 from spendgrid.operators.joins import small_side
 from spendgrid.schema import DAYS_PER_MONTH
 
-PRICE = "decimal(20,10)"
+PRICE = "decimal(18,10)"  # keeps every product within 38 digits, so no silent scale loss
 
 
 def list_cost():
@@ -24,7 +24,7 @@ def list_cost():
     value = (
         F.when(unit == "hour", F.when(F.col("status") == "stopped", F.lit(0).cast(PRICE)).otherwise(price * F.lit(24)))
         .when(unit == "gb_month", F.col("storage_gb").cast("decimal(18,4)") * price / F.lit(DAYS_PER_MONTH))
-        .when(unit == "invocation", F.coalesce(F.col("invocations"), F.lit(0)).cast("decimal(20,0)") * price)
+        .when(unit == "invocation", F.coalesce(F.col("invocations"), F.lit(0)).cast("decimal(18,0)") * price)
     )
     return F.round(value, 4).cast("decimal(28,4)")
 

@@ -218,6 +218,26 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.month_coverage(Billing(spark, data_dir).clean())
 
 
+MONTH_COVERAGE_SQL = with_clean("""
+WITH spans AS (
+  SELECT provider, min(date) AS first_date, max(date) AS last_date FROM clean_billing GROUP BY provider
+  UNION ALL SELECT NULL, min(date), max(date) FROM clean_billing),
+months AS (
+  SELECT provider, first_date, last_date,
+         list(CASE WHEN year(first_date) = year(last_date) THEN strftime(m, '%B') ELSE strftime(m, '%B %Y') END
+              ORDER BY m) AS names
+  FROM spans, LATERAL (SELECT unnest(generate_series(date_trunc('month', first_date), date_trunc('month', last_date),
+                                                     INTERVAL 1 MONTH)) AS m)
+  GROUP BY ALL)
+SELECT provider, first_date, last_date, CAST(len(names) AS INT) AS months,
+  CASE WHEN len(names) = 1 THEN names[1]
+       WHEN len(names) = 2 THEN names[1] || ' and ' || names[2]
+       ELSE array_to_string(names[1:len(names) - 1], ', ') || ', and ' || names[len(names)] END
+  || CASE WHEN year(first_date) = year(last_date) THEN ' ' || CAST(year(last_date) AS VARCHAR) ELSE '' END AS label
+FROM months
+""")
+
+
 def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily AWS EC2 cost before and after 2026-06-16 and the percent change."""
     b = Billing(spark, data_dir)

@@ -27,8 +27,8 @@ def month_span_label(first: Column, last: Column) -> Column:
     ).otherwise(F.transform(months, lambda m: F.date_format(m, "MMMM yyyy")))
     n = F.size(names)
     joined = (
-        F.when(n == 1, F.element_at(names, 1))
+        F.when(n == 1, F.try_element_at(names, F.lit(1)))
         .when(n == 2, F.concat_ws(" and ", names))
-        .otherwise(F.concat(F.array_join(F.slice(names, 1, n - 1), ", "), F.lit(", and "), F.element_at(names, -1)))
+        .otherwise(F.concat(F.array_join(F.slice(names, 1, n - 1), ", "), F.lit(", and "), F.try_element_at(names, F.lit(-1))))
     )
     return F.when(same_year, F.concat_ws(" ", joined, F.year(last).cast("string"))).otherwise(joined)

@@ -77,7 +77,9 @@ RESOURCE_PROFILE_SQL = with_signals(f"SELECT {', '.join(ops.PROFILE_COLUMNS)} FR
 
 LIST_COLUMNS = ["provider", "resource_id", "resource_name", "service", "region", "instance_type", "environment",
                 "business_unit", "status", "monthly_cost_usd"]
-LIST_ORDER = [F.col("monthly_cost_usd").desc(), F.col("resource_id").asc(), F.col("provider").asc()]
+def list_order():
+    """Costliest first, then resource id, then provider."""
+    return [F.col("monthly_cost_usd").desc(), F.col("resource_id").asc(), F.col("provider").asc()]
 
 
 def _inventory(b: Billing) -> DataFrame:
@@ -86,7 +88,7 @@ def _inventory(b: Billing) -> DataFrame:
 
 def list_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory of active resources, costliest first, with rank and total count (uncapped)."""
-    return with_position(_inventory(Billing(spark, data_dir)), LIST_ORDER, "rank", "count")
+    return with_position(_inventory(Billing(spark, data_dir)), list_order(), "rank", "count")
 
 
 LIST_RESOURCES_SQL = with_signals(f"""
@@ -101,7 +103,7 @@ def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 costliest active resources by monthly run rate, with the uncapped count."""
     inv = _inventory(Billing(spark, data_dir))
     n = inv.count()
-    return top_n(inv, LIST_ORDER, RESULT_LIMIT, "rank").withColumn("count", F.lit(n).cast("bigint"))
+    return top_n(inv, list_order(), RESULT_LIMIT, "rank").withColumn("count", F.lit(n).cast("bigint"))
 
 
 TOP_RESOURCES_SQL = "SELECT * FROM (" + LIST_RESOURCES_SQL + ") WHERE rank <= 30"

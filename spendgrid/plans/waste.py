@@ -162,20 +162,20 @@ def investigate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------
 
-REASON_SQL = """CASE
+REASON_CASE = """CASE
   WHEN service IN ('EC2', 'Virtual Machine') AND last_status = 'running' AND avg_cpu < 5 THEN 'idle_compute'
   WHEN service = 'EBS' AND coalesce(attached_to, '') = '' THEN 'unattached_volume'
   WHEN service IN ('Lambda', 'Azure Functions') AND total_invocations = 0 THEN 'zero_invocations'
   WHEN service = 'Blob Storage' AND last_access_days > 90 THEN 'cold_blob' END"""
 
-ACTION_SQL = """CASE
+ACTION_CASE = """CASE
   WHEN service IN ('EC2', 'Virtual Machine') AND avg_cpu < 5 THEN 'terminate'
   WHEN service IN ('EC2', 'Virtual Machine') AND avg_cpu >= 5 AND avg_cpu < 40 THEN 'downsize'
   WHEN service = 'EBS' AND coalesce(attached_to, '') = '' THEN 'delete_volume'
   WHEN service IN ('Lambda', 'Azure Functions') AND total_invocations = 0 THEN 'decommission'
   WHEN service = 'Blob Storage' AND last_access_days > 90 THEN 'move_to_archive_tier' END"""
 
-SAVING_SQL = """round(monthly_cost_usd * CASE action WHEN 'downsize' THEN 0.5 WHEN 'move_to_archive_tier' THEN 0.8
+SAVING_EXPR = """round(monthly_cost_usd * CASE action WHEN 'downsize' THEN 0.5 WHEN 'move_to_archive_tier' THEN 0.8
   ELSE 1 END, 2)"""
 
 WASTE_CTE = f"""
@@ -187,13 +187,13 @@ idle AS (
     CASE WHEN reason = 'cold_blob' THEN last_access_days END AS last_access_days,
     CASE WHEN reason = 'zero_invocations' THEN total_invocations END AS invocations,
     monthly_cost_usd, business_unit, owner
-  FROM (SELECT *, {REASON_SQL} AS reason FROM profiles WHERE is_active) WHERE reason IS NOT NULL
+  FROM (SELECT *, {REASON_CASE} AS reason FROM profiles WHERE is_active) WHERE reason IS NOT NULL
 ),
-acted AS (SELECT *, {ACTION_SQL} AS action FROM profiles),
+acted AS (SELECT *, {ACTION_CASE} AS action FROM profiles),
 recs AS (
   SELECT provider, resource_id, service, action,
     CASE WHEN service IN ('EC2', 'Virtual Machine') THEN round(avg_cpu, 1) END AS avg_cpu,
-    monthly_cost_usd, {SAVING_SQL} AS monthly_saving_usd
+    monthly_cost_usd, {SAVING_EXPR} AS monthly_saving_usd
   FROM acted WHERE action IS NOT NULL
 )"""
 
@@ -243,7 +243,7 @@ SELECT s.list_id, r.* FROM scoped s JOIN recs r ON r.provider = s.provider AND r
 FIND_IDLE_FOR_LISTS_SQL = with_waste(", " + SCOPED_LISTS_CTE.strip() + f"""
 SELECT s.list_id, p.provider, p.resource_id, p.service, p.reason,
        CASE WHEN p.reason = 'idle_compute' THEN round(p.avg_cpu, 1) END AS avg_cpu, p.monthly_cost_usd
-FROM scoped s JOIN (SELECT *, {REASON_SQL} AS reason FROM profiles) p
+FROM scoped s JOIN (SELECT *, {REASON_CASE} AS reason FROM profiles) p
   ON p.provider = s.provider AND p.resource_id = s.resource_id
 WHERE p.reason IS NOT NULL""")
 INVESTIGATE_SQL = with_signals("WITH " + SPIKE_CTE + ", " + WASTE_CTE + """

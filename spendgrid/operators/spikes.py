@@ -37,12 +37,17 @@ def group_daily(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def densify_daily(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every group with rows in [start, end], on every calendar date of it; 0 where it has no rows.
+    """Every group with rows in [start, end], on every calendar date of it; 0 where it has no rows."""
+    return densify(group_daily(clean, start, end), start, end)
+
+
+def densify(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Group-day sums (provider, service, region, date, cost_usd) made dense over [start, end].
 
     The calendar comes from ``explode(sequence(start, end))`` per group, so
     no cross join is needed.
     """
-    daily = group_daily(clean, start, end)
+    daily = _complete_group(daily.where(F.col("date").between(F.lit(start), F.lit(end))))
     grid = daily.select(*GROUP).distinct().select(
         *GROUP, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     return grid.join(daily, [*GROUP, "date"], "left").select(

@@ -90,15 +90,23 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def request_checks(b: Billing) -> DataFrame:
-    """Every lookup request with each validation step's outcome, ready for the verdict.
+    """Every lookup request of a data folder with each validation step's outcome."""
+    return checks_for(b.table("lookup_requests"), _services(b), _instance_types(b),
+                      available_services(b.clean("service")))
+
+
+def checks_for(requests: DataFrame, services: rs.Catalog, instance_types: rs.Catalog,
+               available: DataFrame) -> DataFrame:
+    """Lookup requests with each validation step's outcome, ready for the verdict.
 
     Service: resolved against the catalog and the request's provider
     (infer_*); instance type: resolved against the settled provider
     (reconcile_*); availability: the settled service has billing rows on
-    that cloud (check_outcome). All steps are columns of one plan.
+    that cloud (check_outcome), from ``available`` (provider, service). All
+    steps are columns of one plan.
     """
-    req = b.table("lookup_requests").select("request_id", "provider", "service", "instance_type")
-    svc = rs.settle(rs.resolve(req, "service", _services(b)), "service", F.col("provider"), "svc")
+    req = requests.select("request_id", "provider", "service", "instance_type")
+    svc = rs.settle(rs.resolve(req, "service", services), "service", F.col("provider"), "svc")
     svc = _prefixed(svc, "s")
     blank = is_blank(F.col("service"))
     o = F.col("svc_outcome")
@@ -110,7 +118,7 @@ def request_checks(b: Billing) -> DataFrame:
         "infer_concept": F.col("s_grp"),
         "infer_options": F.when(F.col("infer_outcome") == "clarification_needed", F.col("svc_options")).otherwise(rs.empty()),
     })
-    inst = rs.settle(rs.resolve(svc, "instance_type", _instance_types(b)), "instance_type",
+    inst = rs.settle(rs.resolve(svc, "instance_type", instance_types), "instance_type",
                      F.col("infer_provider"), "it")
     inst = _prefixed(inst, "i")
     io = F.col("it_outcome")
@@ -119,7 +127,7 @@ def request_checks(b: Billing) -> DataFrame:
         .when(io == "mismatch", F.lit("invalid_request")).otherwise(io),
         "instance_blank": is_blank(F.col("instance_type")),
     })
-    return _with_availability(inst, available_services(b.clean("service")))
+    return _with_availability(inst, available)
 
 
 def _with_availability(checks: DataFrame, available: DataFrame) -> DataFrame:

@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from spendgrid.schema import STATUS_SYNONYMS
 
-# Characters treated as surrounding white space: ASCII white space, the
-# information separators, NEL, no-break space and the Unicode space separators.
-_SPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_SURROUNDING_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+# Characters treated as surrounding white space: ASCII white space (tab, line
+# feed, vertical tab, form feed, carriage return, space), the information
+# separators U+001C..U+001F, next line U+0085, no-break space U+00A0, Ogham
+# space U+1680, the spaces U+2000..U+200A, line and paragraph separators
+# U+2028 and U+2029, narrow no-break space U+202F, medium mathematical space
+# U+205F and ideographic space U+3000.
+SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(col: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, U+00A0 and other Unicode spaces)."""
-    return F.regexp_replace(col, _SURROUNDING_SPACE, "")
+    """Remove surrounding white space (spaces, tabs, U+00A0 and other Unicode spaces).
+
+    ``btrim`` with an explicit character set: no regular expression per row.
+    """
+    return F.btrim(col, F.lit(SPACE_CHARS))
 
 
 def lookup_key(col: Column) -> Column:
@@ -33,10 +43,8 @@ def is_blank(col: Column) -> Column:
 def normalize_status(col: Column) -> Column:
     """Trim and lower-case a status word, then map legacy words to running or stopped."""
     word = F.lower(strip_space(col))
-    out = word
-    for legacy, state in STATUS_SYNONYMS.items():
-        out = F.when(word == F.lit(legacy), F.lit(state)).otherwise(out)
-    return out
+    legacy = F.create_map(*[F.lit(x) for pair in STATUS_SYNONYMS.items() for x in pair])
+    return F.coalesce(F.try_element_at(legacy, word), word)
 
 
 def option_label(provider: Column, name: Column) -> Column:

@@ -24,9 +24,12 @@ class Billing:
         """First and last date over all clouds, fetched once as literals."""
         return Bounds.of(self.raw)
 
-    def clean(self, *columns: str) -> DataFrame:
-        """The curated rows, carrying only ``columns`` (plus the key) when given."""
-        return clean_billing(self.raw, columns or None)
+    def clean(self, *columns: str, days=None) -> DataFrame:
+        """The curated rows, carrying only ``columns`` (plus the key) when given.
+
+        ``days`` = (start, end) limits the rows to those calendar days at the scan.
+        """
+        return clean_billing(self.raw, columns or None, days=days)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

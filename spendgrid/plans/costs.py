@@ -17,7 +17,8 @@ FILTER_END = dt.date(2026, 6, 30)
 def filter_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """EC2 cost rows in us-east-1 for June 2026 (exact, case-sensitive labels)."""
     b = Billing(spark, data_dir)
-    return ops.filter_cost(b.clean(*ops.COST_COLUMNS), FILTER_START, FILTER_END, service="EC2", region="us-east-1")
+    days = (FILTER_START, FILTER_END)
+    return ops.filter_cost(b.clean(*ops.COST_COLUMNS, days=days), *days, service="EC2", region="us-east-1")
 
 
 FILTER_COST_SQL = with_clean("""
@@ -52,7 +53,8 @@ DAILY_COST_SQL = with_clean("SELECT date, coalesce(sum(cost_usd), 0) AS cost_usd
 def cost_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost per cloud over the last 30 days of data."""
     b = Billing(spark, data_dir)
-    return ops.cost_by_provider(b.clean("cost_usd"), *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    return ops.cost_by_provider(b.clean("cost_usd", days=days), *days)
 
 
 COST_BY_PROVIDER_SQL = with_clean("""
@@ -103,7 +105,8 @@ FROM cal LEFT JOIN daily ON CAST(date_trunc('month', daily.date) AS DATE) = cal.
 def cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost series of the last 30 days of data (daily; weekly above 30 dates with data)."""
     b = Billing(spark, data_dir)
-    return ops.cost_trend(b.clean("cost_usd"), *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    return ops.cost_trend(b.clean("cost_usd", days=days), *days)
 
 
 COST_TREND_SQL = with_clean("""
@@ -115,8 +118,9 @@ FROM clean_billing, trend_window WHERE date BETWEEN ws AND we GROUP BY date
 def scoped_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily AWS EC2 cost over the last 30 days of data (window from all clouds' dates)."""
     b = Billing(spark, data_dir)
-    rows = b.clean("service", "cost_usd").where((F.col("provider") == "AWS") & (F.col("service") == "EC2"))
-    return ops.cost_trend(rows, *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    rows = b.clean("service", "cost_usd", days=days).where((F.col("provider") == "AWS") & (F.col("service") == "EC2"))
+    return ops.cost_trend(rows, *days)
 
 
 SCOPED_COST_TREND_SQL = with_clean("""
@@ -131,7 +135,8 @@ def cost_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Billing(spark, data_dir)
     if b.bounds.empty:
         return ops.trend_summary(b.clean("cost_usd"), dt.date(1970, 1, 1), dt.date(1970, 1, 1))
-    return ops.trend_summary(b.clean("cost_usd"), *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    return ops.trend_summary(b.clean("cost_usd", days=days), *days)
 
 
 COST_TREND_SUMMARY_SQL = with_clean("""
@@ -155,7 +160,8 @@ FROM s
 def cost_trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost of every provider, service and region over the last 30 days of data."""
     b = Billing(spark, data_dir)
-    return ops.cost_trend_by_group(b.clean("service", "region", "cost_usd"), *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    return ops.cost_trend_by_group(b.clean("service", "region", "cost_usd", days=days), *days)
 
 
 COST_TREND_BY_GROUP_SQL = with_clean("""

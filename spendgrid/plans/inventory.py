@@ -55,7 +55,8 @@ UTILIZATION_SUMMARY_SQL = with_signals(
 def active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources of the six swept services billed in the last 7 days of data."""
     b = Billing(spark, data_dir)
-    return ops.active_resources(b.clean("service"), *b.bounds.run_rate_window())
+    days = b.bounds.run_rate_window()
+    return ops.active_resources(b.clean("service", days=days), *days)
 
 
 ACTIVE_RESOURCES_SQL = with_signals("SELECT provider, resource_id FROM signals WHERE is_active")
@@ -144,7 +145,8 @@ FROM scoped s JOIN clean_billing c ON c.provider = s.provider AND c.resource_id
 def list_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost over the last 30 days of data of the resources each pasted list names."""
     b = Billing(spark, data_dir)
-    return ops.list_cost_trend(_lists(b), b.clean("cost_usd"), *b.bounds.trend_window())
+    days = b.bounds.trend_window()
+    return ops.list_cost_trend(_lists(b), b.clean("cost_usd"), *days)
 
 
 LIST_COST_TREND_SQL = with_clean("WITH " + SCOPED_LISTS_CTE + """

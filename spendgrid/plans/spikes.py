@@ -21,20 +21,21 @@ def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group on every calendar day of the spike query range, 0 where it has no rows."""
     b = Billing(spark, data_dir)
     _, qs, end = _windows(b)
-    return ops.densify_daily(b.clean(*SPIKE_INPUTS), qs, end)
+    return ops.densify_daily(b.clean(*SPIKE_INPUTS, days=(qs, end)), qs, end)
 
 
 def trailing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population spread of each group's previous 14 days, the day itself excluded."""
     b = Billing(spark, data_dir)
     _, qs, end = _windows(b)
-    base = ops.trailing_baseline(ops.densify_daily(b.clean(*SPIKE_INPUTS), qs, end))
+    base = ops.trailing_baseline(ops.densify_daily(b.clean(*SPIKE_INPUTS, days=(qs, end)), qs, end))
     return base.select(*GROUP, "date", "cost_usd", "n_prev", "baseline_mean", "baseline_std")
 
 
 def _flags(b: Billing) -> DataFrame:
     ws, qs, end = _windows(b)
-    return ops.flag_spikes(ops.trailing_baseline(ops.densify_daily(b.clean(*SPIKE_INPUTS), qs, end)), ws)
+    rows = b.clean(*SPIKE_INPUTS, days=(qs, end))
+    return ops.flag_spikes(ops.trailing_baseline(ops.densify_daily(rows, qs, end)), ws)
 
 
 def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_drivers(b: Billing, flags: DataFrame) -> DataFrame:
     _, qs, end = _windows(b)
-    return ops.new_resources(ops.first_seen(b.clean(*SPIKE_INPUTS), qs, end), flags)
+    return ops.new_resources(ops.first_seen(b.clean(*SPIKE_INPUTS, days=(qs, end)), qs, end), flags)
 
 
 def drivers_for_all_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def winner_drivers(b: Billing, win) -> DataFrame:
     _, qs, _ = _windows(b)
     d = win["date"]
     in_group = (F.col("provider") == win["provider"]) & (F.col("service") == win["service"]) & (F.col("region") == win["region"])
-    rows = b.clean("service", "region").where(in_group & F.col("date").between(F.lit(qs), F.lit(d)))
+    rows = b.clean("service", "region", days=(qs, d)).where(in_group)
     firsts = rows.groupBy("provider", "resource_id").agg(F.min("date").alias("first_seen"))
     return firsts.where(F.col("first_seen") == F.lit(d)).select(
         "provider", "resource_id", F.lit(d).alias("spike_date"), "first_seen")

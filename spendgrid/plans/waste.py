@@ -56,8 +56,10 @@ def waste_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 def waste_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the four waste signals on the latest day's rows alone."""
     b = Billing(spark, data_dir)
-    clean = b.clean("service", "status", "cpu_utilization_p95", "attached_to", "invocations", "last_access_days")
-    return rules.waste_snapshot(clean, b.bounds.last)
+    day = b.bounds.last
+    clean = b.clean("service", "status", "cpu_utilization_p95", "attached_to", "invocations", "last_access_days",
+                    days=(day, day))
+    return rules.waste_snapshot(clean, day)
 
 
 def fair_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def investigate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Billing(spark, data_dir)
     flags = _flags(b).select(*GROUP, F.col("date").alias("spike_date"), "delta_usd_per_day")
     _, qs, end = _windows(b)
-    first = spk.first_seen(b.clean(*SPIKE_INPUTS), qs, end)
+    first = spk.first_seen(b.clean(*SPIKE_INPUTS, days=(qs, end)), qs, end)
     drivers = first.join(flags.select(*GROUP, F.col("spike_date").alias("first_seen")), [*GROUP, "first_seen"]).select(
         *GROUP, F.col("first_seen").alias("spike_date"), "resource_id")
     verdicts = _verdicts(b, drivers.select(*KEY).distinct())

@@ -52,7 +52,15 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return raw.where(usable()).withColumns({c: e for c, e in typed.items() if c in raw.columns})
 
 
-def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def raw_in_days(start, end) -> Column:
+    """Raw rows whose timestamp falls on a day in [start, end]; a plain range on the stored column,
+    so it reaches the Parquet reader (row-group skipping, partition pruning)."""
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.date_add(F.lit(end), 1).cast("timestamp_ntz")
+    return (F.col("date") >= lo) & (F.col("date") < hi)
+
+
+def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=None) -> DataFrame:
     """One curated row per (provider, resource_id, date).
 
     Rows without date or resource id, or whose provider label does not match
@@ -62,7 +70,9 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None) -> DataF
     repeats collapse and the result does not depend on input order.
 
     ``columns`` limits the carried columns (the key is always kept), so a
-    query reads only what it needs from the exports.
+    query reads only what it needs from the exports. ``days`` = (start, end)
+    keeps only those calendar days; the date is part of the key, so this is
+    the same as filtering the result, but it is applied at the scan.
 
     Plan: one aggregation keyed by resource-day. Its map-side partial step
     collapses repeated copies before the shuffle, so a key with very many
@@ -72,6 +82,8 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None) -> DataF
     out_cols = [c for c in CLEAN_COLUMNS if c in wanted]
     rest = [c for c in out_cols if c not in DAY_KEY and c not in WINNER_ORDER]
     needed = set(out_cols) | set(WINNER_ORDER) | {"date", "resource_id", "provider"}
+    if days is not None:
+        raw = raw.where(raw_in_days(*days))
     rows = typed_rows(raw.select(*[c for c in raw.columns if c in needed]))
     winner = F.max(F.struct(*WINNER_ORDER, *rest)).alias("w")
     picked = rows.groupBy(*DAY_KEY).agg(winner)

@@ -27,7 +27,7 @@ def fair_limit(df: DataFrame, group: str, order: Sequence[str], limit: int = RES
     group_rank = Window.orderBy(*[f"_first_{c}" for c in order])
     ranked_groups = firsts.select(group, F.row_number().over(group_rank).alias("_grp"))
     # `head` holds at most `limit` rows per group, so the final ordering runs over a small set.
-    picked = head.join(ranked_groups, group)
+    picked = head.join(ranked_groups, group).select(*df.columns, "rn", "_grp")
     take = Window.orderBy("rn", "_grp")
     return (
         picked.withColumn("out_order", F.row_number().over(take))

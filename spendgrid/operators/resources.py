@@ -18,6 +18,16 @@ from spendgrid.functions.money import round_money, total
 from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, SWEPT_SERVICES
 
 
+def exact_avg(column: str) -> Column:
+    """Mean of a measurement from its exact decimal sum (null when all are null).
+
+    A double running sum depends on the order rows arrive in, which moves a
+    mean sitting on a threshold (5.0) or a rounding tie (30.15) either way.
+    """
+    x = F.col(column).cast("decimal(14,4)")
+    return (F.sum(x).cast("decimal(38,18)") / F.count(x).cast("decimal(20,0)")).cast("double")
+
+
 def latest_known(column: str) -> Column:
     """Value of ``column`` on the latest date on which it is not null (empty strings count)."""
     return F.max_by(F.col(column), F.when(F.col(column).isNotNull(), F.col("date")))
@@ -52,7 +62,7 @@ def utilization_summary(clean: DataFrame) -> DataFrame:
 
 def _utilization_aggs() -> list[Column]:
     return [
-        F.avg("cpu_utilization_p95").alias("avg_cpu"),
+        exact_avg("cpu_utilization_p95").alias("avg_cpu"),
         F.sum(F.coalesce(F.col("invocations"), F.lit(0))).cast("bigint").alias("total_invocations"),
         F.max_by("status", "date").alias("last_status"),
         F.max_by("last_access_days", "date").alias("last_access_days"),

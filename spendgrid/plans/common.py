@@ -113,7 +113,8 @@ signals AS (
     arg_max(status, date) FILTER (WHERE status IS NOT NULL) AS status,
     arg_max(attached_to, date) FILTER (WHERE attached_to IS NOT NULL) AS attached_to,
     arg_max(storage_gb, date) FILTER (WHERE storage_gb IS NOT NULL) AS storage_gb,
-    avg(cpu_utilization_p95) AS avg_cpu,
+    CAST(sum(CAST(round(cpu_utilization_p95 * 10000) AS HUGEINT)) AS DOUBLE) / 10000 / count(cpu_utilization_p95) AS avg_cpu,
+    sum(CAST(round(cpu_utilization_p95 * 10000) AS HUGEINT)) AS cpu_units, count(cpu_utilization_p95) AS cpu_n,
     CAST(sum(coalesce(invocations, 0)) AS BIGINT) AS total_invocations,
     arg_max({{'v': status}}, date).v AS last_status,
     arg_max({{'v': last_access_days}}, date).v AS last_access_days,
@@ -126,7 +127,11 @@ signals AS (
   FROM clean_billing GROUP BY provider, resource_id
 ),
 profiles AS (
-  SELECT *, {run_rate_sql('window_cost')} AS monthly_cost_usd FROM signals
+  SELECT *, {run_rate_sql('window_cost')} AS monthly_cost_usd,
+    -- mean CPU half up to 1 place, from the exact sum in units of 0.0001
+    CAST((cpu_units + 500 * cpu_n) // (1000 * cpu_n) AS DOUBLE) / 10 AS avg_cpu_1,
+    cpu_units < 5 * 10000 * cpu_n AS cpu_under_5, cpu_units < 40 * 10000 * cpu_n AS cpu_under_40
+  FROM signals
 )
 """
 

@@ -207,7 +207,7 @@ SELECT w.date AS spike_date, w.provider, w.service, w.region, w.baseline_daily,
        CAST(NULL AS VARCHAR) AS outcome
 FROM winner w""")
 RESOURCE_LAUNCHES_SQL = with_clean("""
-WITH f AS (SELECT provider, service, region, resource_id, min(date) AS date, arg_min(cost_usd, date) AS cost
+WITH f AS (SELECT provider, service, region, resource_id, min(date) AS date, arg_min({'v': cost_usd}, date).v AS cost
            FROM clean_billing WHERE provider IS NOT NULL AND service IS NOT NULL AND region IS NOT NULL GROUP BY ALL)
 SELECT provider, service, region, date, count(*) AS launches, coalesce(sum(cost), 0) AS first_day_cost
 FROM f WHERE date <> (SELECT d0 FROM bounds) GROUP BY ALL

@@ -165,14 +165,14 @@ def investigate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------
 
 REASON_CASE = """CASE
-  WHEN service IN ('EC2', 'Virtual Machine') AND last_status = 'running' AND avg_cpu < 5 THEN 'idle_compute'
+  WHEN service IN ('EC2', 'Virtual Machine') AND last_status = 'running' AND cpu_under_5 THEN 'idle_compute'
   WHEN service = 'EBS' AND coalesce(attached_to, '') = '' THEN 'unattached_volume'
   WHEN service IN ('Lambda', 'Azure Functions') AND total_invocations = 0 THEN 'zero_invocations'
   WHEN service = 'Blob Storage' AND last_access_days > 90 THEN 'cold_blob' END"""
 
 ACTION_CASE = """CASE
-  WHEN service IN ('EC2', 'Virtual Machine') AND avg_cpu < 5 THEN 'terminate'
-  WHEN service IN ('EC2', 'Virtual Machine') AND avg_cpu >= 5 AND avg_cpu < 40 THEN 'downsize'
+  WHEN service IN ('EC2', 'Virtual Machine') AND cpu_under_5 THEN 'terminate'
+  WHEN service IN ('EC2', 'Virtual Machine') AND NOT cpu_under_5 AND cpu_under_40 THEN 'downsize'
   WHEN service = 'EBS' AND coalesce(attached_to, '') = '' THEN 'delete_volume'
   WHEN service IN ('Lambda', 'Azure Functions') AND total_invocations = 0 THEN 'decommission'
   WHEN service = 'Blob Storage' AND last_access_days > 90 THEN 'move_to_archive_tier' END"""
@@ -183,7 +183,7 @@ SAVING_EXPR = """round(monthly_cost_usd * CASE action WHEN 'downsize' THEN 0.5 W
 WASTE_CTE = f"""
 idle AS (
   SELECT provider, resource_id, service, reason,
-    CASE WHEN reason = 'idle_compute' THEN round(avg_cpu, 1) END AS avg_cpu,
+    CASE WHEN reason = 'idle_compute' THEN avg_cpu_1 END AS avg_cpu,
     CASE WHEN reason = 'idle_compute' THEN last_status END AS last_status,
     CASE WHEN reason IN ('unattached_volume', 'cold_blob') THEN storage_gb END AS storage_gb,
     CASE WHEN reason = 'cold_blob' THEN last_access_days END AS last_access_days,
@@ -194,7 +194,7 @@ idle AS (
 acted AS (SELECT *, {ACTION_CASE} AS action FROM profiles),
 recs AS (
   SELECT provider, resource_id, service, action,
-    CASE WHEN service IN ('EC2', 'Virtual Machine') THEN round(avg_cpu, 1) END AS avg_cpu,
+    CASE WHEN service IN ('EC2', 'Virtual Machine') THEN avg_cpu_1 END AS avg_cpu,
     monthly_cost_usd, {SAVING_EXPR} AS monthly_saving_usd
   FROM acted WHERE action IS NOT NULL
 )"""
@@ -244,7 +244,7 @@ RECOMMEND_SQL = with_waste(", " + SCOPED_LISTS_CTE.strip() + """
 SELECT s.list_id, r.* FROM scoped s JOIN recs r ON r.provider = s.provider AND r.resource_id = s.resource_id""")
 FIND_IDLE_FOR_LISTS_SQL = with_waste(", " + SCOPED_LISTS_CTE.strip() + f"""
 SELECT s.list_id, p.provider, p.resource_id, p.service, p.reason,
-       CASE WHEN p.reason = 'idle_compute' THEN round(p.avg_cpu, 1) END AS avg_cpu, p.monthly_cost_usd
+       CASE WHEN p.reason = 'idle_compute' THEN p.avg_cpu_1 END AS avg_cpu, p.monthly_cost_usd
 FROM scoped s JOIN (SELECT *, {REASON_CASE} AS reason FROM profiles) p
   ON p.provider = s.provider AND p.resource_id = s.resource_id
 WHERE p.reason IS NOT NULL""")

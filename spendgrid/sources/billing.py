@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions.text import normalize_status as normalize_status_word
-from spendgrid.schema import CLEAN_COLUMNS, COST, DAY_KEY, PROVIDER_EXPORT_PREFIX
+from spendgrid.schema import CLEAN_COLUMNS, COST, DAY_KEY, PROVIDER_EXPORT_PREFIX, RAW_BILLING_SCHEMA
 
-# Order that decides which copy of a resource-day wins (greatest first).
+# Order that decides which copy of a resource-day wins (greatest first), then
+# the remaining columns in table order for copies that tie on all three.
 WINNER_ORDER = ["exported_at", "cost_usd", "export_file"]
+TIE_BREAK = [c for c in CLEAN_COLUMNS if c not in DAY_KEY and c not in WINNER_ORDER]
+RAW_COLUMNS = [f.name for f in RAW_BILLING_SCHEMA.fields]
 
 
 def provider_matches_export() -> Column:
@@ -66,13 +69,15 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=Non
     Rows without date or resource id, or whose provider label does not match
     its export folder, are dropped. Of the copies of a key the winner has
     the greatest ``exported_at``, then ``cost_usd`` (null lowest), then
-    ``export_file``; remaining columns break any further tie, so exact
-    repeats collapse and the result does not depend on input order.
+    ``export_file``; the remaining columns, in table order, break any further
+    tie. The winner is thus a function of whole rows: every query sees the
+    same row for a key whichever columns it carries, exact repeats collapse
+    and input order does not matter.
 
-    ``columns`` limits the carried columns (the key is always kept), so a
-    query reads only what it needs from the exports. ``days`` = (start, end)
-    keeps only those calendar days; the date is part of the key, so this is
-    the same as filtering the result, but it is applied at the scan.
+    ``columns`` limits the carried columns (the key is always kept).
+    ``days`` = (start, end) keeps only those calendar days; the date is part
+    of the key, so this is the same as filtering the result, but it is
+    applied at the scan.
 
     Plan: one aggregation keyed by resource-day. Its map-side partial step
     collapses repeated copies before the shuffle, so a key with very many
@@ -80,12 +85,10 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=Non
     """
     wanted = set(CLEAN_COLUMNS if columns is None else columns) | set(DAY_KEY)
     out_cols = [c for c in CLEAN_COLUMNS if c in wanted]
-    rest = [c for c in out_cols if c not in DAY_KEY and c not in WINNER_ORDER]
-    needed = set(out_cols) | set(WINNER_ORDER) | {"date", "resource_id", "provider"}
     if days is not None:
         raw = raw.where(raw_in_days(*days))
-    rows = typed_rows(raw.select(*[c for c in raw.columns if c in needed]))
-    winner = F.max(F.struct(*WINNER_ORDER, *rest)).alias("w")
+    rows = typed_rows(raw.select(*RAW_COLUMNS))
+    winner = F.max(F.struct(*WINNER_ORDER, *TIE_BREAK)).alias("w")
     picked = rows.groupBy(*DAY_KEY).agg(winner)
     return picked.select(*[F.col(c) if c in DAY_KEY else F.col(f"w.{c}").alias(c) for c in out_cols])
 

@@ -49,10 +49,14 @@ def latest_row_metadata(clean: DataFrame, columns: Sequence[str] = DESCRIPTIVE_C
     return clean.groupBy(*KEY).agg(row).select(*KEY, "r.last_date", *[f"r.{c}" for c in columns])
 
 
-def monthly_run_rate(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per resource, cost in the run-rate window and its monthly projection (x 30 / 7)."""
-    return clean.groupBy(*KEY).agg(_window_cost(start, end).alias("window_cost")).select(
-        *KEY, "window_cost", run_rate_expr(F.col("window_cost")).alias("monthly_cost_usd"))
+def monthly_run_rate(clean: DataFrame, start: dt.date, end: dt.date, metadata: Sequence[str] = ()) -> DataFrame:
+    """Per resource, cost in the run-rate window and its monthly projection (x 30 / 7).
+
+    ``metadata`` adds the latest known value of those columns from the same aggregation.
+    """
+    return clean.groupBy(*KEY).agg(_window_cost(start, end).alias("window_cost"),
+                                   *[latest_known(c).alias(c) for c in metadata]).select(
+        *KEY, *metadata, "window_cost", run_rate_expr(F.col("window_cost")).alias("monthly_cost_usd"))
 
 
 def utilization_summary(clean: DataFrame) -> DataFrame:

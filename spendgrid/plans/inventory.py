@@ -166,7 +166,7 @@ def approx_run_rate_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     """
     b = Billing(spark, data_dir)
     window = b.bounds.run_rate_window()
-    per = ops.profile(b.clean("service", "cost_usd"), window, None, metadata=["service"])
+    per = ops.monthly_run_rate(b.clean("service", "cost_usd"), *window, metadata=["service"])
     per = per.where(F.col("service").isNotNull())
     q = F.percentile_approx("monthly_cost_usd", [0.25, 0.5, 0.75, 0.95], accuracy)
     out = per.groupBy("provider", "service").agg(F.count(F.lit(1)).alias("resources"), q.alias("q"))

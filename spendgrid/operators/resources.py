@@ -18,13 +18,16 @@ from spendgrid.functions.money import round_money, total
 from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, SWEPT_SERVICES
 
 
-def exact_avg(column: str) -> Column:
+def exact_avg(column: str, days: tuple[dt.date, dt.date] | None = None) -> Column:
     """Mean of a measurement from its exact decimal sum (null when all are null).
 
     A double running sum depends on the order rows arrive in, which moves a
     mean sitting on a threshold (5.0) or a rounding tie (30.15) either way.
+    ``days`` limits the mean to rows dated in that window.
     """
     x = F.col(column).cast("decimal(14,4)")
+    if days is not None:
+        x = F.when(F.col("date").between(F.lit(days[0]), F.lit(days[1])), x)
     return (F.sum(x).cast("decimal(38,18)") / F.count(x).cast("decimal(20,0)")).cast("double")
 
 

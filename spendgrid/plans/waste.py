@@ -48,6 +48,54 @@ def cold_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle.select("provider", "resource_id", "service", "last_access_days", "storage_gb", "monthly_cost_usd")
 
 
+def idle_compute_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running active machines whose CPU averaged under 5 percent over the last 7 days of data.
+
+    The same test as ``idle_compute`` but on recent telemetry only, so a
+    machine that was busy months ago and idles now is caught (and one that
+    idled long ago but is busy now is not).
+    """
+    b = Billing(spark, data_dir)
+    window = b.bounds.run_rate_window()
+    clean = b.clean("service", "status", "cpu_utilization_p95", "cost_usd")
+    recent = (F.col("date").between(F.lit(window[0]), F.lit(window[1]))
+              & F.col("service").isin(*res.SWEPT_SERVICES))
+    per = clean.groupBy(*KEY).agg(
+        res.latest_known("service").alias("service"),
+        F.max_by("status", "date").alias("last_status"),
+        res.exact_avg("cpu_utilization_p95", window).alias("avg_cpu"),
+        F.sum(F.when(F.col("date").between(F.lit(window[0]), F.lit(window[1])), F.col("cost_usd"))).alias("window_cost"),
+        F.bool_or(recent).alias("is_active"),
+    )
+    idle = per.where(F.col("is_active") & F.col("service").isin(*rules.COMPUTE_SERVICES)
+                     & (F.col("last_status") == "running") & rules.idle_cpu())
+    return idle.select("provider", "resource_id", "service", F.round("avg_cpu", 1).alias("avg_cpu"), "last_status",
+                       res.run_rate_expr(F.coalesce(F.col("window_cost"), F.lit(0))).alias("monthly_cost_usd"))
+
+
+def unattached_volumes_latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active block volumes whose latest row has no attachment (null or empty).
+
+    Unlike ``unattached_volumes`` (latest known value), a volume detached by
+    its latest export row counts even if older rows named an instance.
+    """
+    b = Billing(spark, data_dir)
+    window = b.bounds.run_rate_window()
+    clean = b.clean("service", "attached_to", "storage_gb", "cost_usd")
+    recent = (F.col("date").between(F.lit(window[0]), F.lit(window[1]))
+              & F.col("service").isin(*res.SWEPT_SERVICES))
+    per = clean.groupBy(*KEY).agg(
+        res.latest_known("service").alias("service"),
+        F.max_by("attached_to", "date").alias("attached_to"),
+        res.latest_known("storage_gb").alias("storage_gb"),
+        F.sum(F.when(F.col("date").between(F.lit(window[0]), F.lit(window[1])), F.col("cost_usd"))).alias("window_cost"),
+        F.bool_or(recent).alias("is_active"),
+    )
+    flagged = per.where(F.col("is_active") & F.col("service").isin(*rules.VOLUME_SERVICES) & rules.unattached())
+    return flagged.select("provider", "resource_id", "service", "storage_gb",
+                          res.run_rate_expr(F.coalesce(F.col("window_cost"), F.lit(0))).alias("monthly_cost_usd"))
+
+
 def waste_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wasted resources and their run rate per reason, with an overall total row."""
     return rules.waste_by_reason(_idle(Billing(spark, data_dir)))
@@ -265,3 +313,22 @@ LEFT JOIN all_drivers d ON d.provider = f.provider AND d.service = f.service AND
   AND d.spike_date = f.date
 LEFT JOIN idle i ON i.provider = d.provider AND i.resource_id = d.resource_id
 LEFT JOIN recs r ON r.provider = d.provider AND r.resource_id = d.resource_id""")
+
+IDLE_COMPUTE_RECENT_SQL = with_signals("""
+, recent AS (
+  SELECT provider, resource_id,
+    sum(CAST(round(cpu_utilization_p95 * 10000) AS HUGEINT))
+      FILTER (WHERE date BETWEEN (SELECT rs FROM run_window) AND (SELECT re FROM run_window)) AS u,
+    count(cpu_utilization_p95)
+      FILTER (WHERE date BETWEEN (SELECT rs FROM run_window) AND (SELECT re FROM run_window)) AS n
+  FROM clean_billing GROUP BY ALL)
+SELECT p.provider, p.resource_id, p.service, CAST((r.u + 500 * r.n) // (1000 * r.n) AS DOUBLE) / 10 AS avg_cpu,
+       p.last_status, p.monthly_cost_usd
+FROM profiles p JOIN recent r USING (provider, resource_id)
+WHERE p.is_active AND p.service IN ('EC2', 'Virtual Machine') AND p.last_status = 'running'
+  AND r.n > 0 AND r.u < 5 * 10000 * r.n""")
+UNATTACHED_VOLUMES_LATEST_ROW_SQL = with_signals("""
+, last_row AS (SELECT provider, resource_id, arg_max({'v': attached_to}, date).v AS att FROM clean_billing GROUP BY ALL)
+SELECT p.provider, p.resource_id, p.service, p.storage_gb, p.monthly_cost_usd
+FROM profiles p JOIN last_row l USING (provider, resource_id)
+WHERE p.is_active AND p.service = 'EBS' AND coalesce(l.att, '') = ''""")

@@ -9,13 +9,18 @@ score, ties going to the greatest string.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def similarity(candidate: str, key: str) -> float:
     return SequenceMatcher(None, candidate, key, autojunk=False).ratio()

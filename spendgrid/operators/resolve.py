@@ -15,13 +15,14 @@ misspellings, not with the number of rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions.fuzzy import fuzzy_best
 from spendgrid.functions.text import is_blank, lookup_key, option_label
-from spendgrid.operators.joins import BROADCAST_MAX_ROWS, small_side
+from spendgrid.operators.joins import BROADCAST_MAX_ROWS
 
 FUZZY_CUTOFF = 0.75
 
@@ -49,6 +50,24 @@ class Catalog:
             concept_terms.where(F.col("kind") == "instance_type").select("term", F.col("concept").alias("grp")),
         )
 
+    @cached_property
+    def lookup_rows(self) -> int:
+        """Upper bound on alias and fuzzy-target rows (names + synonyms + words), from one small job."""
+        per_entry = self.entries.select((F.lit(1) + F.size("synonyms")).alias("n"))
+        per_term = self.terms.select(F.lit(1).alias("n"))
+        return per_entry.unionByName(per_term).agg(F.sum("n")).first()[0] or 0
+
+    def small(self, df: DataFrame) -> DataFrame:
+        """Broadcast a table derived from this catalog when the catalog's bound allows it."""
+        return F.broadcast(df) if self.lookup_rows <= BROADCAST_MAX_ROWS else df
+
+    @cached_property
+    def target_strings(self) -> list[str]:
+        """The fuzzy targets as a list, shipped to the scorer; refused for an oversized catalog."""
+        if self.lookup_rows > BROADCAST_MAX_ROWS:
+            raise ValueError("catalog too large for in-task fuzzy matching")
+        return [r["target"] for r in self.fuzzy_targets().select("target").collect()]
+
     def aliases(self) -> DataFrame:
         """One row per lookup key with its best tier's confidence, group and candidates."""
         e = self.entries
@@ -79,22 +98,15 @@ class Catalog:
             "target", "e.name", "e.provider", "e.grp")
 
 
-def _target_strings(catalog: Catalog) -> list[str]:
-    targets = catalog.fuzzy_targets().select("target")
-    if targets.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        raise ValueError("catalog too large for in-task fuzzy matching")
-    return [r["target"] for r in targets.collect()]
-
-
 def fuzzy_match(keys: DataFrame, catalog: Catalog) -> DataFrame:
     """Best fuzzy target of each distinct key: key, best, score, and the entry when score >= 0.75.
 
     ``keys`` has one column ``key``; it is deduplicated before scoring.
     """
     distinct = keys.select("key").distinct()
-    scored = distinct.select("key", fuzzy_best(F.col("key"), _target_strings(catalog)).alias("m")).select(
+    scored = distinct.select("key", fuzzy_best(F.col("key"), catalog.target_strings).alias("m")).select(
         "key", F.col("m.best").alias("best"), F.col("m.score").alias("score"))
-    targets = small_side(catalog.fuzzy_targets())
+    targets = catalog.small(catalog.fuzzy_targets())
     return scored.join(targets, scored["best"] == targets["target"], "left").select(
         "key", "best", "score",
         *[F.when(F.col("score") >= FUZZY_CUTOFF, F.col(c)).alias(f"fuzzy_{c}") for c in ("name", "provider", "grp")])
@@ -106,7 +118,7 @@ def resolve(df: DataFrame, raw: str, catalog: Catalog, fuzzy: bool = True) -> Da
     Adds matched, confidence, grp, candidates and candidate_providers.
     """
     keyed = df.withColumn("_key", lookup_key(F.col(raw)))
-    aliases = small_side(catalog.aliases())
+    aliases = catalog.small(catalog.aliases())
     hit = keyed.join(aliases, keyed["_key"] == aliases["alias"], "left").drop("alias")
     blank = is_blank(F.col(raw))
     if fuzzy:

@@ -31,6 +31,15 @@ class Billing:
         """
         return clean_billing(self.raw, columns or None, days=days)
 
+    def clean_for(self, resources: DataFrame, *columns: str, days=None) -> DataFrame:
+        """Curated rows of the given (provider, resource_id) pairs only.
+
+        The pairs are part of the curated key, so they can be selected from the
+        raw exports before deduplication: only those resources' rows are shuffled.
+        """
+        raw = self.raw.join(resources.select("provider", "resource_id"), ["provider", "resource_id"], "left_semi")
+        return clean_billing(raw, columns or None, days=days)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -199,18 +199,18 @@ def verdicts(checks: DataFrame) -> DataFrame:
 
 
 def write_verdicts(v: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write accepted and rejected requests to two Parquet outputs; returns their paths."""
-    accepted, rejected = f"{out_dir}/accepted", f"{out_dir}/rejected"
-    v.where(F.col("verdict") == "accepted").write.mode("overwrite").parquet(accepted)
-    v.where(F.col("verdict") != "accepted").write.mode("overwrite").parquet(rejected)
-    return accepted, rejected
+    """Write accepted and rejected requests to two Parquet outputs in one pass; returns their paths."""
+    routed = v.withColumn("route", F.when(F.col("verdict") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected")))
+    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    return f"{out_dir}/route=accepted", f"{out_dir}/route=rejected"
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every lookup request, writing accepted and rejected ones apart; returns both read back."""
     v = verdicts(request_checks(Billing(spark, data_dir)))
-    accepted, rejected = write_verdicts(v, work_dir(spark, "validated-requests"))
-    return spark.read.parquet(accepted).unionByName(spark.read.parquet(rejected)).select(*VERDICT_COLUMNS)
+    out = work_dir(spark, "validated-requests")
+    write_verdicts(v, out)
+    return spark.read.parquet(out).select(*VERDICT_COLUMNS)
 
 
 def standardized_labels(b: Billing) -> DataFrame:

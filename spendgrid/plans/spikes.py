@@ -102,7 +102,7 @@ def detect_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     if win is None:
         return spark.createDataFrame([(None,) * 12 + ("no_anomaly",)], DETECT_SPIKE_SCHEMA)
     drivers = winner_drivers(b, win).select(*KEY)
-    history = b.clean("instance_type", "environment").join(drivers, KEY, "left_semi")
+    history = b.clean_for(drivers, "instance_type", "environment")
     meta = history.groupBy(*KEY).agg(latest_known("instance_type").alias("instance_type"),
                                       latest_known("environment").alias("environment"))
     summary = meta.agg(

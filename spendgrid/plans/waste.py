@@ -137,7 +137,7 @@ def _list_profiles(b: Billing) -> DataFrame:
     """Profiles (full history) of the resources each pasted list names, one row per list and resource."""
     scoped = res.scope_resources(b.table("resource_lists").select("list_id", "pos", "resource_id"), b.clean())
     named = scoped.select(*KEY).distinct()
-    history = b.clean(*PROFILE_INPUTS).join(named, KEY, "left_semi")
+    history = b.clean_for(named, *PROFILE_INPUTS)
     prof = res.profile(history, b.bounds.run_rate_window())
     return scoped.select("list_id", *KEY).join(prof, KEY)
 
@@ -160,7 +160,7 @@ def find_idle_for_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdicts(b: Billing, resources: DataFrame) -> DataFrame:
     """Waste reason (active resources only), action, run rate and saving of the given resources."""
     window = b.bounds.run_rate_window()
-    history = b.clean(*PROFILE_INPUTS).join(resources, KEY, "left_semi")
+    history = b.clean_for(resources, *PROFILE_INPUTS)
     prof = res.profile(history, window, window, keep_inactive=True)
     return prof.select(
         *KEY,

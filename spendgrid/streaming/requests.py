@@ -48,12 +48,11 @@ class VerdictWriter:
         self.validator = validator
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = self.validator.verdicts(batch).persist()
-        accepted = v.where(F.col("verdict") == "accepted")
-        rejected = v.where(F.col("verdict") != "accepted")
-        accepted.write.mode("overwrite").parquet(f"{self.out}/accepted/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{self.out}/rejected/batch={batch_id}")
-        v.unpersist()
+        v = self.validator.verdicts(batch)
+        route = F.when(F.col("verdict") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
+        # One pass, two outputs; the batch's folder is replaced if the batch is replayed.
+        (v.withColumn("route", route).write.mode("overwrite").partitionBy("route")
+         .parquet(f"{self.out}/batch={batch_id}"))
 
 
 def start_request_stream(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
@@ -67,17 +66,9 @@ def start_request_stream(spark: SparkSession, source: str, schema: StructType, o
     return query.start()
 
 
-def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
-    """Both outputs of the request stream, one row per request."""
-    parts = []
-    for kind in ("accepted", "rejected"):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{kind}").select(*VERDICT_COLUMNS))
-        except Exception:
-            continue
-    if not parts:
-        raise FileNotFoundError(f"no verdicts under {out}")
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+def read_verdicts(spark: SparkSession, out: str, route: str | None = None) -> DataFrame:
+    """The request stream's verdicts (one row per request); ``route`` picks accepted or rejected only."""
+    v = spark.read.parquet(out)
+    if route is not None:
+        v = v.where(F.col("route") == route)
+    return v.select(*VERDICT_COLUMNS)

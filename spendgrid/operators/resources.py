@@ -19,7 +19,7 @@ from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, SWEPT_SERVICES
 
 
 def exact_avg(column: str, days: tuple[dt.date, dt.date] | None = None) -> Column:
-    """Mean of a measurement from its exact decimal sum (null when all are null).
+    """Mean of a measurement as an exact decimal (null when all are null).
 
     A double running sum depends on the order rows arrive in, which moves a
     mean sitting on a threshold (5.0) or a rounding tie (30.15) either way.
@@ -28,7 +28,7 @@ def exact_avg(column: str, days: tuple[dt.date, dt.date] | None = None) -> Colum
     x = F.col(column).cast("decimal(14,4)")
     if days is not None:
         x = F.when(F.col("date").between(F.lit(days[0]), F.lit(days[1])), x)
-    return (F.sum(x).cast("decimal(38,18)") / F.count(x).cast("decimal(20,0)")).cast("double")
+    return F.sum(x).cast("decimal(38,18)") / F.count(x).cast("decimal(20,0)")
 
 
 def latest_known(column: str) -> Column:
@@ -64,7 +64,8 @@ def monthly_run_rate(clean: DataFrame, start: dt.date, end: dt.date, metadata: S
 
 def utilization_summary(clean: DataFrame) -> DataFrame:
     """Per resource, over its whole history: mean CPU, total invocations, latest status and access age."""
-    return clean.groupBy(*KEY).agg(*_utilization_aggs(), F.count(F.lit(1)).alias("days"))
+    out = clean.groupBy(*KEY).agg(*_utilization_aggs(), F.count(F.lit(1)).alias("days"))
+    return out.withColumn("avg_cpu", F.col("avg_cpu").cast("double"))
 
 
 def _utilization_aggs() -> list[Column]:
@@ -114,7 +115,7 @@ PROFILE_COLUMNS = ["provider", "resource_id", "service", "region", "instance_typ
 
 def resource_profile(clean: DataFrame, run_rate: tuple[dt.date, dt.date], active: tuple[dt.date, dt.date]) -> DataFrame:
     """One row per active resource: the input of every waste and savings rule."""
-    return profile(clean, run_rate, active).select(*PROFILE_COLUMNS)
+    return profile(clean, run_rate, active).withColumn("avg_cpu", F.col("avg_cpu").cast("double")).select(*PROFILE_COLUMNS)
 
 
 def scope_resources(lists: DataFrame, clean: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ disjoint, so a resource gets at most one waste reason and one action.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,18 @@ def _svc(services) -> Column:
     return F.col("service").isin(*services)
 
 
+def _pct(value: float) -> Column:
+    return F.lit(Decimal(str(value)))
+
+
 def idle_cpu() -> Column:
-    return F.col("avg_cpu") < F.lit(IDLE_CPU_PERCENT)
+    """Mean CPU (an exact decimal) under the idle threshold."""
+    return F.col("avg_cpu") < _pct(IDLE_CPU_PERCENT)
+
+
+def cpu_1dp() -> Column:
+    """Mean CPU half up to one place, as a double."""
+    return F.round(F.col("avg_cpu"), 1).cast("double")
 
 
 def unattached() -> Column:
@@ -59,7 +70,7 @@ def find_idle_resources(profile: DataFrame) -> DataFrame:
     r = F.col("reason")
     return flagged.select(
         "provider", "resource_id", "service", "reason",
-        F.when(r == "idle_compute", F.round(F.col("avg_cpu"), 1)).alias("avg_cpu"),
+        F.when(r == "idle_compute", cpu_1dp()).alias("avg_cpu"),
         F.when(r == "idle_compute", F.col("last_status")).alias("last_status"),
         F.when(r.isin("unattached_volume", "cold_blob"), F.col("storage_gb")).alias("storage_gb"),
         F.when(r == "cold_blob", F.col("last_access_days")).alias("last_access_days"),
@@ -83,7 +94,7 @@ def savings_action() -> Column:
     compute = _svc(COMPUTE_SERVICES)
     return (
         F.when(compute & idle_cpu(), F.lit("terminate"))
-        .when(compute & (F.col("avg_cpu") >= F.lit(IDLE_CPU_PERCENT)) & (F.col("avg_cpu") < F.lit(DOWNSIZE_CPU_PERCENT)), F.lit("downsize"))
+        .when(compute & (F.col("avg_cpu") >= _pct(IDLE_CPU_PERCENT)) & (F.col("avg_cpu") < _pct(DOWNSIZE_CPU_PERCENT)), F.lit("downsize"))
         .when(_svc(VOLUME_SERVICES) & unattached(), F.lit("delete_volume"))
         .when(_svc(FUNCTION_SERVICES) & never_invoked(), F.lit("decommission"))
         .when(_svc(BLOB_SERVICES) & cold(), F.lit("move_to_archive_tier"))
@@ -103,7 +114,7 @@ def recommend(profile: DataFrame, keys=("provider", "resource_id")) -> DataFrame
     acted = profile.withColumn("action", savings_action()).where(F.col("action").isNotNull())
     return acted.select(
         *keys, "service", "action",
-        F.when(_svc(COMPUTE_SERVICES), F.round(F.col("avg_cpu"), 1)).alias("avg_cpu"),
+        F.when(_svc(COMPUTE_SERVICES), cpu_1dp()).alias("avg_cpu"),
         "monthly_cost_usd",
         monthly_saving().alias("monthly_saving_usd"),
     )

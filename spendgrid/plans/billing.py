@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.operators.calendar import date_range
-from spendgrid.plans.common import CLEAN_BILLING_CTE, Billing, status_sql, with_clean
+from spendgrid.plans.common import Billing, status_sql, with_clean
 from spendgrid.sources import billing as src
 
 
@@ -53,4 +53,3 @@ def data_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 DATA_DATE_RANGE_SQL = with_clean(
     "SELECT min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days FROM clean_billing")
 
-__all__ = ["CLEAN_BILLING_CTE"]

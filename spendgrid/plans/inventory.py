@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendgrid.operators import resources as ops
 from spendgrid.operators.limits import top_n, with_position
 from spendgrid.plans.common import Billing, with_clean, with_signals
-from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, RESULT_LIMIT
+from spendgrid.schema import DESCRIPTIVE_COLUMNS, RESULT_LIMIT
 
 PROFILE_INPUTS = [*ops.PROFILE_METADATA, "cpu_utilization_p95", "invocations", "last_access_days", "cost_usd"]
 
@@ -174,4 +174,3 @@ def approx_run_rate_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                       *[F.col("q")[i].cast("decimal(28,2)").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])])
 
 
-__all__ = ["KEY"]

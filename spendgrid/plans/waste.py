@@ -69,7 +69,7 @@ def idle_compute_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     idle = per.where(F.col("is_active") & F.col("service").isin(*rules.COMPUTE_SERVICES)
                      & (F.col("last_status") == "running") & rules.idle_cpu())
-    return idle.select("provider", "resource_id", "service", F.round("avg_cpu", 1).alias("avg_cpu"), "last_status",
+    return idle.select("provider", "resource_id", "service", rules.cpu_1dp().alias("avg_cpu"), "last_status",
                        res.run_rate_expr(F.coalesce(F.col("window_cost"), F.lit(0))).alias("monthly_cost_usd"))
 
 
@@ -153,7 +153,7 @@ def find_idle_for_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = prof.withColumn("reason", rules.waste_reason()).where(F.col("reason").isNotNull())
     return flagged.select(
         "list_id", "provider", "resource_id", "service", "reason",
-        F.when(F.col("reason") == "idle_compute", F.round("avg_cpu", 1)).alias("avg_cpu"),
+        F.when(F.col("reason") == "idle_compute", rules.cpu_1dp()).alias("avg_cpu"),
         "monthly_cost_usd")
 
 

@@ -19,9 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_billing_exports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw billing export rows with the declared export schema (no inference).
 
-    ``fmt`` is ``parquet`` or ``csv`` (with a header row); ``path`` may be a
-    file or a folder of export files.
+    ``fmt`` is ``parquet``, ``csv`` (with a header row) or ``xlsx``
+    (workbooks, decoded in parallel); ``path`` may be a file or a folder of
+    export files.
     """
+    if fmt == "xlsx":
+        from spendgrid.sources.workbooks import read_billing_workbooks
+
+        return read_billing_workbooks(spark, path)
     reader = spark.read.schema(RAW_BILLING_SCHEMA)
     if fmt == "parquet":
         return reader.parquet(path)

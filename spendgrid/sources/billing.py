@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgrid.functions.text import normalize_status as normalize_status_word
@@ -79,18 +79,27 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=Non
     of the key, so this is the same as filtering the result, but it is
     applied at the scan.
 
-    Plan: one aggregation keyed by resource-day. Its map-side partial step
-    collapses repeated copies before the shuffle, so a key with very many
-    copies does not land whole on one reducer.
+    Plan: one shuffle keyed by resource-day (see ``pick_winners``); each map
+    task first keeps only its own best copy of every key, so a key with very
+    many copies does not land whole on one reducer.
     """
     wanted = set(CLEAN_COLUMNS if columns is None else columns) | set(DAY_KEY)
     out_cols = [c for c in CLEAN_COLUMNS if c in wanted]
     if days is not None:
         raw = raw.where(raw_in_days(*days))
-    rows = typed_rows(raw.select(*RAW_COLUMNS))
-    winner = F.max(F.struct(*WINNER_ORDER, *TIE_BREAK)).alias("w")
-    picked = rows.groupBy(*DAY_KEY).agg(winner)
-    return picked.select(*[F.col(c) if c in DAY_KEY else F.col(f"w.{c}").alias(c) for c in out_cols])
+    return pick_winners(typed_rows(raw.select(*RAW_COLUMNS))).select(*out_cols)
+
+
+def pick_winners(typed: DataFrame) -> DataFrame:
+    """The winning copy of every (provider, resource_id, date) among typed curated rows.
+
+    ``row_number() == 1`` over the winner order: Spark plans it as a partial
+    group limit in each map task (one row per key and task), a shuffle by the
+    key, then the final limit, i.e. a pre-aggregated deduplication.
+    """
+    order = [F.col(c).desc_nulls_last() for c in WINNER_ORDER + TIE_BREAK]
+    best = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy(*order))
+    return typed.withColumn("_rank", best).where(F.col("_rank") == 1).drop("_rank")
 
 
 def quarantine_billing_rows(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,29 @@ def _pct_change(first: Column, last: Column) -> Column:
     return F.when(F.coalesce(first, F.lit(0)) == 0, F.lit(0.0)).otherwise(pct)
 
 
+SCOPE_COLUMNS = ("provider", "service", "region", "environment", "business_unit", "instance_type")
+
+
+def scope(clean: DataFrame, providers: Sequence[str] = ("AWS", "Azure"), **filters) -> DataFrame:
+    """Rows of one cloud and exact labels, or all clouds when no provider is named.
+
+    ``filters`` takes any of provider, service, region, environment,
+    business_unit and instance_type (None means no filter). A provider that is
+    not one of ``providers`` is an error, raised before any job runs.
+    """
+    unknown = set(filters) - set(SCOPE_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown filter {sorted(unknown)}; use {', '.join(SCOPE_COLUMNS)}")
+    provider = filters.get("provider")
+    if provider is not None and provider not in providers:
+        raise ValueError(f"unknown provider {provider!r}; expected one of {', '.join(providers)}")
+    out = clean
+    for column, value in filters.items():
+        if value is not None:
+            out = out.where(F.col(column) == F.lit(value))
+    return out
+
+
 def in_window(start: dt.date, end: dt.date) -> Column:
     return F.col("date").between(F.lit(start), F.lit(end))
 

@@ -119,7 +119,7 @@ def scoped_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily AWS EC2 cost over the last 30 days of data (window from all clouds' dates)."""
     b = Billing(spark, data_dir)
     days = b.bounds.trend_window()
-    rows = b.clean("service", "cost_usd", days=days).where((F.col("provider") == "AWS") & (F.col("service") == "EC2"))
+    rows = ops.scope(b.clean("service", "cost_usd", days=days), provider="AWS", service="EC2")
     return ops.cost_trend(rows, *days)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.schema import RAW_BILLING_SCHEMA
@@ -35,6 +37,16 @@ def read_billing_exports(spark: SparkSession, path: str, fmt: str = "parquet") -
     raise ValueError(f"unknown export format {fmt!r}")
 
 
+def union_clouds(frames: Sequence[DataFrame]) -> DataFrame:
+    """All clouds' rows as one frame (UNION ALL by column name; a column one cloud lacks is null)."""
+    if not frames:
+        raise ValueError("no frames to combine")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def read_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ``billing_daily`` export table of a data folder."""
     return read_billing_exports(spark, table_path(data_dir, "billing_daily"))

@@ -195,3 +195,25 @@ def test_month_labels(spark):
     assert {r.label for r in costs.month_coverage(two).collect()} == {"December 2025 and January 2026"}
     three = _clean(spark, [raw_row(D(2026, 4, 2)), raw_row(D(2026, 6, 30), "i-2")])
     assert {r.label for r in costs.month_coverage(three).collect()} == {"April, May, and June 2026"}
+
+
+def test_scope_filters_exactly_and_rejects_unknown_clouds(spark):
+    import pytest
+
+    clean = _clean(spark, [raw_row(D(2026, 6, 1), "i-1"), raw_row(D(2026, 6, 1), "i-2", service="ec2"),
+                           raw_row(D(2026, 6, 1), "vm-1", provider="Azure", service="Virtual Machine")])
+    assert {r.resource_id for r in costs.scope(clean, service="EC2").collect()} == {"i-1"}
+    assert costs.scope(clean).count() == 3
+    with pytest.raises(ValueError):
+        costs.scope(clean, provider="GCP")
+    with pytest.raises(ValueError):
+        costs.scope(clean, colour="red")
+
+
+def test_clouds_union_by_name(spark):
+    from spendgrid.sources.tables import union_clouds
+
+    aws = spark.createDataFrame([("AWS", "i-1", 1.0)], "provider string, resource_id string, cost_usd double")
+    azure = spark.createDataFrame([("vm-1", "Azure")], "resource_id string, provider string")
+    got = sorted(union_clouds([aws, azure]).collect(), key=lambda r: r.provider)
+    assert [(r.provider, r.resource_id, r.cost_usd) for r in got] == [("AWS", "i-1", 1.0), ("Azure", "vm-1", None)]

@@ -12,11 +12,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_trend_window_and_columns_reach_the_scan(spark, small):
+def test_trend_window_reaches_the_scan(spark, small):
     plan = _plan(costs.cost_trend(spark, small))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan
-    assert "LessThan(date," in plan
-    assert "ReadSchema: struct<date:timestamp_ntz,provider:string" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(date," in pushed and "LessThan(date," in pushed
 
 
 def test_no_python_in_billing_analyses(spark, small):

@@ -159,3 +159,24 @@ def resource_launches(clean: DataFrame, exclude: dt.date | None) -> DataFrame:
         firsts = firsts.where(F.col("date") != F.lit(exclude))
     return firsts.groupBy(*GROUP, "date").agg(
         F.count(F.lit(1)).alias("launches"), total(F.col("cost_usd")).alias("first_day_cost"))
+
+
+def resource_churn(clean: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per group and day: resources with a row (active), seen there first (launched) and last (ended).
+
+    Launches on the first date and ends on the last date of the data are 0:
+    the history before and after them is unknown. Three aggregates of
+    group x day size are joined; the billing rows are grouped once per
+    resource and once per day.
+    """
+    rows = _complete_group(clean)
+    active = rows.groupBy(*GROUP, "date").agg(F.count(F.lit(1)).alias("active"))
+    spans = rows.groupBy(*GROUP, "resource_id").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    launched = spans.where(F.col("first_day") != F.lit(first)).groupBy(*GROUP, F.col("first_day").alias("date")).agg(
+        F.count(F.lit(1)).alias("launched"))
+    ended = spans.where(F.col("last_day") != F.lit(last)).groupBy(*GROUP, F.col("last_day").alias("date")).agg(
+        F.count(F.lit(1)).alias("ended"))
+    keys = [*GROUP, "date"]
+    out = active.join(launched, keys, "left").join(ended, keys, "left")
+    return out.select(*keys, "active", F.coalesce("launched", F.lit(0)).cast("bigint").alias("launched"),
+                      F.coalesce("ended", F.lit(0)).cast("bigint").alias("ended"))

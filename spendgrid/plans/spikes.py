@@ -127,6 +127,16 @@ def resource_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.resource_launches(b.clean(*SPIKE_INPUTS), b.bounds.first)
 
 
+def resource_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, service, region and day: active, newly launched and ended resources.
+
+    Separates growth (launches outpacing ends) from churn (both high) behind
+    a cost trend.
+    """
+    b = Billing(spark, data_dir)
+    return ops.resource_churn(b.clean("service", "region"), b.bounds.first, b.bounds.last)
+
+
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------
 
 SPIKE_CTE = """
@@ -212,3 +222,12 @@ WITH f AS (SELECT provider, service, region, resource_id, min(date) AS date, arg
 SELECT provider, service, region, date, count(*) AS launches, coalesce(sum(cost), 0) AS first_day_cost
 FROM f WHERE date <> (SELECT d0 FROM bounds) GROUP BY ALL
 """)
+RESOURCE_CHURN_SQL = with_clean("""
+WITH g AS (SELECT * FROM clean_billing WHERE provider IS NOT NULL AND service IS NOT NULL AND region IS NOT NULL),
+a AS (SELECT provider, service, region, date, count(*) AS active FROM g GROUP BY ALL),
+s AS (SELECT provider, service, region, resource_id, min(date) AS f, max(date) AS l FROM g GROUP BY ALL),
+lf AS (SELECT provider, service, region, f AS date, count(*) AS n FROM s, bounds WHERE f <> d0 GROUP BY ALL),
+le AS (SELECT provider, service, region, l AS date, count(*) AS n FROM s, bounds WHERE l <> d1 GROUP BY ALL)
+SELECT a.provider, a.service, a.region, a.date, a.active, coalesce(lf.n, 0) AS launched, coalesce(le.n, 0) AS ended
+FROM a LEFT JOIN lf USING (provider, service, region, date) LEFT JOIN le USING (provider, service, region, date)
+""")

@@ -201,7 +201,7 @@ def verdicts(checks: DataFrame) -> DataFrame:
 def write_verdicts(v: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write accepted and rejected requests to two Parquet outputs in one pass; returns their paths."""
     routed = v.withColumn("route", F.when(F.col("verdict") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected")))
-    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    routed.write.partitionBy("route").parquet(out_dir)
     return f"{out_dir}/route=accepted", f"{out_dir}/route=rejected"
 
 

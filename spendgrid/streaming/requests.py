@@ -1,9 +1,10 @@
 """Lookup requests as a stream: validate each arriving request and route accepted and rejected apart.
 
-Each micro-batch gets the same verdicts as the batch job. Outputs are written
-per micro-batch id with overwrite, so a replayed batch replaces its own
-earlier output instead of adding rows: one row per request, however often
-the stream stops and restarts.
+Each micro-batch gets the same verdicts as the batch job. Accepted and
+rejected requests go to two versioned tables, one partition per micro-batch,
+committed under the micro-batch id: a replayed batch finds its commit and is
+skipped, so there is one row per request however often the stream stops and
+restarts.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from spendgrid.operators import resolve as rs
 from spendgrid.operators.costs import available_services
 from spendgrid.plans.names import VERDICT_COLUMNS, checks_for, verdicts
+from spendgrid.sources.curated import VersionedTable
 
 
 @dataclass
@@ -30,7 +33,7 @@ class RequestValidator:
     def from_tables(cls, service_catalog: DataFrame, instance_catalog: DataFrame, concept_terms: DataFrame,
                     clean_billing: DataFrame, available_path: str) -> "RequestValidator":
         """Catalogs plus the services with billing data, written once as a small table when the stream starts."""
-        available_services(clean_billing).write.mode("overwrite").parquet(available_path)
+        available_services(clean_billing).write.parquet(available_path)
         spark = clean_billing.sparkSession
         return cls(rs.Catalog.services(service_catalog, concept_terms),
                    rs.Catalog.instance_types(instance_catalog, concept_terms),
@@ -40,19 +43,34 @@ class RequestValidator:
         return verdicts(checks_for(requests, self.services, self.instance_types, self.available))
 
 
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("verdict", T.StringType()),
+    T.StructField("provider", T.StringType()), T.StructField("service", T.StringType()),
+    T.StructField("instance_type", T.StringType()), T.StructField("options", T.ArrayType(T.StringType())),
+    T.StructField("batch", T.LongType()),
+])
+
+
+def verdict_tables(spark: SparkSession, out: str) -> dict[str, VersionedTable]:
+    return {route: VersionedTable(spark, f"{out}/{route}", VERDICT_SCHEMA, partitions=["batch"])
+            for route in ("accepted", "rejected")}
+
+
 class VerdictWriter:
     """``foreachBatch`` handler: accepted and rejected requests of a batch to two outputs."""
 
-    def __init__(self, out: str, validator: RequestValidator):
-        self.out = out
+    def __init__(self, spark: SparkSession, out: str, validator: RequestValidator):
+        self.tables = verdict_tables(spark, out)
         self.validator = validator
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = self.validator.verdicts(batch)
-        route = F.when(F.col("verdict") == "accepted", F.lit("accepted")).otherwise(F.lit("rejected"))
-        # One pass, two outputs; the batch's folder is replaced if the batch is replayed.
-        (v.withColumn("route", route).write.mode("overwrite").partitionBy("route")
-         .parquet(f"{self.out}/batch={batch_id}"))
+        v = self.validator.verdicts(batch).withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            for route, table in self.tables.items():
+                rows = v.where((F.col("verdict") == "accepted") == (route == "accepted"))
+                table.replace_partitions(rows, batch_id + 1)
+        finally:
+            v.unpersist()
 
 
 def start_request_stream(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
@@ -61,14 +79,13 @@ def start_request_stream(spark: SparkSession, source: str, schema: StructType, o
     """Validate request files landing under ``source``; verdicts go to ``out``/accepted and ``out``/rejected."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source))
-    query = stream.writeStream.foreachBatch(VerdictWriter(out, validator)).option("checkpointLocation", checkpoint)
+    query = stream.writeStream.foreachBatch(VerdictWriter(spark, out, validator)).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     return query.start()
 
 
 def read_verdicts(spark: SparkSession, out: str, route: str | None = None) -> DataFrame:
     """The request stream's verdicts (one row per request); ``route`` picks accepted or rejected only."""
-    v = spark.read.parquet(out)
-    if route is not None:
-        v = v.where(F.col("route") == route)
-    return v.select(*VERDICT_COLUMNS)
+    tables = verdict_tables(spark, out)
+    parts = [tables[route].read()] if route else [t.read() for t in tables.values()]
+    return parts[0].unionByName(parts[1]).select(*VERDICT_COLUMNS) if len(parts) == 2 else parts[0].select(*VERDICT_COLUMNS)

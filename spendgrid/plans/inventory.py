@@ -71,7 +71,8 @@ def fleet_profile(b: Billing, active_only: bool = True, extra: tuple[str, ...] =
 
 def resource_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per active resource with metadata, utilization summary and run rate."""
-    return fleet_profile(Billing(spark, data_dir)).select(*ops.PROFILE_COLUMNS)
+    prof = fleet_profile(Billing(spark, data_dir))
+    return prof.withColumn("avg_cpu", F.col("avg_cpu").cast("double")).select(*ops.PROFILE_COLUMNS)
 
 
 RESOURCE_PROFILE_SQL = with_signals(f"SELECT {', '.join(ops.PROFILE_COLUMNS)} FROM profiles WHERE is_active")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgrid.functions.dates import month_span_label, month_start, week_sunday
+from spendgrid.operators.calendar import check_range
 from spendgrid.functions.money import AMOUNT, round_money, round_ratio, total
 from spendgrid.schema import GROUP, TREND_DAYS
 
@@ -62,8 +63,11 @@ def in_window(start: dt.date, end: dt.date) -> Column:
 def filter_cost(clean: DataFrame, start, end, **equals) -> DataFrame:
     """Cost rows in an inclusive date range with exact, case-sensitive equality filters.
 
-    ``equals`` maps column names to required values; ``None`` means no filter.
+    ``start`` and ``end`` are dates or ``yyyy-mm-dd`` strings; a bad date or a
+    reversed range is a ValueError. ``equals`` maps column names to required
+    values; ``None`` means no filter.
     """
+    start, end = check_range(start, end)
     cond = in_window(start, end)
     for column, value in equals.items():
         if value is not None:
@@ -149,8 +153,9 @@ def trend_buckets(clean: DataFrame, start: dt.date, end: dt.date, max_days: int
     return daily.withColumnRenamed("date", "bucket"), "day"
 
 
-def cost_trend(clean: DataFrame, start: dt.date, end: dt.date, max_days: int = TREND_DAYS) -> DataFrame:
+def cost_trend(clean: DataFrame, start, end, max_days: int = TREND_DAYS) -> DataFrame:
     """Cost series of a window, daily or weekly, half up to cents, with its granularity."""
+    start, end = check_range(start, end)
     buckets, granularity = trend_buckets(clean, start, end, max_days)
     return buckets.select("bucket", round_money(F.col("cost_usd")).alias("cost_usd"),
                           F.lit(granularity).alias("granularity"))

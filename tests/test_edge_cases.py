@@ -217,3 +217,22 @@ def test_clouds_union_by_name(spark):
     azure = spark.createDataFrame([("vm-1", "Azure")], "resource_id string, provider string")
     got = sorted(union_clouds([aws, azure]).collect(), key=lambda r: r.provider)
     assert [(r.provider, r.resource_id, r.cost_usd) for r in got] == [("AWS", "i-1", 1.0), ("Azure", "vm-1", None)]
+
+
+def test_bad_arguments_fail_before_any_job(spark):
+    import pytest
+
+    from spendgrid.operators.calendar import Bounds
+
+    clean = _clean(spark, [raw_row(D(2026, 6, 1))])
+    with pytest.raises(ValueError):
+        costs.filter_cost(clean, "2026-06-30", "2026-06-01")
+    with pytest.raises(ValueError):
+        costs.filter_cost(clean, "2026-13-01", "2026-06-01")
+    with pytest.raises(ValueError):
+        costs.cost_trend(clean, "June", "2026-06-30")
+    with pytest.raises(ValueError):
+        costs.bucket_cost(_daily(spark, [(D(2026, 6, 1), 1)]), "fortnight", D(2026, 6, 1), D(2026, 6, 1))
+    with pytest.raises(ValueError):
+        Bounds(D(2026, 4, 2), D(2026, 6, 30)).spike_windows(lookback=0)
+    assert costs.filter_cost(clean, "2026-06-01", "2026-06-01").count() == 1

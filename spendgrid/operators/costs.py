@@ -153,10 +153,25 @@ def trend_buckets(clean: DataFrame, start: dt.date, end: dt.date, max_days: int
     return daily.withColumnRenamed("date", "bucket"), "day"
 
 
-def cost_trend(clean: DataFrame, start, end, max_days: int = TREND_DAYS) -> DataFrame:
-    """Cost series of a window, daily or weekly, half up to cents, with its granularity."""
+GRANULARITIES = ("day", "week", "month")
+
+
+def cost_trend(clean: DataFrame, start, end, max_days: int = TREND_DAYS, granularity: str = "day") -> DataFrame:
+    """Cost series of a window, half up to cents, with its granularity.
+
+    ``day`` gives one row per date with data, switching to weeks when more
+    than ``max_days`` dates have data; ``week`` and ``month`` ask for those
+    buckets directly (empty buckets 0; week labels clamped to ``end``, month
+    labels on the 1st even before ``start``).
+    """
     start, end = check_range(start, end)
-    buckets, granularity = trend_buckets(clean, start, end, max_days)
+    if granularity not in GRANULARITIES:
+        raise ValueError(f"unknown granularity {granularity!r}; use day, week or month")
+    if granularity == "day":
+        buckets, granularity = trend_buckets(clean, start, end, max_days)
+    else:
+        daily = clean.where(in_window(start, end)).groupBy("date").agg(total(F.col("cost_usd")).alias("cost_usd"))
+        buckets = bucket_cost(daily, granularity, start, end)
     return buckets.select("bucket", round_money(F.col("cost_usd")).alias("cost_usd"),
                           F.lit(granularity).alias("granularity"))
 

@@ -236,3 +236,10 @@ def test_bad_arguments_fail_before_any_job(spark):
     with pytest.raises(ValueError):
         Bounds(D(2026, 4, 2), D(2026, 6, 30)).spike_windows(lookback=0)
     assert costs.filter_cost(clean, "2026-06-01", "2026-06-01").count() == 1
+
+
+def test_trend_in_months_labels_by_first_day(spark):
+    clean = _clean(spark, [raw_row(D(2026, 4, 20), cost_usd=1.0), raw_row(D(2026, 6, 2), cost_usd=2.0)])
+    got = costs.cost_trend(clean, D(2026, 4, 15), D(2026, 6, 30), granularity="month").orderBy("bucket").collect()
+    assert [(r.bucket, float(r.cost_usd), r.granularity) for r in got] == [
+        (D(2026, 4, 1), 1.0, "month"), (D(2026, 5, 1), 0.0, "month"), (D(2026, 6, 1), 2.0, "month")]

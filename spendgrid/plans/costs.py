@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -129,11 +130,16 @@ WHERE date BETWEEN ws AND we AND provider = 'AWS' AND service = 'EC2' GROUP BY d
 """)
 
 
+TREND_SUMMARY_SCHEMA = ("total decimal(28,2), avg_daily decimal(28,2), pct_change_first_last double, points bigint, "
+                        "cost_aws decimal(28,2), cost_azure decimal(28,2), outcome string")
+
+
 def cost_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean bucket, first-to-last change and per-cloud totals of the default trend."""
     b = Billing(spark, data_dir)
     if b.bounds.empty:
-        return ops.trend_summary(b.clean("cost_usd"), dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+        zero = Decimal("0.00")
+        return spark.createDataFrame([(zero, zero, 0.0, 0, None, None, "no_data")], TREND_SUMMARY_SCHEMA)
     days = b.bounds.trend_window()
     return ops.trend_summary(b.clean("cost_usd", days=days), *days)
 

@@ -243,3 +243,16 @@ def test_trend_in_months_labels_by_first_day(spark):
     got = costs.cost_trend(clean, D(2026, 4, 15), D(2026, 6, 30), granularity="month").orderBy("bucket").collect()
     assert [(r.bucket, float(r.cost_usd), r.granularity) for r in got] == [
         (D(2026, 4, 1), 1.0, "month"), (D(2026, 5, 1), 0.0, "month"), (D(2026, 6, 1), 2.0, "month")]
+
+
+def test_empty_exports_give_no_data_rows(spark, tmp_path):
+    from spendgrid.plans import billing as billing_jobs
+    from spendgrid.plans import costs as cost_jobs
+
+    folder = write_folder(spark, str(tmp_path), [])
+    assert spike_jobs.detect_spike(spark, folder).first().outcome == "no_data"
+    summary = cost_jobs.cost_trend_summary(spark, folder).first()
+    assert (summary.points, summary.outcome, float(summary.total)) == (0, "no_data", 0.0)
+    bounds = billing_jobs.data_date_range(spark, folder).first()
+    assert (bounds.first_date, bounds.last_date, bounds.days) == (None, None, 0)
+    assert waste_jobs.investigate(spark, folder).count() == 0

@@ -18,7 +18,7 @@ FIELDS = [f.name for f in RAW_BILLING_SCHEMA.fields]
 def raw_row(day: dt.date, resource_id: str = "i-test1", **values) -> dict:
     """One export row for ``day`` with plausible defaults; ``values`` override any column."""
     provider = values.get("provider", "AWS")
-    folder = "aws" if provider.strip().lower() == "aws" else "azure"
+    folder = "aws" if (provider or "").strip().lower() == "aws" else "azure"
     exported = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(3), tzinfo=dt.timezone.utc)
     row = {
         "date": dt.datetime.combine(day, dt.time()), "provider": provider, "account_id": "000000000001",

@@ -114,3 +114,11 @@ def test_request_stream_matches_batch_verdicts(spark, small, tmp_path):
                                            spark.read.parquet(str(tmp_path / "avail"))))
     assert got.count() == req.count()
     _same(got, want)
+
+
+def test_operators_run_on_the_curated_table(spark, small, tmp_path):
+    from spendgrid.operators import costs as cost_ops
+    from spendgrid.plans import costs as cost_jobs
+
+    curated = ingest_exports(spark, table_path(small, "billing_daily"), str(tmp_path / "t"))
+    _same(cost_ops.daily_cost(curated), cost_jobs.daily_cost(spark, small))

@@ -42,8 +42,10 @@ class Bounds:
 
     @classmethod
     def of(cls, raw: DataFrame) -> "Bounds":
-        row = date_range(raw).select("first_date", "last_date").first()
-        return cls(row["first_date"], row["last_date"])
+        """Least and greatest date of the usable rows: one scan of the date column, no shuffle."""
+        day = F.to_date(F.col("date"))
+        row = raw.where(usable()).agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+        return cls(row["first"], row["last"])
 
     @property
     def empty(self) -> bool:

@@ -1 +1 @@
-"""DataFrame operators over the curated billing table and the reference tables."""
+"""DataFrame operators over the curated billing table and the catalog tables."""

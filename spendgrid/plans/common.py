@@ -44,7 +44,7 @@ class Billing:
         return read_table(self.spark, self.data_dir, name)
 
 
-# DuckDB text shared by the reference queries: surrounding white space as in
+# DuckDB text shared by the reference SQL of the jobs: surrounding white space as in
 # spendgrid.functions.text, and the curated billing rows as a CTE.
 WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

@@ -1,4 +1,4 @@
-"""Readers of the billing exports and the reference tables in a data folder."""
+"""Readers of the billing exports and the catalog tables in a data folder."""
 
 from __future__ import annotations
 

@@ -1 +1 @@
-"""Readers, cleaning and writers of billing exports and the small reference tables."""
+"""Readers, cleaning and writers of billing exports and the small catalog tables."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import token_files
+from spendgrid.llm import mixing, token_files
 from spendgrid.llm.storage import ship_package
 from spendgrid.session import work_dir
 
@@ -25,3 +25,9 @@ def compressed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(_table(spark, data_dir, "documents"), path)
     found = token_files.read_tokens(spark, path)
     return found.select("doc_id", "start", F.col("size").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that a mix of all sources at weights 1, 2, 3 takes, and its source's target."""
+    mix = mixing.mixture(_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

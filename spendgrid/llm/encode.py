@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer splits a text before merging, and never merges across
 a space between two visible characters. Such a text is the concatenation of its
 space-separated pieces' encodings, and most pieces repeat, so each worker keeps
-the ids of the pieces it has seen. Other tokenizers get whole texts.
+the ids of the pieces it has seen. A piece of letters alone is one unit of the
+merging and goes to the model directly. Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 #: Pieces kept by each worker; beyond that it starts afresh.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -29,6 +32,28 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+class _Pieces(dict):
+    """The ids of each piece after ``lead`` (a space or nothing), as bytes, made when first asked for."""
+
+    def __init__(self, lead: str, tokenizer: Tokenizer, dtype: np.dtype):
+        super().__init__()
+        self.lead, self.tokenizer, self.dtype, self.model = lead, tokenizer, dtype, tokenizer.model
+        # The model sees each byte as the character that byte-level pre-tokenizing writes for it.
+        self.shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.lead_shown = "".join(x for x, _ in self.shown(lead)) if lead else ""
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha():
+            shown = piece if piece.isascii() else self.shown(piece)[0][0]
+            ids = array(self.dtype.char, [t.id for t in self.model.tokenize(self.lead_shown + shown)]).tobytes()
+        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + array(self.dtype.char, [self.model.token_to_id(piece[-1])]).tobytes()
+        else:
+            ids = array(self.dtype.char, self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; special-token strings in a text are ordinary text."""
 
@@ -39,37 +64,29 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = max(self.tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if self.vocabulary <= 1 << 16 else np.uint32)
         split = spec.get("pre_tokenizer") or {}
         self.in_pieces = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                           and not split.get("add_prefix_space") and not spec.get("normalizer"))
-        self.kept: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
+        self.heads = _Pieces("", self.tokenizer, self.dtype)
+        self.rest = _Pieces(" ", self.tokenizer, self.dtype)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
-        texts = [x or "" for x in texts]
         if not self.in_pieces:
-            return [np.frombuffer(x, dtype=self.dtype) for x in self._ids(texts)]
-        kept = self.kept
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        pieces = []
-        new: set[str] = set()
+            found = self.tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)
+            return [np.array(x.ids, dtype=self.dtype) for x in found]
+        for kept in (self.heads, self.rest):
+            if len(kept) > KEPT_PIECES:
+                kept.clear()
+        out, rest = [], self.rest.__getitem__
         for x in texts:
-            parts = _CUT.split(x) if _TWO_SPACES.search(x) else x.split(" ")
-            pieces.append(parts)
-            new.update(p for p in parts if p not in kept)
-        if new:
-            order = list(new)
-            kept.update(zip(order, self._ids([" " + p for p in order])))
-        heads = self._ids([parts[0] for parts in pieces])
-        lookup = kept.__getitem__
-        return [np.frombuffer(head + b"".join(map(lookup, parts[1:])), dtype=self.dtype)
-                for head, parts in zip(heads, pieces)]
+            x = x or ""
+            pieces = _CUT.split(x) if _TWO_SPACES.search(x) else x.split(" ")
+            ids = [self.heads[pieces[0]]]
+            ids.extend(map(rest, pieces[1:]))
+            out.append(np.frombuffer(b"".join(ids), dtype=self.dtype))
+        return out
 
 
 @cache

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendgrid.llm.encode import encoder, tokenizer_file
-from spendgrid.llm.huffman import Codebook, code_lengths
+from spendgrid.llm.huffman import RUN, Codebook, code_lengths
+from spendgrid.llm.storage import stored
 
 END_ID = 0
 TEXTS_AT_ONCE = 256
@@ -33,29 +34,47 @@ _BLOCKS = ("part int, block int, tokens bigint, doc_ids array<bigint>, sizes arr
            "payload binary, marks binary")
 
 
-def _encoded(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """Token ids with the end id, for a few hundred texts at a time."""
-    code, end = encoder(path), None
-    for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-        part = batch.slice(at, TEXTS_AT_ONCE)
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """``doc_id``, ``size`` and ``ids`` of every text with ``end_id`` after it.
+
+    ``ids`` holds the low bytes of all ids, then the next bytes, and so on, which compresses better than whole ids.
+    """
+
+    def encode(batches):
+        code = encoder(tokenizer)
         end = np.array([end_id], dtype=code.dtype)
-        yield part.column(0), [np.concatenate([x, end]) for x in code.encode(part.column(1).to_pylist())]
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [np.concatenate([x, end]) for x in code.encode(rows.column(1).to_pylist())]
+                planes = [x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).cast(pa.int64()), pa.array([len(x) for x in ids], pa.int64()), pa.array(planes, pa.binary())],
+                    ["doc_id", "size", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, size bigint, ids binary")
+
+
+def _ids(planes: bytes, size: int) -> np.ndarray:
+    """The ids that ``token_ids`` took apart."""
+    apart = np.frombuffer(planes, dtype=np.uint8).reshape(-1, size)
+    return np.ascontiguousarray(apart.T).view(np.dtype(f"<u{len(apart)}")).ravel()
 
 
-def token_counts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """How often each id (``id``, ``n``) occurs over all texts, an end id after each text included."""
+def token_counts(ids: DataFrame) -> DataFrame:
+    """How often each id (``id``, ``n``) occurs in the rows of ``token_ids``."""
 
     def count(batches):
-        size = max(encoder(tokenizer).vocabulary, end_id + 1)
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for _, ids in _encoded(batch, tokenizer, end_id):
-                total += np.bincount(np.concatenate(ids), minlength=size)
+            for planes, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.bincount(_ids(planes, size), minlength=len(total))
+                found[: len(total)] += total
+                total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counts = docs.select("doc_id", "text").mapInArrow(count, "id bigint, n bigint")
-    return counts.groupBy("id").agg(F.sum("n").alias("n"))
+    return ids.select("ids", "size").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _codebook(rows: list) -> Codebook:
@@ -68,13 +87,14 @@ def _codebook(rows: list) -> Codebook:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode every text (null: empty), append ``end_id`` and write the token folder ``path``.
 
-    Two passes over the texts: one counts ids for the code, one writes. Only
-    compressed ids are shuffled, into ascending ``doc_id`` order (null first; equal
-    ids keep all their rows). The counts that reach the driver are at most one per
+    The texts are encoded once; the ids wait on shared storage while they are counted
+    for the code. Only compressed ids are shuffled, into ascending ``doc_id`` order
+    (null first; equal ids keep all their rows). The counts that reach the driver are at most one per
     vocabulary entry. An empty table gives an empty folder that reads back as no rows.
     """
     spark, tokenizer = docs.sparkSession, tokenizer_file(tokenizer)
-    counted = sorted((r["id"], r["n"]) for r in token_counts(docs, tokenizer, end_id).collect())
+    found = stored(token_ids(docs, tokenizer, end_id), "ids", compression="zstd")
+    counted = sorted((r["id"], r["n"]) for r in token_counts(found).collect())
     counts = np.zeros(max((i for i, _ in counted), default=0) + 1, dtype=np.int64)
     for i, n in counted:
         counts[i] = n
@@ -85,23 +105,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     def coded(batches):
         book = Codebook(lengths)
         for batch in batches:
-            for doc_ids, ids in _encoded(batch, tokenizer, end_id):
-                sizes = np.array([len(x) for x in ids])
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                payload, first, marks = book.encode(np.concatenate(ids), bounds)
-                run = np.concatenate([[0], np.cumsum(-(-sizes // 128))])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                sizes = rows.column(1).to_numpy()
+                ids = [_ids(x, n) for x, n in zip(rows.column(2).to_pylist(), sizes.tolist())]
+                payload, first, marks = book.encode(np.concatenate(ids), np.concatenate([[0], np.cumsum(sizes)]))
+                run = np.concatenate([[0], np.cumsum(-(-sizes // RUN))])
                 own = [(marks[run[k]:run[k + 1]] - first[k] * 8).astype("<u8").tobytes() for k in range(len(ids))]
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.cast(pa.int64()), pa.array(sizes),
-                     pa.array([payload[first[k]:first[k + 1]] for k in range(len(ids))], pa.binary()),
+                    [rows.column(0), rows.column(1), pa.array([payload[first[k]:first[k + 1]] for k in range(len(ids))], pa.binary()),
                      pa.array(own, pa.binary())], ["doc_id", "size", "payload", "marks"])
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(counts.sum()) // FILE_TOKENS))
-    cuts = docs.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0]
+    cuts = found.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0]
     cuts = sorted(set(cuts or []))
     part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
     ordered = (
-        docs.select("doc_id", "text").mapInArrow(coded, _CODED)
+        found.mapInArrow(coded, _CODED)
         .withColumn("part", F.greatest(part, F.lit(0)))
         .repartitionById(len(cuts) + 1, F.col("part").cast("int"))
         .sortWithinPartitions("doc_id")

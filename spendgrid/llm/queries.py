@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import mixing, token_files
+from spendgrid.llm import contamination, mixing, token_files, toxicity
 from spendgrid.llm.storage import ship_package
 from spendgrid.session import work_dir
 
@@ -31,3 +31,20 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that a mix of all sources at weights 1, 2, 3 takes, and its source's target."""
     mix = mixing.mixture(_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a lexicon learnt from two thirds of the labels; the rest are held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out))
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item, and how many items they come from."""
+    found = contamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")

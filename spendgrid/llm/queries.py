@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import contamination, mixing, token_files, toxicity
+from spendgrid.llm import contamination, mixing, near_duplicates, neighbours, token_files, toxicity
 from spendgrid.llm.storage import ship_package
 from spendgrid.session import work_dir
 
@@ -48,3 +48,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % common five-word shingles, and the one kept of each group."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), 85)

@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import contamination, mixing, near_duplicates, neighbours, token_files, toxicity
+from spendgrid.llm import contamination, language_model, mixing, near_duplicates, neighbours, token_files, toxicity, urls
 from spendgrid.llm.storage import ship_package
 from spendgrid.session import work_dir
 
+#: (host, path, verdict) of the sites known to be wanted or not.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_package(spark)
@@ -59,3 +63,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of at least 85 % common five-word shingles, and the one kept of each group."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), 85)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page by its URL: by the longest rule that fits, else by the character models."""
+    return urls.judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model of six sevenths of them; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

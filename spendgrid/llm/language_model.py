@@ -25,7 +25,7 @@ from spendgrid.llm.words import GROUP_BYTES, mix, word_groups
 #: Counts above this are taken as they are.
 RELIABLE = 5
 #: Tokens of one block, and keys of one bucket, about.
-BLOCK_TOKENS, BUCKET_KEYS = 1 << 20, 1 << 20
+BLOCK_TOKENS, BUCKET_KEYS = 1 << 18, 1 << 19
 END = np.uint64(0xE5D0F7E871)
 
 _BLOCK = ("block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, places binary")

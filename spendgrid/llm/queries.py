@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import contamination, language_model, mixing, near_duplicates, neighbours, token_files, toxicity, urls
+from spendgrid.llm import contamination, language_model, mixing, near_duplicates, neighbours, pseudonyms, rollups, token_files, toxicity, urls
 from spendgrid.llm.storage import ship_package
 from spendgrid.session import work_dir
 
@@ -75,3 +75,17 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by keyed pseudonyms of the same format."""
+    key = spark.conf.get("spendgrid.pseudonym.key", "change-me")
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a rollup that all documents are added to."""
+    path = work_dir(spark, "rollup")
+    counts = rollups.token_numbers(_table(spark, data_dir, "documents"), "byte_bpe_50k")
+    rollups.commit(rollups.added(counts), path, "documents")
+    return rollups.totals(spark, path)

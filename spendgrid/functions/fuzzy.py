@@ -35,20 +35,10 @@ def best_match(key: str, candidates: Sequence[str]) -> tuple[str | None, float |
     return (None, None) if best is None else (best[1], best[0])
 
 
-def best_match_udf(candidates: Sequence[str]):
-    """A pandas UDF mapping a string column to struct(best, score) against ``candidates``.
-
-    ``candidates`` is a small, size-checked list taken from a catalog; it is
-    shipped to executors with the function.
-    """
-    cands = sorted(set(candidates))
-
-    def score(keys: pd.Series) -> pd.DataFrame:
-        found = [best_match(k, cands) if isinstance(k, str) else (None, None) for k in keys]
+def fuzzy_best(key: Column, candidates: Column) -> Column:
+    """struct(best, score): the candidate most like ``key``, the greater name among equals; nulls without any."""
+    def score(keys: pd.Series, lists: pd.Series) -> pd.DataFrame:
+        found = [best_match(k, c) if isinstance(k, str) and c is not None else (None, None) for k, c in zip(keys, lists)]
         return pd.DataFrame(found, columns=["best", "score"])
 
-    return F.pandas_udf(score, "best string, score double")
-
-
-def fuzzy_best(key: Column, candidates: Sequence[str]) -> Column:
-    return best_match_udf(candidates)(key)
+    return F.pandas_udf(score, "best string, score double")(key, candidates)

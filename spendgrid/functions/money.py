@@ -45,3 +45,14 @@ def share(money: Column, fraction: str) -> Column:
 def exact_mean(sum_col: Column, count_col: Column) -> Column:
     """Mean of values from their exact decimal sum, as the double nearest the quotient."""
     return (sum_col.cast("decimal(38,18)") / count_col.cast("decimal(10,0)")).cast("double")
+
+
+def percent(part: Column, base: Column) -> Column:
+    """``part`` / ``base`` x 100 as a double, rounded half up once to 1 place; null when ``base`` is 0.
+
+    Whole tenths of a percent are worked out from remainders, so no quotient is cut before the rounding.
+    """
+    part, base = part.cast("decimal(30,4)"), base.cast("decimal(30,4)")
+    top, bottom = F.abs(part) * F.lit(2000) + F.abs(base), F.nullif(F.abs(base) * F.lit(2), F.lit(0))
+    tenths = F.try_divide(top - top % bottom, bottom).cast("decimal(38,0)")
+    return (tenths * F.signum(part.cast("double")) * F.signum(base.cast("double")) / F.lit(10)).cast("double")

@@ -33,6 +33,10 @@ def date_range(raw: DataFrame) -> DataFrame:
     )
 
 
+# Both ends of every window when there are no usable rows; it selects nothing.
+NO_DATA = dt.date(1970, 1, 1)
+
+
 @dataclass(frozen=True)
 class Bounds:
     """First and last date of the data (both None when there is none)."""
@@ -56,7 +60,7 @@ class Bounds:
         if days < 1:
             raise ValueError("days must be at least 1")
         if self.empty:
-            raise ValueError("no data")
+            return NO_DATA, NO_DATA
         start = max(self.first, self.last - dt.timedelta(days=days - 1))
         return start, self.last
 
@@ -65,11 +69,15 @@ class Bounds:
 
     def run_rate_window(self, days: int = RUN_RATE_DAYS) -> tuple[dt.date, dt.date]:
         """Run-rate window: the last ``days`` calendar days, not clamped."""
+        if self.empty:
+            return NO_DATA, NO_DATA
         return self.last - dt.timedelta(days=days - 1), self.last
 
     def spike_windows(self, lookback: int = SPIKE_LOOKBACK_DAYS, history: int = BASELINE_DAYS):
         """(window_start, query_start, end) of the spike search."""
         window_start, end = self.recent(lookback)
+        if self.empty:
+            return NO_DATA, NO_DATA, NO_DATA
         query_start = max(self.first, window_start - dt.timedelta(days=history))
         return window_start, query_start, end
 

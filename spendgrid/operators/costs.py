@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.dates import month_span_label, month_start, week_sunday
 from spendgrid.operators.calendar import check_range
-from spendgrid.functions.money import AMOUNT, round_money, round_ratio, total
+from spendgrid.functions.money import AMOUNT, percent, round_money, total
 from spendgrid.schema import GROUP, TREND_DAYS
 
 COST_COLUMNS = ["date", "provider", "account_id", "region", "service", "resource_id",
@@ -29,8 +29,7 @@ def _exact_div(num: Column, den: Column) -> Column:
 
 def _pct_change(first: Column, last: Column) -> Column:
     """(last - first) / first x 100, half up to 1 place; 0 when first is 0 or null."""
-    pct = round_ratio(F.try_divide((last - first).cast("decimal(38,18)") * F.lit(100), first.cast("decimal(38,18)")))
-    return F.when(F.coalesce(first, F.lit(0)) == 0, F.lit(0.0)).otherwise(pct)
+    return F.when(F.coalesce(first, F.lit(0)) == 0, F.lit(0.0)).otherwise(percent(last - first, first))
 
 
 SCOPE_COLUMNS = ("provider", "service", "region", "environment", "business_unit", "instance_type")

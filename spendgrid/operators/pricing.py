@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions.dates import month_start
-from spendgrid.functions.money import round_ratio, total
+from spendgrid.functions.money import percent, total
 from spendgrid.operators.joins import small_side
 from spendgrid.schema import DAYS_PER_MONTH
 
@@ -56,6 +56,4 @@ def billed_vs_list_cost(priced: DataFrame) -> DataFrame:
         F.sum("list_cost_usd").cast("decimal(28,4)").alias("list_usd"),
         F.count_if(F.col("list_cost_usd").isNull()).alias("unpriced_days"),
     )
-    variance = F.when(F.col("list_usd") != 0, round_ratio(
-        (F.col("billed_usd") - F.col("list_usd")).cast("decimal(38,18)") * F.lit(100) / F.col("list_usd").cast("decimal(38,18)")))
-    return per.withColumn("variance_pct", variance)
+    return per.withColumn("variance_pct", percent(F.col("billed_usd") - F.col("list_usd"), F.col("list_usd")))

@@ -27,6 +27,10 @@ from spendgrid.operators.joins import BROADCAST_MAX_ROWS
 FUZZY_CUTOFF = 0.75
 
 
+# Names that one key is compared with in one go; a larger catalog is split into more lists.
+TARGETS_AT_ONCE = 1000
+
+
 @dataclass(frozen=True)
 class Catalog:
     """A catalog as (name, provider, group, synonyms) plus its ambiguous group words."""
@@ -61,12 +65,11 @@ class Catalog:
         """Broadcast a table derived from this catalog when the catalog's bound allows it."""
         return F.broadcast(df) if self.lookup_rows <= BROADCAST_MAX_ROWS else df
 
-    @cached_property
-    def target_strings(self) -> list[str]:
-        """The fuzzy targets as a list, shipped to the scorer; refused for an oversized catalog."""
-        if self.lookup_rows > BROADCAST_MAX_ROWS:
-            raise ValueError("catalog too large for in-task fuzzy matching")
-        return [r["target"] for r in self.fuzzy_targets().select("target").collect()]
+    def fuzzy_shards(self) -> tuple[DataFrame, int]:
+        """The fuzzy targets in lists of about TARGETS_AT_ONCE (``shard``, ``targets``), and how many lists."""
+        shards = 1 + self.lookup_rows // TARGETS_AT_ONCE
+        shard = F.pmod(F.xxhash64("target"), F.lit(shards)).cast("int").alias("shard")
+        return self.fuzzy_targets().groupBy(shard).agg(F.collect_list("target").alias("targets")), shards
 
     def aliases(self) -> DataFrame:
         """One row per lookup key with its best tier's confidence, group and candidates."""
@@ -104,8 +107,13 @@ def fuzzy_match(keys: DataFrame, catalog: Catalog) -> DataFrame:
     ``keys`` has one column ``key``; it is deduplicated before scoring.
     """
     distinct = keys.select("key").distinct()
-    scored = distinct.select("key", fuzzy_best(F.col("key"), catalog.target_strings).alias("m")).select(
-        "key", F.col("m.best").alias("best"), F.col("m.score").alias("score"))
+    lists, shards = catalog.fuzzy_shards()
+    asked = distinct.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    scored = (
+        asked.join(catalog.small(lists), "shard", "left").select("key", fuzzy_best(F.col("key"), F.col("targets")).alias("m"))
+        .groupBy("key").agg(F.max(F.struct("m.score", "m.best")).alias("m"))
+        .select("key", F.col("m.best").alias("best"), F.col("m.score").alias("score"))
+    )
     targets = catalog.small(catalog.fuzzy_targets())
     return scored.join(targets, scored["best"] == targets["target"], "left").select(
         "key", "best", "score",

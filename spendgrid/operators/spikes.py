@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendgrid.functions.money import AMOUNT, round_ratio, total
+from spendgrid.functions.money import AMOUNT, percent, total
 from spendgrid.schema import BASELINE_DAYS, BASELINE_MIN_DAYS, GROUP, SPIKE_PCT, SPIKE_SIGMAS
 
 FLAG_COLUMNS = [*GROUP, "date", "baseline_daily", "spiked_daily", "pct_increase", "delta_usd_per_day"]
@@ -105,7 +105,7 @@ def flag_spikes(baseline: DataFrame, window_start: dt.date) -> DataFrame:
     n = F.col("n_prev").cast("decimal(20,0)")
     d = F.col("cost_usd").cast("decimal(18,4)") * F.col("n_prev").cast("decimal(2,0)") - F.col("prev_sum")
     delta = d.cast("decimal(38,18)") / n
-    pct = round_ratio(d.cast("decimal(38,18)") * F.lit(100) / F.col("prev_sum").cast("decimal(38,18)"))
+    pct = percent(d, F.col("prev_sum"))
     mean = F.col("prev_sum").cast("decimal(38,18)") / n
     flagged = baseline.where((F.col("date") >= F.lit(window_start)) & spike_test())
     return flagged.select(

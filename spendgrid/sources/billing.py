@@ -8,7 +8,7 @@ then the greatest cost, then the greatest export file name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,17 +87,21 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=Non
     out_cols = [c for c in CLEAN_COLUMNS if c in wanted]
     if days is not None:
         raw = raw.where(raw_in_days(*days))
-    return pick_winners(typed_rows(raw.select(*RAW_COLUMNS))).select(*out_cols)
+    # A winner's value in a column depends on no column later in the tie-break order.
+    last = max((k for k, c in enumerate(TIE_BREAK) if c in wanted), default=-1)
+    ties = TIE_BREAK[:last + 1]
+    needed = {*DAY_KEY, *WINNER_ORDER, *ties}
+    return pick_winners(typed_rows(raw.select(*[c for c in RAW_COLUMNS if c in needed])), ties).select(*out_cols)
 
 
-def pick_winners(typed: DataFrame) -> DataFrame:
+def pick_winners(typed: DataFrame, ties: Sequence[str] = TIE_BREAK) -> DataFrame:
     """The winning copy of every (provider, resource_id, date) among typed curated rows.
 
     ``row_number() == 1`` over the winner order: Spark plans it as a partial
     group limit in each map task (one row per key and task), a shuffle by the
     key, then the final limit, i.e. a pre-aggregated deduplication.
     """
-    order = [F.col(c).desc_nulls_last() for c in WINNER_ORDER + TIE_BREAK]
+    order = [F.col(c).desc_nulls_last() for c in [*WINNER_ORDER, *ties]]
     best = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy(*order))
     return typed.withColumn("_rank", best).where(F.col("_rank") == 1).drop("_rank")
 

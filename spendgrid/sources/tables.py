@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from spendgrid.schema import RAW_BILLING_SCHEMA
 
@@ -33,7 +34,15 @@ def read_billing_exports(spark: SparkSession, path: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Columns go by the header's names; every file must have the same header.
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [f.name for f in RAW_BILLING_SCHEMA.fields if f.name not in header]
+        if missing:
+            raise ValueError(f"the export lacks the columns {', '.join(missing)}")
+        known = {f.name: f for f in RAW_BILLING_SCHEMA.fields}
+        schema = T.StructType([known.get(c, T.StructField(c, T.StringType())) for c in header])
+        rows = spark.read.schema(schema).options(header=True, mode="PERMISSIVE", enforceSchema=False).csv(path)
+        return rows.select(*known)
     raise ValueError(f"unknown export format {fmt!r}")
 
 

@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +114,8 @@ def density(folded: str, automaton: ahocorasick.Automaton) -> float:
     return total / max(folded.count(" ") - 1, 1) if total else 0.0
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> list[tuple[int, str]]:
-    """(label, folded text's distinct words) of a fixed sample of labelled documents, each text once."""
+def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> list[tuple[int, str, int]]:
+    """(label, folded text's distinct words, number of words) of a fixed sample of labelled documents, each text once."""
     order = F.xxhash64("doc_id")
     labels = labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)").dropDuplicates(["doc_id"])
     picked = [labels.where(F.col("label") == y).orderBy(order, "doc_id").limit(max_labelled) for y in (0, 1)]
@@ -151,11 +152,14 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     clean = [set(words.split()) for label, words, _ in rows if label == 0]
     if not toxic or not clean:
         return lexicon
+    # Most candidates are rare; counting their hashes first keeps the strings of millions out of memory.
+    hashes, times = np.unique(np.concatenate([np.array([hash(e) for e in _candidates(w)], dtype=np.int64) for w in toxic]), return_counts=True)
+    often = set(hashes[times >= MIN_GAIN].tolist())
     holders = defaultdict(set)
     for k, words in enumerate(toxic):
         for entry in _candidates(words):
-            holders[entry].add(k)
-    holders = {e: ks for e, ks in holders.items() if len(ks) >= MIN_GAIN}
+            if hash(entry) in often:
+                holders[entry].add(k)
     in_clean = Counter(e for words in clean for e in _candidates(words) if e in holders)
 
     def weight(entry: str) -> float:

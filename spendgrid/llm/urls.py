@@ -76,9 +76,10 @@ def _cut(scored: DataFrame) -> float:
         F.count_if(F.col("judged") == "allow").alias("allow"), F.count_if(F.col("judged") == "block").alias("block"))
     order, every = Window.orderBy("bin"), Window.partitionBy()  # hundreds of bins at most
     right = (F.sum("block").over(order) / F.sum("block").over(every)) - (F.sum("allow").over(order) / F.sum("allow").over(every))
-    best = bins.withColumn("right", F.when((F.sum("block").over(every) > 0) & (F.sum("allow").over(every) > 0), right))
-    found = best.where("right is not null").agg(F.max_by("bin", F.struct("right", "bin"))).first()[0]
-    return 0.0 if found is None else found + 0.005
+    between = (F.col("bin") + F.coalesce(F.lead("bin").over(order), F.col("bin"))) / 2  # the middle of the gap after the bin
+    best = bins.withColumns({"right": F.when((F.sum("block").over(every) > 0) & (F.sum("allow").over(every) > 0), right), "cut": between})
+    found = best.where("right is not null").agg(F.max_by("cut", F.struct("right", "bin"))).first()[0]
+    return 0.0 if found is None else found
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -13,8 +13,11 @@ probabilities after every word sum to 1.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +28,33 @@ from spendgrid.llm.words import mix, word_groups
 #: Counts above this are taken as they are.
 RELIABLE = 5
 #: Tokens of one block, and keys of one bucket, about.
-BLOCK_TOKENS, BUCKET_KEYS = 1 << 18, 1 << 19
+BLOCK_TOKENS, BUCKET_KEYS = 1 << 20, 1 << 19
+#: A word pair's key has so many bits more than the number of tokens: one pair in 2 ** 26 meets another.
+SPARE_BITS = 26
 END = np.uint64(0xE5D0F7E871)
 
-_BLOCK = ("block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, places binary")
+_BLOCK = "block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, places binary"
+_ASKED = {"bucket": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "own": pa.binary()}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers; bytes of equal weight lie side by side, so small numbers take little room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, each as its distance from the one before."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
 
 
 def _blocks(docs: DataFrame, train: Column) -> DataFrame:
@@ -40,8 +66,7 @@ def _blocks(docs: DataFrame, train: Column) -> DataFrame:
         def block(held):
             tokens, ids, sizes, train = (np.concatenate(x) for x in zip(*held))
             words, places = np.unique(tokens, return_inverse=True)
-            planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()  # equal bytes side by side compress well
-            row = [[(part << 32) + number], [ids], [sizes], [train.astype(np.uint8).tobytes()], [words.tobytes()], [planes]]
+            row = [[(part << 32) + number], [ids], [sizes], [_packed(train.astype(np.uint8))], [_packed_keys(words)], [_packed(places.astype("<u4"))]]
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)],
                                               ["block", "doc_ids", "sizes", "train", "words", "places"])
@@ -64,57 +89,89 @@ def _blocks(docs: DataFrame, train: Column) -> DataFrame:
     return docs.select("doc_id", "text", train.alias("train")).mapInArrow(cut, _BLOCK)
 
 
-def _floats(data: bytes, columns: int = 1) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.float64).reshape(columns, -1)
+class _Block:
+    """One block's tokens, and what the buckets answered about its words and pairs."""
 
+    def __init__(self, row: dict):
+        self.row = row
+        self.words = _unpacked_keys(row["words"])
+        self.sizes = np.array(row["sizes"], dtype=np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.token = _unpacked(row["places"], "<u4")
+
+    def train(self) -> np.ndarray:
+        return np.repeat(_unpacked(self.row["train"], "u1"), self.sizes)
+
+    def pairs(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct keys of word pairs, the token where each first occurs, and each token's place among them."""
+        key = mix(mix(self.words[self.before()]) + self.words[self.token]) >> np.uint64(64 - bits)
+        return np.unique(key, return_index=True, return_inverse=True)
+
+    def before(self) -> np.ndarray:
+        before = np.concatenate([self.token[-1:], self.token[:-1]])
+        before[self.first] = self.token[-1]  # a text follows an end
+        return before
+
+    def answer(self, name: str, kind: str) -> np.ndarray:
+        return np.concatenate([_unpacked(part, kind) for part in self.row[name]])
 
-def _totals(asked: DataFrame, name: str, buckets: int, columns: int = 1) -> tuple[DataFrame, np.ndarray]:
+
+def _over_blocks(df: DataFrame, work, types: dict[str, pa.DataType], schema: str) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                columns = work(_Block(batch.slice(k, 1).to_pylist()[0]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+    return df.mapInArrow(run, schema)
+
+
+def _totals(blocks: DataFrame, ask, name: str, buckets: int, bits: int = 64, answer=None) -> tuple[DataFrame, np.ndarray]:
     """Sums over all blocks of what each says about its keys, given back in each block's order.
 
-    ``asked``: ``block``, ``keys`` (sorted 64-bit) and ``own`` (``columns`` doubles a key). The
-    answer ``name`` has the bucket's sums and, last, a 1 in the one block that stands for
-    the key. Also returns how many keys sum to 1, 2, ... RELIABLE + 1, to anything, and the total.
+    ``ask`` gives a block's sorted distinct keys below ``2 ** bits`` and one or more rows of
+    numbers, one a key. The answer, in column ``name``, is what ``answer`` makes of the sums, or
+    else the first sum as an integer, negative but in the one block that stands for the key.
+    Also returns how many keys sum to 1, 2, ... RELIABLE + 1, to anything, and the total.
     """
-    starts = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
+    starts = np.array([(k << bits) // buckets for k in range(1, buckets)], dtype=np.uint64)
 
-    def deal(batches):
-        for batch in batches:
-            for block, keys, own in zip(*(c.to_pylist() for c in batch.columns)):
-                keys, own = np.frombuffer(keys, dtype=np.uint64), _floats(own, columns)
-                edges = np.concatenate([[0], np.searchsorted(keys, starts), [len(keys)]])
-                rows = [(k, edges[k], edges[k + 1]) for k in range(buckets) if edges[k] < edges[k + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int64()),
-                     pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                     pa.array([np.ascontiguousarray(own[:, a:b]).tobytes() for _, a, b in rows], pa.binary())],
-                    ["bucket", "block", "keys", "own"])
+    def deal(b):
+        keys, own = ask(b)
+        edges = np.concatenate([[0], np.searchsorted(keys, starts), [len(keys)]]).astype(np.int64)
+        used = np.flatnonzero(np.diff(edges))
+        spans = [slice(edges[k], edges[k + 1]) for k in used]
+        return (used, [b.row["block"]] * len(used), [_packed_keys(keys[s]) for s in spans],
+                [_packed(own[:, s].ravel()) for s in spans])
 
     def add(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, dtype=np.uint64) for k in table.column("keys").to_pylist()]
-        own = np.concatenate([_floats(x, columns) for x in table.column("own").to_pylist()], axis=1)
+        keys = [_unpacked_keys(k) for k in table.column("keys").to_pylist()]
+        own = np.concatenate([_unpacked(x, "<f8").reshape(-1, len(k)) for x, k in zip(table.column("own").to_pylist(), keys)], axis=1)
+        ends = np.cumsum([len(k) for k in keys])
         _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         sums = np.stack([np.bincount(place, x) for x in own])
-        stands = np.zeros(len(place))
-        stands[first] = 1
-        answer = np.vstack([sums[:, place], stands])
+        if answer is None:
+            told = -sums[0].astype(np.int64)[place]
+            told[first] *= -1
+        else:
+            told = answer(sums)[place]
         seen = np.bincount(np.minimum(sums[0], RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)
-        facts = np.concatenate([seen[1:RELIABLE + 2], [seen[1:].sum(), sums[0].sum()]]).astype(np.float64)
-        ends = np.cumsum([len(k) for k in keys])
-        parts = [np.ascontiguousarray(answer[:, e - len(k):e]).tobytes() for k, e in zip(keys, ends)]
-        bucket = table.column("bucket")[0].as_py()
+        facts = np.concatenate([seen[1:RELIABLE + 2], [seen[1:].sum(), sums[0].sum()]]).astype("<f8")
+        parts = [_packed(x) for x in np.split(told, ends[:-1])]
         return pa.table({"block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
-                         "bucket": pa.array([bucket] * (len(parts) + 1), pa.int32()), "part": pa.array([*parts, facts.tobytes()], pa.binary())})
+                         "bucket": pa.array([table.column("bucket")[0].as_py()] * (len(parts) + 1), pa.int32()),
+                         "part": pa.array([*parts, _packed(facts)], pa.binary())})
 
     def gather(batches):
         total = np.zeros(RELIABLE + 3)
         for batch in batches:
             for x in batch.column(0).to_pylist():
-                total = total + _floats(x)[0]
+                total += _unpacked(x, "<f8")
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-    added = stored(asked.mapInArrow(deal, "bucket int, block bigint, keys binary, own binary")
-                   .groupBy("bucket").applyInArrow(add, "block bigint, bucket int, part binary"), name)
-    facts = sum((_floats(r[0])[0] for r in added.where("block is null").select("part").mapInArrow(gather, "part binary").collect()),
+    asked = _over_blocks(blocks, deal, _ASKED, "bucket int, block bigint, keys binary, own binary")
+    added = stored(asked.groupBy("bucket").applyInArrow(add, "block bigint, bucket int, part binary"), name)
+    facts = sum((np.frombuffer(r[0]) for r in added.where("block is null").select("part").mapInArrow(gather, "part binary").collect()),
                 np.zeros(RELIABLE + 3))
     answers = added.where("block is not null").groupBy("block").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("bucket", "part"))), lambda x: x["part"]).alias(name))
@@ -136,48 +193,25 @@ def _discounted(counts: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return counts * keep[np.minimum(counts, RELIABLE + 1).astype(np.int64)]
 
 
-class _Block:
-    """One block's tokens with what is known of its words and pairs."""
-
-    def __init__(self, row: dict, unigrams: np.ndarray):
-        self.words = np.frombuffer(row["words"], dtype=np.uint64)
-        self.sizes = np.array(row["sizes"], dtype=np.int64)
-        self.train = np.repeat(np.frombuffer(row["train"], dtype=np.uint8), self.sizes)
-        apart = np.frombuffer(row["places"], dtype=np.uint8).reshape(4, -1)
-        self.token = np.ascontiguousarray(apart.T).view("<u4").ravel().astype(np.int64)
-        if "counts" in row:
-            self.counts = self.joined(row["counts"], 2)[0]
-            keep, n = discounts(unigrams), unigrams[-1]
-            seen = n - sum(c * unigrams[c - 1] * (1 - keep[c]) for c in range(1, RELIABLE + 1))
-            unseen = max(n - seen, 0.5)  # any unknown word counts as one more word
-            self.alone = np.where(self.counts > 0, _discounted(self.counts, keep), unseen) / (seen + unseen)
-            before = np.concatenate([[0], self.token[:-1]])
-            before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, END)  # a text follows an end
-            key = mix(mix(self.words[before]) + self.words[self.token])
-            self.keys, first, self.pair = np.unique(key, return_index=True, return_inverse=True)
-            self.before, self.after = before[first], self.token[first]
-
-    @staticmethod
-    def joined(parts: list[bytes], columns: int) -> np.ndarray:
-        return np.concatenate([_floats(x, columns) for x in parts], axis=1)
-
-
-def _over_blocks(df: DataFrame, unigrams: np.ndarray | None, work, schema: str, names: list[str]) -> DataFrame:
-    def run(batches):
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1).to_pylist()[0]
-                yield pa.RecordBatch.from_arrays(work(row, _Block(row, unigrams)), names)
+def _alone(counts: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+    """Probability of each word by itself; those without a count share what the discounts leave."""
+    keep, n = discounts(unigrams), unigrams[-1]
+    seen = n - sum(c * unigrams[c - 1] * (1 - keep[c]) for c in range(1, RELIABLE + 1))
+    unseen = max(n - seen, 0.5)  # any unknown word counts as one more word
+    return np.where(counts > 0, _discounted(counts, keep), unseen) / (seen + unseen)
 
-    return df.mapInArrow(run, schema)
 
+def _left_over(sums: np.ndarray) -> np.ndarray:
+    """What a word's known successors leave, over the share of other words by themselves; negative where no discount left anything.
 
-_ASKED, _ASKED_NAMES = "block bigint, keys binary, own binary", ["block", "keys", "own"]
+    There one more count is left, so that other words are never impossible.
+    """
+    lost, covered = sums
+    return np.where(lost > 0, lost, -1.0) / np.maximum(1 - covered, 1e-12)
 
 
-def _asked(row: dict, keys: np.ndarray, own: np.ndarray) -> list[pa.Array]:
-    return [pa.array([row["block"]], pa.int64()), pa.array([keys.tobytes()], pa.binary()),
-            pa.array([np.ascontiguousarray(own, dtype=np.float64).tobytes()], pa.binary())]
+_SCORES = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "train_tokens": pa.int64(),
+           "base_score": pa.float64(), "score": pa.float64()}
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -189,44 +223,44 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     alone, one added to each count) and ``score`` (the backoff model). Repeated rows count
     and are scored as often as they occur. Without training rows every word is unknown.
     """
-    blocks = stored(_blocks(docs, F.coalesce(train, F.lit(False))), "blocks", compression="zstd")
+    blocks = stored(_blocks(docs, F.coalesce(train, F.lit(False))), "blocks")
     tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
-    buckets = 1 + tokens // BUCKET_KEYS
-
-    def words(row, b):
-        return _asked(row, b.words, np.bincount(b.token, b.train, len(b.words)))
+    buckets, bits = 1 + tokens // BUCKET_KEYS, min(64, SPARE_BITS + math.ceil(math.log2(tokens + 1)))
 
-    counts, unigrams = _totals(_over_blocks(blocks, None, words, _ASKED, _ASKED_NAMES), "counts", buckets)
-    counted = blocks.join(counts, "block")
+    def words(b):
+        return b.words, np.bincount(b.token, b.train(), len(b.words))[None]
 
-    def pairs(row, b):
-        return _asked(row, b.keys, np.bincount(b.pair, b.train, len(b.keys)))
+    def pairs(b):
+        keys, _, pair = b.pairs(bits)
+        return keys, np.bincount(pair, b.train(), len(keys))[None]
 
-    follows, bigrams = _totals(_over_blocks(counted, unigrams, pairs, _ASKED, _ASKED_NAMES), "follows", buckets)
+    counts, unigrams = _totals(blocks, words, "counts", buckets)
+    follows, bigrams = _totals(blocks, pairs, "follows", buckets, bits)
     keep = discounts(bigrams)
-    paired = counted.join(follows, "block")
-
-    def known(row, b):
-        """Per word, the discounted counts of its successors and their own probabilities, each pair taken once."""
-        n, stands = b.joined(row["follows"], 2)
-        once = stands * (n > 0)
-        return _asked(row, b.words, np.stack([np.bincount(b.before, x * once, len(b.words)) for x in (_discounted(n, keep), b.alone[b.after])]))
-
-    spread, _ = _totals(_over_blocks(paired, unigrams, known, _ASKED, _ASKED_NAMES), "spread", buckets, columns=2)
+    counted = blocks.join(counts, "block").join(follows, "block")
+
+    def known(b):
+        """Per word, what the discounts take off its successors and their own probabilities, each pair taken once."""
+        _, first, _ = b.pairs(bits)
+        n = b.answer("follows", "<i8")
+        first, n = first[n > 0], n[n > 0]
+        before, after = b.before()[first], b.token[first]
+        alone = _alone(np.abs(b.answer("counts", "<i8")), unigrams)
+        return b.words, np.stack([np.bincount(before, x, len(b.words)) for x in (n - _discounted(n, keep), alone[after])])
+
+    spread, _ = _totals(counted, known, "spread", buckets, answer=_left_over)
     n_train, n_words = float(unigrams[-1]), float(unigrams[-2])
 
-    def score(row, b):
-        n = b.joined(row["follows"], 2)[0]
-        kept, covered, _ = b.joined(row["spread"], 3)
-        whole = np.where(kept < b.counts - 1e-6, b.counts, b.counts + 1)  # something is always left for other words
-        back = np.where(b.counts > 0, (1 - kept / whole) / np.maximum(1 - covered, 1e-12), 1.0)
-        chance = np.where(n > 0, _discounted(n, keep) / whole[b.before], back[b.before] * b.alone[b.after])
-        first = np.cumsum(b.sizes) - b.sizes
-        base = np.log10((b.counts + 1) / (n_train + n_words + 1))[b.token]
-        per_text = [np.add.reduceat(x, first) for x in ((b.counts > 0).astype(np.int64)[b.token], base, np.log10(chance)[b.pair])]
-        return [pa.array(row["doc_ids"], pa.int64()), pa.array(b.sizes), pa.array(per_text[0]),
-                pa.array(np.full(len(first), int(n_train))), pa.array(per_text[1]), pa.array(per_text[2])]
-
-    return _over_blocks(paired.join(spread, "block"), unigrams, score,
-                        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def score(b):
+        counts, n, left = np.abs(b.answer("counts", "<i8")), np.abs(b.answer("follows", "<i8")), b.answer("spread", "<f8")
+        _, first, pair = b.pairs(bits)
+        before, after = b.before()[first], b.token[first]
+        whole = counts + (left < 0)
+        back = np.where(counts > 0, np.abs(left) / np.maximum(whole, 1), 1.0)
+        chance = np.where(n > 0, _discounted(n, keep) / np.maximum(whole, 1)[before], back[before] * _alone(counts, unigrams)[after])
+        base = np.log10((counts + 1) / (n_train + n_words + 1))
+        known, base, whole_score = (np.add.reduceat(x, b.first) for x in ((counts > 0).astype(np.int64)[b.token], base[b.token], np.log10(chance)[pair]))
+        return b.row["doc_ids"], b.sizes, known, np.full(len(b.sizes), int(n_train)), base, whole_score
+
+    return _over_blocks(counted.join(spread, "block"), score, _SCORES,
+                        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -15,7 +15,6 @@ import heapq
 import math
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -133,7 +132,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> list[tup
     return [(r["label"], r["words"], r["n"]) for r in sorted(rows)]
 
 
-def _candidates(words: Iterable[str]) -> set[str]:
+def _candidates(text: str) -> set[str]:
+    words = text.split()
     return {f" {w} " for w in words if len(w) > 2} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k}
 
 
@@ -148,8 +148,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     """
     lexicon = Lexicon()
     rows = _labelled(docs, labels, max_labelled)
-    toxic = [set(words.split()) for label, words, _ in rows if label == 1]
-    clean = [set(words.split()) for label, words, _ in rows if label == 0]
+    # Texts stay whole strings and are split when needed: sets of all their words would take many times the memory.
+    toxic = [words for label, words, _ in rows if label == 1]
+    clean = [words for label, words, _ in rows if label == 0]
     if not toxic or not clean:
         return lexicon
     # Most candidates are rare; counting their hashes first keeps the strings of millions out of memory.

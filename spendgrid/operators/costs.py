@@ -35,6 +35,16 @@ def _pct_change(first: Column, last: Column) -> Column:
 SCOPE_COLUMNS = ("provider", "service", "region", "environment", "business_unit", "instance_type")
 
 
+def check_scope(providers: Sequence[str] = ("AWS", "Azure"), **filters) -> None:
+    """Raise a ValueError for an unknown filter or cloud; reads no data."""
+    unknown = set(filters) - set(SCOPE_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown filter {sorted(unknown)}; use {', '.join(SCOPE_COLUMNS)}")
+    provider = filters.get("provider")
+    if provider is not None and provider not in providers:
+        raise ValueError(f"unknown provider {provider!r}; expected one of {', '.join(providers)}")
+
+
 def scope(clean: DataFrame, providers: Sequence[str] = ("AWS", "Azure"), **filters) -> DataFrame:
     """Rows of one cloud and exact labels, or all clouds when no provider is named.
 
@@ -42,12 +52,7 @@ def scope(clean: DataFrame, providers: Sequence[str] = ("AWS", "Azure"), **filte
     business_unit and instance_type (None means no filter). A provider that is
     not one of ``providers`` is an error, raised before any job runs.
     """
-    unknown = set(filters) - set(SCOPE_COLUMNS)
-    if unknown:
-        raise ValueError(f"unknown filter {sorted(unknown)}; use {', '.join(SCOPE_COLUMNS)}")
-    provider = filters.get("provider")
-    if provider is not None and provider not in providers:
-        raise ValueError(f"unknown provider {provider!r}; expected one of {', '.join(providers)}")
+    check_scope(providers, **filters)
     out = clean
     for column, value in filters.items():
         if value is not None:

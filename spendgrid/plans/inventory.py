@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.operators import resources as ops
+from spendgrid.operators.costs import check_scope, scope
 from spendgrid.operators.limits import top_n, with_position
 from spendgrid.plans.common import Billing, with_clean, with_signals
-from spendgrid.schema import DESCRIPTIVE_COLUMNS, RESULT_LIMIT
+from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, RESULT_LIMIT
 
 PROFILE_INPUTS = [*ops.PROFILE_METADATA, "cpu_utilization_p95", "invocations", "last_access_days", "cost_usd"]
 
@@ -75,6 +76,22 @@ def resource_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.withColumn("avg_cpu", F.col("avg_cpu").cast("double")).select(*ops.PROFILE_COLUMNS)
 
 
+def scoped_profile(b: Billing, extra: tuple[str, ...] = (), **filters) -> DataFrame:
+    """Profiles of the resources with a row in the last 7 days of data that meets all ``filters``.
+
+    The filters only choose resources: every value comes from the resource's whole
+    history. Without a service, the six swept ones count. Only the chosen resources'
+    rows are deduplicated.
+    """
+    window = b.bounds.run_rate_window()
+    used = [c for c, value in filters.items() if value is not None]
+    recent = scope(b.clean("service", *used, days=window), **filters)
+    if filters.get("service") is None:
+        recent = recent.where(F.col("service").isin(*ops.SWEPT_SERVICES))
+    clean = b.clean_for(recent.select(*KEY).distinct(), *PROFILE_INPUTS, *extra)
+    return ops.profile(clean, window, metadata=[*ops.PROFILE_METADATA, *extra])
+
+
 RESOURCE_PROFILE_SQL = with_signals(f"SELECT {', '.join(ops.PROFILE_COLUMNS)} FROM profiles WHERE is_active")
 
 LIST_COLUMNS = ["provider", "resource_id", "resource_name", "service", "region", "instance_type", "environment",
@@ -101,6 +118,36 @@ FROM profiles WHERE is_active
 """)
 
 
+STATUSES = ("running", "stopped")
+
+
+def list_scoped(spark: SparkSession, data_dir: str, status: str | None = None, **filters) -> DataFrame:
+    """``list_resources`` within a cloud, service, region, instance type or tags, and of one latest known status.
+
+    A status other than running or stopped, or an unknown cloud, is a ValueError.
+    """
+    if status is not None and status not in STATUSES:
+        raise ValueError(f"unknown status {status!r}; expected one of {', '.join(STATUSES)}")
+    check_scope(**filters)
+    found = scoped_profile(Billing(spark, data_dir), extra=("resource_name",), **filters).select(*LIST_COLUMNS)
+    return with_position(found if status is None else found.where(F.col("status") == status), list_order(), "rank", "count")
+
+
+def running_ec2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running EC2 machines, costliest first."""
+    return list_scoped(spark, data_dir, "running", provider="AWS", service="EC2")
+
+
+RUNNING_EC2_SQL = with_signals(f"""
+SELECT {', '.join(LIST_COLUMNS)},
+  row_number() OVER (ORDER BY monthly_cost_usd DESC, resource_id ASC, provider ASC) AS rank,
+  count(*) OVER () AS count
+FROM profiles WHERE status = 'running' AND (provider, resource_id) IN (
+  SELECT (provider, resource_id) FROM clean_billing, run_window
+  WHERE date BETWEEN rs AND re AND provider = 'AWS' AND service = 'EC2')
+""")
+
+
 def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 costliest active resources by monthly run rate, with the uncapped count."""
     inv = _inventory(Billing(spark, data_dir))

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.operators import spikes as ops
+from spendgrid.operators.costs import check_scope, scope
 from spendgrid.operators.resources import latest_known
 from spendgrid.plans.common import Billing, with_clean
-from spendgrid.schema import GROUP, KEY
+from spendgrid.schema import GROUP, KEY, SPIKE_LOOKBACK_DAYS
 
 SPIKE_INPUTS = ("service", "region", "cost_usd")
 
 
-def _windows(b: Billing):
-    return b.bounds.spike_windows()
+def _windows(b: Billing, lookback: int = SPIKE_LOOKBACK_DAYS):
+    return b.bounds.spike_windows(lookback)
 
 
 def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,15 @@ def trailing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.select(*GROUP, "date", "cost_usd", "n_prev", "baseline_mean", "baseline_std")
 
 
-def _flags(b: Billing) -> DataFrame:
-    ws, qs, end = _windows(b)
-    rows = b.clean(*SPIKE_INPUTS, days=(qs, end))
+def _spike_rows(b: Billing, lookback: int, filters: dict) -> DataFrame:
+    _, qs, end = _windows(b, lookback)
+    used = [c for c, value in filters.items() if value is not None]
+    return scope(b.clean(*SPIKE_INPUTS, *used, days=(qs, end)), **filters)
+
+
+def _flags(b: Billing, lookback: int = SPIKE_LOOKBACK_DAYS, **filters) -> DataFrame:
+    ws, qs, end = _windows(b, lookback)
+    rows = _spike_rows(b, lookback, filters)
     return ops.flag_spikes(ops.trailing_baseline(ops.densify_daily(rows, qs, end)), ws)
 
 
@@ -61,15 +68,15 @@ def top_spike_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_spike_per_group(flags, _all_drivers(b, flags))
 
 
-def top_spike(b: Billing):
+def top_spike(b: Billing, lookback: int = SPIKE_LOOKBACK_DAYS, **filters):
     """The winning flagged row (largest exact delta), fetched as one row, or None."""
-    rows = _flags(b).orderBy(*ops.winner_order()).limit(1).collect()
+    rows = _flags(b, lookback, **filters).orderBy(*ops.winner_order()).limit(1).collect()
     return rows[0] if rows else None
 
 
-def winner_drivers(b: Billing, win) -> DataFrame:
+def winner_drivers(b: Billing, win, lookback: int = SPIKE_LOOKBACK_DAYS) -> DataFrame:
     """Resources with a row in the winner's group on its date and none there since the query start."""
-    _, qs, _ = _windows(b)
+    _, qs, _ = _windows(b, lookback)
     d = win["date"]
     in_group = (F.col("provider") == win["provider"]) & (F.col("service") == win["service"]) & (F.col("region") == win["region"])
     rows = b.clean("service", "region", days=(qs, d)).where(in_group)
@@ -95,13 +102,33 @@ DETECT_SPIKE_SCHEMA = ("spike_date date, provider string, service string, region
 
 def detect_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest daily cost spike of the last 30 days of data and a summary of its new resources."""
+    return find_spike(spark, data_dir)
+
+
+def production_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest spike of production cost in the last 60 days of data and all resources that came with it."""
+    return find_spike(spark, data_dir, 60, environment="prod")
+
+
+def find_spike(spark: SparkSession, data_dir: str, lookback_days: int = SPIKE_LOOKBACK_DAYS, **filters) -> DataFrame:
+    """The largest daily cost spike of a lookback within a cloud, service, region, instance type or tags.
+
+    The new resources behind it are those of its whole group (provider, service, region),
+    whatever their tags or type. A lookback under 1 day or an unknown cloud is a ValueError.
+    ``outcome`` is ``no_data`` when no row is in scope and ``no_anomaly`` when none spikes.
+    """
+    if lookback_days < 1:
+        raise ValueError("lookback_days must be at least 1")
+    check_scope(**filters)
     b = Billing(spark, data_dir)
     if b.bounds.empty:
         return spark.createDataFrame([(None,) * 12 + ("no_data",)], DETECT_SPIKE_SCHEMA)
-    win = top_spike(b)
+    win = top_spike(b, lookback_days, **filters)
     if win is None:
-        return spark.createDataFrame([(None,) * 12 + ("no_anomaly",)], DETECT_SPIKE_SCHEMA)
-    drivers = winner_drivers(b, win).select(*KEY)
+        complete = _spike_rows(b, lookback_days, filters).dropna(subset=GROUP)
+        outcome = "no_data" if complete.isEmpty() else "no_anomaly"
+        return spark.createDataFrame([(None,) * 12 + (outcome,)], DETECT_SPIKE_SCHEMA)
+    drivers = winner_drivers(b, win, lookback_days).select(*KEY)
     history = b.clean_for(drivers, "instance_type", "environment")
     meta = history.groupBy(*KEY).agg(latest_known("instance_type").alias("instance_type"),
                                       latest_known("environment").alias("environment"))
@@ -216,6 +243,10 @@ SELECT w.date AS spike_date, w.provider, w.service, w.region, w.baseline_daily,
        (SELECT coalesce(list(resource_id ORDER BY resource_id), []) FROM dm) AS driver_ids,
        CAST(NULL AS VARCHAR) AS outcome
 FROM winner w""")
+PRODUCTION_SPIKE_SQL = (
+    DETECT_SPIKE_SQL.replace("sw AS (SELECT greatest(d0, CAST(d1 - INTERVAL 29 DAY", "sw AS (SELECT greatest(d0, CAST(d1 - INTERVAL 59 DAY")
+    .replace("coalesce(sum(cost_usd), 0) AS cost\n       FROM clean_billing, qw WHERE",
+             "coalesce(sum(cost_usd), 0) AS cost\n       FROM clean_billing, qw WHERE environment = 'prod' AND"))
 RESOURCE_LAUNCHES_SQL = with_clean("""
 WITH f AS (SELECT provider, service, region, resource_id, min(date) AS date, arg_min({'v': cost_usd}, date).v AS cost
            FROM clean_billing WHERE provider IS NOT NULL AND service IS NOT NULL AND region IS NOT NULL GROUP BY ALL)

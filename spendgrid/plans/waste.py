@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spendgrid.operators import resources as res
 from spendgrid.operators import rules
 from spendgrid.operators import spikes as spk
+from spendgrid.operators.costs import check_scope
 from spendgrid.operators.limits import fair_limit as fair_limit_op
 from spendgrid.plans.common import Billing, with_signals
-from spendgrid.plans.inventory import PROFILE_INPUTS, SCOPED_LISTS_CTE, fleet_profile
+from spendgrid.plans.inventory import PROFILE_INPUTS, SCOPED_LISTS_CTE, fleet_profile, scoped_profile
 from spendgrid.plans.spikes import SPIKE_CTE, SPIKE_INPUTS, _flags, _windows, top_spike, winner_drivers
 from spendgrid.schema import GROUP, KEY
 
@@ -24,6 +25,17 @@ def find_idle_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _idle(Billing(spark, data_dir))
 
 
+def find_scoped_waste(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """``find_idle_resources`` within a cloud, service, region, instance type or tags; an unknown cloud is a ValueError."""
+    check_scope(**filters)
+    return rules.find_idle_resources(scoped_profile(Billing(spark, data_dir), **filters))
+
+
+def regional_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wasted resources billed in us-east-1 in the last 7 days of data, judged on all their rows."""
+    return find_scoped_waste(spark, data_dir, region="us-east-1")
+
+
 def idle_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running machines whose CPU averaged under 5 percent over their history."""
     idle = _idle(Billing(spark, data_dir)).where(F.col("reason") == "idle_compute")
@@ -255,6 +267,11 @@ def with_waste(sql: str) -> str:
 
 IDLE_COLS = "provider, resource_id, service, reason, avg_cpu, last_status, storage_gb, last_access_days, invocations, monthly_cost_usd"
 FIND_IDLE_RESOURCES_SQL = with_waste(f"SELECT {IDLE_COLS} FROM idle")
+REGIONAL_WASTE_SQL = with_waste(f"""
+SELECT {IDLE_COLS} FROM idle WHERE (provider, resource_id) IN (
+  SELECT (provider, resource_id) FROM clean_billing, run_window
+  WHERE date BETWEEN rs AND re AND region = 'us-east-1'
+    AND service IN ('EC2', 'Virtual Machine', 'EBS', 'Lambda', 'Azure Functions', 'Blob Storage'))""")
 IDLE_COMPUTE_SQL = with_waste(
     "SELECT provider, resource_id, service, avg_cpu, last_status, monthly_cost_usd FROM idle WHERE reason = 'idle_compute'")
 UNATTACHED_VOLUMES_SQL = with_waste(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from spendgrid.functions.text import is_blank, lookup_key
 from spendgrid.operators import resolve as rs
 from spendgrid.operators.costs import available_services
+from spendgrid.operators.joins import small_side
 from spendgrid.plans.common import Billing
-from spendgrid.session import work_dir
+from spendgrid.session import ensure_checkpoint_dir, work_dir
 
 RESOLUTION_COLUMNS = ["matched", "confidence", "grp", "candidates", "candidate_providers"]
 
@@ -216,16 +217,18 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_labels(b: Billing) -> DataFrame:
     """Curated rows with their service and instance-type labels mapped to catalog names.
 
-    Only the distinct labels are resolved; the answers (a few rows) are joined
-    back, so each billing row keeps exactly one output row.
+    Only the distinct labels are resolved, once; the answers are broadcast if they are
+    few, so billing rows are not shuffled by their labels, of which a handful covers most rows.
     """
+    ensure_checkpoint_dir(b.spark)
     clean = b.clean("service", "instance_type")
 
     def mapped(column: str, catalog: rs.Catalog, prefix: str) -> DataFrame:
-        labels = clean.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
-        return rs.resolve(labels, "raw", catalog).select(
+        labels = b.raw.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+        answers = rs.resolve(labels, "raw", catalog).select(
             F.col("raw").alias(f"{prefix}_raw"), F.col("confidence").alias(f"{prefix}_conf"),
             F.col("candidates").alias(f"{prefix}_cands"), F.col("candidate_providers").alias(f"{prefix}_provs"))
+        return small_side(answers.checkpoint())
 
     svc = mapped("service", _services(b), "s")
     inst = mapped("instance_type", _instance_types(b), "i")

@@ -215,3 +215,8 @@ def test_label_standardization_keeps_rows_and_ignores_case_and_spaces(spark, fol
     assert std.count() == b.clean().count()
     ec2 = {r.service_std for r in std.where("lower(trim(service_raw)) = 'ec2' AND provider = 'AWS'").collect()}
     assert ec2 == {"EC2"}
+
+
+def test_billing_rows_are_not_shuffled_by_their_labels(spark, folders):
+    plan = names.standardized_labels(Billing(spark, folders[0]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(service" not in plan and "hashpartitioning(instance_type" not in plan

@@ -103,6 +103,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         f"{path}/codebook")
 
     def coded(batches):
+        encoder.cache_clear()  # all texts are encoded by now, and Python workers outlive their tasks
         book = Codebook(lengths)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):

@@ -1,19 +1,27 @@
 """Katz backoff language model over words, counted and applied in partitioned tables.
 
+A word's probability follows from the two tokens before it; if the three were never
+seen together, from the one before it, and then from the word alone. A text's first
+word has only the end of another text before it.
+
 The corpus is cut into blocks: the block's distinct words and, for each token, its
 place among them. Counts are never sent to every task. Each block asks for the
-totals of its own distinct words and word pairs, a bucket of the keys at a time, and
-gets them back in its own order, so only distinct keys are shuffled, whatever the
-number of tokens or the frequency of a word.
-
-Counts up to five are discounted by Good-Turing. What a word's known successors lose
-goes to the other words in proportion to their own probability, so the
-probabilities after every word sum to 1.
+totals of its own distinct words, pairs and triples, a bucket of the keys at a time,
+and gets them back in its own order, so only distinct keys are shuffled, whatever the
+number of tokens or the frequency of a word. A run of words of which a part occurs in
+no other block can't occur there either, so its own count is the total and isn't sent.
+
+Counts up to five are discounted by Good-Turing. What the known successors of a word
+or pair lose goes to the other words in proportion to their probability after one
+token less, so the probabilities after every word and pair sum to 1.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import wraps
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +33,18 @@ from pyspark.sql import functions as F
 from spendgrid.llm.storage import stored
 from spendgrid.llm.words import mix, word_groups
 
+#: Tokens of the longest runs that are counted.
+ORDER = 3
 #: Counts above this are taken as they are.
 RELIABLE = 5
 #: Tokens of one block, and keys of one bucket, about.
 BLOCK_TOKENS, BUCKET_KEYS = 1 << 20, 1 << 19
-#: A word pair's key has so many bits more than the number of tokens: one pair in 2 ** 26 meets another.
+#: The key of a pair or triple has so many bits more than the number of tokens: one in 2 ** 26 meets another.
 SPARE_BITS = 26
 END = np.uint64(0xE5D0F7E871)
 
 _BLOCK = "block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, places binary"
-_ASKED = {"bucket": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "own": pa.binary()}
+_ASKED = {"bucket": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "own": pa.binary(), "facts": pa.binary()}
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -89,79 +99,191 @@ def _blocks(docs: DataFrame, train: Column) -> DataFrame:
     return docs.select("doc_id", "text", train.alias("train")).mapInArrow(cut, _BLOCK)
 
 
+class _Runs(NamedTuple):
+    """A block's distinct runs of some number of tokens, sorted by key."""
+
+    keys: np.ndarray
+    before: np.ndarray | None  # place of the run without its last token among the shorter runs
+    after: np.ndarray | None   # the same without its first token
+    at: np.ndarray             # tokens that end a run
+    place: np.ndarray          # for every token, the run that it ends
+
+
+class _Totals(NamedTuple):
+    """What is known of each run in all blocks."""
+
+    count: np.ndarray   # in training texts
+    tested: np.ndarray  # whether it is in other texts
+    shared: np.ndarray  # whether more than one block has it
+    stands: np.ndarray  # true in just one of these blocks
+
+
+def _once(method):
+    """Keep a block's result for each order as long as the block."""
+    @wraps(method)
+    def held(self, order: int):
+        key = method.__name__, order
+        if key not in self.held:
+            self.held[key] = method(self, order)
+        return self.held[key]
+
+    return held
+
+
 class _Block:
-    """One block's tokens, and what the buckets answered about its words and pairs."""
+    """One block's tokens, and what the buckets answered about its runs of tokens."""
 
-    def __init__(self, row: dict):
-        self.row = row
+    def __init__(self, row: dict, bits: int = 64, facts: Sequence[np.ndarray] = ()):
+        self.row, self.bits, self.facts = row, bits, facts
         self.words = _unpacked_keys(row["words"])
         self.sizes = np.array(row["sizes"], dtype=np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
         self.token = _unpacked(row["places"], "<u4")
-
-    def train(self) -> np.ndarray:
-        return np.repeat(_unpacked(self.row["train"], "u1"), self.sizes)
-
-    def pairs(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct keys of word pairs, the token where each first occurs, and each token's place among them."""
-        key = mix(mix(self.words[self.before()]) + self.words[self.token]) >> np.uint64(64 - bits)
-        return np.unique(key, return_index=True, return_inverse=True)
-
-    def before(self) -> np.ndarray:
-        before = np.concatenate([self.token[-1:], self.token[:-1]])
-        before[self.first] = self.token[-1]  # a text follows an end
-        return before
+        self.held: dict[tuple[str, int], object] = {}
+
+    @_once
+    def runs(self, order: int) -> _Runs:
+        if order == 1:
+            return _Runs(self.words, None, None, np.arange(len(self.token), dtype=np.int32), self.token)
+        shorter = self.runs(order - 1)
+        at = np.flatnonzero(np.arange(len(self.token)) - np.repeat(self.first, self.sizes) >= order - 2).astype(np.int32)
+        before = shorter.place[at - 1]  # a text follows an end, as the block's last token is
+        keys = mix(mix(shorter.keys[before]) + self.words[self.token[at]]) >> np.uint64(64 - self.bits)
+        keys, first, found = np.unique(keys, return_index=True, return_inverse=True)
+        place = np.zeros(len(self.token), dtype=np.uint32)
+        place[at] = found
+        return _Runs(keys, before[first], shorter.place[at[first]], at, place)
+
+    def own(self, order: int) -> np.ndarray:
+        """How often each run ends in this block's training texts, and in its other texts."""
+        runs, train = self.runs(order), np.repeat(_unpacked(self.row["train"], "u1"), self.sizes)
+        place, train = runs.place[runs.at], train[runs.at]
+        return np.stack([np.bincount(place[train == t], minlength=len(runs.keys)) for t in (1, 0)])
+
+    def asks(self, order: int) -> np.ndarray:
+        """Which runs other blocks may have as well."""
+        runs = self.runs(order)
+        if order == 1:
+            return np.ones(len(runs.keys), dtype=bool)
+        shared = self.totals(order - 1).shared
+        return shared[runs.before] & shared[runs.after]
+
+    @_once
+    def totals(self, order: int) -> _Totals:
+        asked, (count, tested) = self.asks(order), self.own(order)
+        told = count << 3 | (tested > 0) << 2 | 1
+        told[asked] = self.answer(f"counts{order}", "<i8")
+        return _Totals(told >> 3, told & 4 > 0, told & 2 > 0, told & 1 > 0)
+
+    def successors(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the discounts take off each run's successors, and their probabilities after one token less.
+
+        Each longer run is taken in one block only. Also tells for which runs the sums over all blocks are needed here.
+        """
+        runs, longer, size = self.runs(order + 1), self.totals(order + 1), len(self.runs(order).keys)
+        used = longer.stands & (longer.count > 0)
+        before, n = runs.before[used], longer.count[used]
+        lost = n - _discounted(n, discounts(self.facts[order]))
+        sums = np.stack([np.bincount(before, x, size) for x in (lost, self.chances(order)[runs.after[used]])])
+        needed = self.totals(order).count > RELIABLE
+        needed[runs.before[longer.count == 0]] = True
+        return sums, needed, self.spreads(order) & (needed | (sums[1] > 0))
+
+    def spreads(self, order: int) -> np.ndarray:
+        """Runs whose successors lie in several blocks and matter: some may be unseen, or none discounted."""
+        known = self.totals(order)
+        return known.shared & (known.count > 0) & (known.tested | (known.count > RELIABLE))
+
+    @_once
+    def chances(self, order: int) -> np.ndarray:
+        """Probability of each run's last token after the others."""
+        n = self.totals(order).count
+        if order == 1:
+            return _alone(n, self.facts[0])
+        runs, whole = self.runs(order), self.totals(order - 1).count
+        sums, _, asked = self.successors(order - 1)
+        left = _left_over(sums)
+        left[self.totals(order - 1).shared] = 0  # not needed unless asked for
+        left[asked] = self.answer(f"spread{order - 1}", "<f8")
+        back = np.where(whole > 0, np.abs(left) / np.maximum(whole + (left < 0), 1), 1.0)
+        whole = np.maximum(whole + (left < 0), 1)
+        return np.where(n > 0, _discounted(n, discounts(self.facts[order - 1])) / whole[runs.before],
+                        back[runs.before] * self.chances(order - 1)[runs.after])
 
     def answer(self, name: str, kind: str) -> np.ndarray:
         return np.concatenate([_unpacked(part, kind) for part in self.row[name]])
 
 
-def _over_blocks(df: DataFrame, work, types: dict[str, pa.DataType], schema: str) -> DataFrame:
+def _over_blocks(df: DataFrame, work, types: dict[str, pa.DataType], schema: str, bits: int, facts: Sequence[np.ndarray]) -> DataFrame:
+    facts = tuple(facts)
+
     def run(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                columns = work(_Block(batch.slice(k, 1).to_pylist()[0]))
+                columns = work(_Block(batch.slice(k, 1).to_pylist()[0], bits, facts))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
     return df.mapInArrow(run, schema)
 
 
-def _totals(blocks: DataFrame, ask, name: str, buckets: int, bits: int = 64, answer=None) -> tuple[DataFrame, np.ndarray]:
-    """Sums over all blocks of what each says about its keys, given back in each block's order.
+def _facts(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, ... RELIABLE + 1, how many are not 0, and their sum."""
+    seen = np.bincount(np.minimum(counts, RELIABLE + 2), minlength=RELIABLE + 3)
+    return np.concatenate([seen[1:RELIABLE + 2], [seen[1:].sum(), counts.sum()]]).astype("<f8")
+
 
-    ``ask`` gives a block's sorted distinct keys below ``2 ** bits`` and one or more rows of
-    numbers, one a key. The answer, in column ``name``, is what ``answer`` makes of the sums, or
-    else the first sum as an integer, negative but in the one block that stands for the key.
-    Also returns how many keys sum to 1, 2, ... RELIABLE + 1, to anything, and the total.
+def _exchanged(blocks: DataFrame, ask, add, name: str, buckets: int, key_bits: int, bits: int, facts: Sequence[np.ndarray]) -> DataFrame:
+    """Rows of ``block``, ``bucket`` and ``part``: what all blocks say about a bucket of keys, given back in each block's order.
+
+    ``ask`` gives a block's sorted distinct keys below ``2 ** key_bits``, rows of numbers, one a key,
+    and facts about what it doesn't ask for. ``add`` makes one answer a key from all keys' places
+    among the distinct ones and the numbers. The facts of a bucket have no block.
     """
-    starts = np.array([(k << bits) // buckets for k in range(1, buckets)], dtype=np.uint64)
+    starts = np.array([(k << key_bits) // buckets for k in range(1, buckets)], dtype=np.uint64)
 
     def deal(b):
-        keys, own = ask(b)
+        keys, own, known = ask(b)
         edges = np.concatenate([[0], np.searchsorted(keys, starts), [len(keys)]]).astype(np.int64)
-        used = np.flatnonzero(np.diff(edges))
+        used = np.flatnonzero(np.diff(edges)) if len(keys) else np.array([b.row["block"] % buckets])  # every block gets an answer
         spans = [slice(edges[k], edges[k + 1]) for k in used]
         return (used, [b.row["block"]] * len(used), [_packed_keys(keys[s]) for s in spans],
-                [_packed(own[:, s].ravel()) for s in spans])
+                [_packed(own[:, s].ravel()) for s in spans], [_packed(known)] + [None] * (len(used) - 1))
 
-    def add(table: pa.Table) -> pa.Table:
+    def total(table: pa.Table) -> pa.Table:
         keys = [_unpacked_keys(k) for k in table.column("keys").to_pylist()]
-        own = np.concatenate([_unpacked(x, "<f8").reshape(-1, len(k)) for x, k in zip(table.column("own").to_pylist(), keys)], axis=1)
-        ends = np.cumsum([len(k) for k in keys])
+        own = [_unpacked(x, own_kind) for x in table.column("own").to_pylist()]
+        own = np.concatenate([x.reshape(-1, len(k)) if len(k) else x.reshape(rows, 0) for x, k in zip(own, keys)], axis=1)
         _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sums = np.stack([np.bincount(place, x) for x in own])
-        if answer is None:
-            told = -sums[0].astype(np.int64)[place]
-            told[first] *= -1
-        else:
-            told = answer(sums)[place]
-        seen = np.bincount(np.minimum(sums[0], RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)
-        facts = np.concatenate([seen[1:RELIABLE + 2], [seen[1:].sum(), sums[0].sum()]]).astype("<f8")
-        parts = [_packed(x) for x in np.split(told, ends[:-1])]
+        told, facts = add(first, place, own)
+        facts = sum((_unpacked(x, "<f8") for x in table.column("facts").to_pylist() if x), facts)
+        parts = [_packed(x) for x in np.split(told, np.cumsum([len(k) for k in keys])[:-1])]
         return pa.table({"block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
                          "bucket": pa.array([table.column("bucket")[0].as_py()] * (len(parts) + 1), pa.int32()),
                          "part": pa.array([*parts, _packed(facts)], pa.binary())})
 
+    own_kind, rows = ("<i8", 2) if add is _add_counts else ("<f8", 3)
+    asked = _over_blocks(blocks, deal, _ASKED, "bucket int, block bigint, keys binary, own binary, facts binary", bits, facts)
+    return stored(asked.groupBy("bucket").applyInArrow(total, "block bigint, bucket int, part binary"), name)
+
+
+def _add_counts(first: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    count, tested = (np.bincount(place, x, len(first)).astype(np.int64) for x in own)
+    told = (count << 3 | (tested > 0) << 2 | (np.bincount(place, minlength=len(first)) > 1) << 1)[place]
+    told[first] |= 1
+    return told, _facts(count)
+
+
+def _add_successors(first: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    left = _left_over(np.stack([np.bincount(place, x, len(first)) for x in own[:2]]))
+    return np.where(own[2] > 0, left[place], 0.0), np.zeros(RELIABLE + 3)
+
+
+def _answers(added: DataFrame, name: str) -> DataFrame:
+    return added.where("block is not null").groupBy("block").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("bucket", "part"))), lambda x: x["part"]).alias(name))
+
+
+def _all_facts(added: DataFrame) -> np.ndarray:
     def gather(batches):
         total = np.zeros(RELIABLE + 3)
         for batch in batches:
@@ -169,13 +291,8 @@ def _totals(blocks: DataFrame, ask, name: str, buckets: int, bits: int = 64, ans
                 total += _unpacked(x, "<f8")
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-    asked = _over_blocks(blocks, deal, _ASKED, "bucket int, block bigint, keys binary, own binary")
-    added = stored(asked.groupBy("bucket").applyInArrow(add, "block bigint, bucket int, part binary"), name)
-    facts = sum((np.frombuffer(r[0]) for r in added.where("block is null").select("part").mapInArrow(gather, "part binary").collect()),
-                np.zeros(RELIABLE + 3))
-    answers = added.where("block is not null").groupBy("block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("bucket", "part"))), lambda x: x["part"]).alias(name))
-    return answers, facts
+    return sum((np.frombuffer(r[0]) for r in added.where("block is null").select("part").mapInArrow(gather, "part binary").collect()),
+               np.zeros(RELIABLE + 3))
 
 
 def discounts(facts: np.ndarray) -> np.ndarray:
@@ -224,43 +341,44 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     and are scored as often as they occur. Without training rows every word is unknown.
     """
     blocks = stored(_blocks(docs, F.coalesce(train, F.lit(False))), "blocks")
-    tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
+    n_blocks, tokens = blocks.select(F.count(F.lit(1)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x)), F.lit(0))).first()
+    blocks = blocks.repartition(max(n_blocks, 1), "block")  # tasks hold few blocks and their answers at once, whatever the table's size
     buckets, bits = 1 + tokens // BUCKET_KEYS, min(64, SPARE_BITS + math.ceil(math.log2(tokens + 1)))
+    facts: list[np.ndarray] = []
 
-    def words(b):
-        return b.words, np.bincount(b.token, b.train(), len(b.words))[None]
+    def counts(order):
+        def ask(b):
+            asked, own = b.asks(order), b.own(order)
+            return b.runs(order).keys[asked], own[:, asked], _facts(own[0, ~asked])
 
-    def pairs(b):
-        keys, _, pair = b.pairs(bits)
-        return keys, np.bincount(pair, b.train(), len(keys))[None]
+        return ask
 
-    counts, unigrams = _totals(blocks, words, "counts", buckets)
-    follows, bigrams = _totals(blocks, pairs, "follows", buckets, bits)
-    keep = discounts(bigrams)
-    counted = blocks.join(counts, "block").join(follows, "block")
+    def successors(order):
+        def ask(b):
+            sums, needed, asked = b.successors(order)
+            return b.runs(order).keys[asked], np.stack([*sums, needed])[:, asked], np.zeros(RELIABLE + 3)
 
-    def known(b):
-        """Per word, what the discounts take off its successors and their own probabilities, each pair taken once."""
-        _, first, _ = b.pairs(bits)
-        n = b.answer("follows", "<i8")
-        first, n = first[n > 0], n[n > 0]
-        before, after = b.before()[first], b.token[first]
-        alone = _alone(np.abs(b.answer("counts", "<i8")), unigrams)
-        return b.words, np.stack([np.bincount(before, x, len(b.words)) for x in (n - _discounted(n, keep), alone[after])])
+        return ask
 
-    spread, _ = _totals(counted, known, "spread", buckets, answer=_left_over)
-    n_train, n_words = float(unigrams[-1]), float(unigrams[-2])
+    for order in range(1, ORDER + 1):
+        key_bits = 64 if order == 1 else bits
+        added = _exchanged(blocks, counts(order), _add_counts, f"counts{order}", buckets, key_bits, bits, facts)
+        facts.append(_all_facts(added))
+        blocks = blocks.join(_answers(added, f"counts{order}"), "block")
+        if order > 1:
+            added = _exchanged(blocks, successors(order - 1), _add_successors, f"spread{order - 1}", buckets, 64 if order == 2 else bits, bits, facts)
+            blocks = blocks.join(_answers(added, f"spread{order - 1}"), "block")
+    n_train, n_words = float(facts[0][-1]), float(facts[0][-2])
 
     def score(b):
-        counts, n, left = np.abs(b.answer("counts", "<i8")), np.abs(b.answer("follows", "<i8")), b.answer("spread", "<f8")
-        _, first, pair = b.pairs(bits)
-        before, after = b.before()[first], b.token[first]
-        whole = counts + (left < 0)
-        back = np.where(counts > 0, np.abs(left) / np.maximum(whole, 1), 1.0)
-        chance = np.where(n > 0, _discounted(n, keep) / np.maximum(whole, 1)[before], back[before] * _alone(counts, unigrams)[after])
+        counts = b.totals(1).count
         base = np.log10((counts + 1) / (n_train + n_words + 1))
-        known, base, whole_score = (np.add.reduceat(x, b.first) for x in ((counts > 0).astype(np.int64)[b.token], base[b.token], np.log10(chance)[pair]))
-        return b.row["doc_ids"], b.sizes, known, np.full(len(b.sizes), int(n_train)), base, whole_score
-
-    return _over_blocks(counted.join(spread, "block"), score, _SCORES,
-                        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        whole = np.zeros(len(b.token))
+        for order in range(2, ORDER + 1):  # the longest run that a token ends replaces the shorter ones
+            runs = b.runs(order)
+            whole[runs.at] = np.log10(b.chances(order))[runs.place[runs.at]]
+        known, base, whole = (np.add.reduceat(x, b.first) for x in ((counts > 0).astype(np.int64)[b.token], base[b.token], whole))
+        return b.row["doc_ids"], b.sizes, known, np.full(len(b.sizes), int(n_train)), base, whole
+
+    return _over_blocks(blocks, score, _SCORES, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+                        bits, facts)

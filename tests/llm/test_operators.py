@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -196,40 +197,57 @@ def test_rollups_add_revise_and_ignore_repeats(spark, docs):
     assert rollups.totals(spark, path).count() == 0
 
 
-def test_backoff_model_is_normalised_and_matches_a_plain_one(spark, docs, none):
+@pytest.mark.parametrize("block_tokens", [1 << 20, 150])
+def test_backoff_model_is_normalised_and_matches_a_plain_one(spark, docs, none, monkeypatch, block_tokens):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(language_model, "BUCKET_KEYS", 1000)
     train = F.col("doc_id") % 5 != 0
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, train).collect()}
     texts = {r["doc_id"]: [*(r["text"] or "").lower().split(), None] for r in docs.collect()}
-    words, pairs = Counter(), Counter()
+    runs = {n: Counter() for n in (1, 2, 3)}
     for k, text in texts.items():
         if k % 5:
-            words.update(text)
-            pairs.update(zip([None, *text], text))
+            after_end = [None, *text]
+            runs[1].update((w,) for w in text)
+            runs[2].update(zip(after_end, text))
+            runs[3].update(zip(after_end, text, text[1:]))
 
     def keep(counts):
         n = Counter(counts.values())
         return language_model.discounts(np.array([n[c] for c in range(1, language_model.RELIABLE + 2)], dtype=float))
 
-    total, one, two = sum(words.values()), keep(words), keep(pairs)
-    kept = {w: c * one[min(c, 6)] for w, c in words.items()}
-    unseen = max(total - sum(kept.values()), 0.5)
-    alone = defaultdict(lambda: unseen / (sum(kept.values()) + unseen), {w: x / (sum(kept.values()) + unseen) for w, x in kept.items()})
-    follow = defaultdict(dict)
-    for (a, b), c in pairs.items():
-        follow[a][b] = c * two[min(c, 6)]
-
-    def chance(a, b):
-        if a not in words:
-            return alone[b]
-        held = sum(follow[a].values())
-        whole = words[a] if held < words[a] - 1e-6 else words[a] + 1
-        return follow[a][b] / whole if b in follow[a] else (1 - held / whole) / (1 - sum(alone[x] for x in follow[a])) * alone[b]
-
-    for a in words:
-        assert math.isclose(sum(chance(a, b) for b in [*words, "never seen"]), 1)
+    kept, follow = {}, defaultdict(list)
+    for n, counts in runs.items():
+        share = keep(counts)
+        for run, c in counts.items():
+            kept[run] = c * share[min(c, 6)]
+            follow[run[:-1]].append(run)
+    total, seen = sum(runs[1].values()), sum(kept[w] for w in runs[1])
+    unseen = max(total - seen, 0.5)
+
+    @cache
+    def rest(before):
+        """The count of a run, with one more if no successor is discounted, and the factor of its unseen successors."""
+        count, held = runs[len(before)][before], sum(kept[run] for run in follow[before])
+        whole = count if held < count - 1e-6 else count + 1
+        return whole, (1 - held / whole) / (1 - sum(chance(run[1:]) for run in follow[before]))
+
+    @cache
+    def chance(run):
+        if len(run) == 1:
+            return kept.get(run, unseen) / (seen + unseen)
+        if run[:-1] not in runs[len(run) - 1]:
+            return chance(run[1:])
+        whole, factor = rest(run[:-1])
+        return kept[run] / whole if run in kept else factor * chance(run[1:])
+
+    for before in [*runs[1], *[pair for pair in runs[2] if pair[-1] is not None]]:
+        assert math.isclose(sum(chance((*before, *w)) for w in [*runs[1], ("never seen",)]), 1)
     for k, text in texts.items():
-        assert math.isclose(got[k]["score"], sum(math.log10(chance(a, b)) for a, b in zip([None, *text], text)), rel_tol=1e-9)
-        assert (got[k]["n_tokens"], got[k]["n_known"]) == (len(text), sum(w in words for w in text))
+        after_end = [None, *text]
+        score = sum(math.log10(chance(tuple(after_end[max(0, i - 1):i + 2]))) for i in range(len(text)))
+        assert math.isclose(got[k]["score"], score, rel_tol=1e-9)
+        assert (got[k]["n_tokens"], got[k]["n_known"]) == (len(text), sum((w,) in runs[1] for w in text))
     assert language_model.score_texts(none, train).count() == 0
 
 

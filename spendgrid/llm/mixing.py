@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgrid.llm.storage import stored
@@ -30,10 +30,10 @@ BINS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def word_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words of the text (null: 0)."""
+def word_sizes(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size``, the number of words of the text (null: 0), and ``others``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return docs.select("doc_id", "source", size.alias("size"))
+    return docs.select("doc_id", "source", size.alias("size"), *others)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -128,6 +128,39 @@ def _cuts(spare: DataFrame, needed: DataFrame) -> DataFrame:
     return state.join(last, "id", "left").select("id", (F.col("cut") + F.when(nearer, F.col("width")).otherwise(0.0)).alias("cut"))
 
 
+def _placed(sizes: DataFrame, state: DataFrame, max_repeats: int, seed: int) -> DataFrame:
+    """``sizes`` with each row's rate, the whole copies in it and its place in the order of further ones."""
+    state = state.withColumnRenamed("source", "balanced")
+    rates = sizes.join(small_side(state), F.col("source").eqNullSafe(F.col("balanced"))).select(
+        "id", *sizes.columns, "source_size", "target", _rate(max_repeats).alias("rate"))
+    whole = F.floor("rate")
+    draw = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    order = draw / F.greatest(F.col("rate") - whole, F.lit(1e-9))  # likelier documents come first
+    return rates.withColumns({"whole": whole, "place": F.when(F.col("rate") < max_repeats, order / (1 + order)).otherwise(2.0)})
+
+
+def _copied(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    copies = (F.col("whole") + (F.col("place") < F.coalesce("cut", F.lit(0.0))).cast("int")).cast("int")
+    return placed.join(small_side(cuts), "id", "left").withColumn("copies", copies)
+
+
+def _balance(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The placed sizes of all documents, the balanced sources and their cuts."""
+    sizes = stored(word_sizes(docs), "sizes")
+    targets = stored(source_targets(sizes, weights, max_repeats).withColumn("id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())), "targets")
+    state = balanced_sources(sizes, targets, max_repeats)
+    placed = stored(_placed(sizes, state, max_repeats, seed), "rates")
+    needed = placed.groupBy("id").agg((F.max("target") - F.sum(F.col("whole") * F.col("size"))).alias("needed"))
+    return placed, state, _cuts(placed.where("size > 0 and place < 1").select("id", "place", "size"), needed)
+
+
+def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixture`` says for it; rows without a ``doc_id`` or with a repeated one as well."""
+    _, state, cuts = _balance(docs, weights, max_repeats, seed)
+    rows = _copied(_placed(word_sizes(docs, F.struct("*").alias("row")), state, max_repeats, seed), cuts)
+    return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
@@ -137,17 +170,5 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: in
     its rate allows. The same rows give the same copies on every run; repeated
     rows of a document fare alike. An empty table gives no rows.
     """
-    sizes = stored(word_sizes(docs), "sizes")
-    targets = stored(source_targets(sizes, weights, max_repeats).withColumn("id", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())), "targets")
-    state = balanced_sources(sizes, targets, max_repeats)
-    rates = sizes.join(small_side(state), sizes["source"].eqNullSafe(state["source"])).select(
-        "id", "doc_id", sizes["source"], "size", "source_size", "target", _rate(max_repeats).alias("rate"))
-    whole = F.floor("rate")
-    draw = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    order = draw / F.greatest(F.col("rate") - whole, F.lit(1e-9))  # likelier documents come first
-    rates = stored(rates.withColumns({"whole": whole, "place": F.when(F.col("rate") < max_repeats, order / (1 + order)).otherwise(2.0)}), "rates")
-    needed = rates.groupBy("id").agg((F.max("target") - F.sum(F.col("whole") * F.col("size"))).alias("needed"))
-    cuts = _cuts(rates.where("size > 0 and place < 1").select("id", "place", "size"), needed)
-    copies = (F.col("whole") + (F.col("place") < F.coalesce("cut", F.lit(0.0))).cast("int")).cast("int")
-    return rates.join(small_side(cuts), "id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", "rate", copies.alias("copies"))
+    placed, _, cuts = _balance(docs, weights, max_repeats, seed)
+    return _copied(placed, cuts).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spendgrid.llm import (contamination, language_model, mixing, near_duplicates, neighbours, pseudonyms, rollups, token_files,
                            toxicity, urls)
 from spendgrid.llm.components import components
@@ -264,6 +265,17 @@ def test_passages_and_their_offsets(spark, none):
     assert contamination.find_passages(table, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_mixed_rows_follow_the_mixture_without_or_with_repeated_ids(spark, docs):
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 20)).withColumn("size", F.lit("a column of its own"))
+    expected = Counter()
+    for r in mixing.mixture(odd).collect():
+        expected[r["doc_id"], r["source"], r["size"]] += r["copies"]
+    rows = corpus_pipeline.mix_sources(spark, odd, "")
+    assert rows.columns == odd.columns
+    got = Counter((r["doc_id"], r["source"], len((r["text"] or "").split())) for r in rows.collect())
+    assert got == +expected and any(k[0] is None for k in got)
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

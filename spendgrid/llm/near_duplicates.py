@@ -89,7 +89,7 @@ def band_count(percent: int, rows: int = ROWS, miss: float = MISS) -> int:
 
 
 def _features(docs: DataFrame, bands: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a hash of the whole set and one of each band."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, a hash of the whole set and one of each band."""
 
     def features(batches):
         for batch in batches:
@@ -106,11 +106,12 @@ def _features(docs: DataFrame, bands: int) -> DataFrame:
                         key = mix(key + rows[:, :, k])
                     hashes = iter(key.view(np.int64).tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()),
+                    [part.column(0).cast(pa.int64()), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()),
                      pa.array([next(hashes) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "whole", "bands"])
+                    ["doc_id", "text_hash", "n_shingles", "whole", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(features, "doc_id bigint, n_shingles bigint, whole bigint, bands array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        features, "doc_id bigint, text_hash bigint, n_shingles bigint, whole bigint, bands array<bigint>")
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -170,15 +171,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar texts.
 
     Two documents are linked if they share at least ``percent`` % of their shingles'
-    union. Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of
-    the group) and ``kept`` (whether it is this one). A text without words, or null, is
-    alone. Repeated rows of a document fare alike; rows without an id never stand
-    for others.
+    union. Columns: ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_shingles``,
+    ``component_id`` (the smallest ``doc_id`` of the group) and ``kept`` (whether it is this
+    one). A text without words, or null, is alone. Repeated rows of a document fare
+    alike; different texts under one id are all compared, and what is like any of them
+    joins the id's group. Rows without an id never stand for others.
     """
     features = stored(_features(docs, band_count(percent)), "shingles")
     # Equal sets are one class from here on, whatever the number of copies.
     classes = features.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")).where("id is not null")
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"), F.any_value("bands").alias("bands"))
+    classes = classes.where("first is not null").select("whole", "n_shingles", F.col("first.doc_id").alias("id"), "first.text_hash", "bands")
     classes = stored(classes, "classes")
     agreed = classes.select("id", F.explode("bands").alias("band"))
     hubs = agreed.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
@@ -186,20 +189,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = components(_links(docs, classes, families, percent))
     groups = classes.join(links, "id", "left").select("whole", "n_shingles", F.coalesce("root", "id").alias("group"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("group", "doc_id")).otherwise(F.col("doc_id"))
-    found = features.select("doc_id", "n_shingles", "whole").join(groups, ["whole", "n_shingles"], "left")
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    found = features.select("doc_id", "text_hash", "n_shingles", "whole").join(groups, ["whole", "n_shingles"], "left")
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
 def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) inside families; a large family is compared tile by tile."""
     members = families.select("id", F.col("root").alias("family")).union(families.select("root", "root").distinct())
-    sized = classes.select("id", "n_shingles").join(members, "id")
+    sized = classes.select("id", "text_hash", "n_shingles").join(members, "id")
     blocks = sized.groupBy("family").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / TILE_DOCS), F.ceil(F.sum("n_shingles") / TILE_WORDS)).cast("int").alias("blocks"))
-    members = stored(members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "families")
-    texts = docs.select("doc_id", "text").join(
-        small_side(members, BROADCAST_MEMBERS), F.col("doc_id") == F.col("id")).dropDuplicates(["doc_id"])
+    members = stored(sized.drop("n_shingles").join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "families")
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "doc_id", "text").join(
+        small_side(members, BROADCAST_MEMBERS), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
     tiles = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "text")
     return tiles.groupBy("family", "low", "high").applyInArrow(_confirmed(percent), "a bigint, b bigint")

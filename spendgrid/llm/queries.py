@@ -62,7 +62,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of at least 85 % common five-word shingles, and the one kept of each group."""
-    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), 85)
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), 85).drop("text_hash")
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,6 +276,13 @@ def test_mixed_rows_follow_the_mixture_without_or_with_repeated_ids(spark, docs)
     assert got == +expected and any(k[0] is None for k in got)
 
 
+def test_every_text_of_a_repeated_id_keeps_its_near_copies(spark):
+    texts = [prose(k, 100, 5000) for k in range(70, 76)]
+    rows = [(1, t) for t in texts] + [(10 + k, t + " more") for k, t in enumerate(texts)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["component_id"] for r in got} == {1}
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

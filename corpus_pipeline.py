@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Of rows with the same id and text one stays, also if the id is null. Different texts
+    under one id are linked by it: one can go because another is like an earlier document.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    same = (F.col("text_hash") == F.col("dropped_hash")) & F.col("doc_id").eqNullSafe(F.col("dropped_id"))
+    return hashed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -283,6 +283,14 @@ def test_every_text_of_a_repeated_id_keeps_its_near_copies(spark):
     assert {r["component_id"] for r in got} == {1}
 
 
+def test_one_row_stays_of_repeated_rows_and_near_copies(spark):
+    a, b, c = (prose(k, 100, 5000) for k in (80, 81, 82))
+    rows = [(1, a), (1, a), (2, a + " more"), (None, a), (3, b), (2, b + " more"), (4, c), (None, "no id"), (None, "no id")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = Counter(map(tuple, corpus_pipeline.drop_near_duplicates(spark, table, "").collect()))
+    assert max(got.values()) == 1 and got[1, a] == got[4, c] == got[None, "no id"] == 1 and got[None, a] == 0
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

@@ -9,9 +9,11 @@ lost, counts once.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +56,35 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).union(added(after))
 
 
+def _whole(deltas: DataFrame) -> DataFrame:
+    """The attempts of which every row is there."""
+    return deltas.groupBy("batch", "attempt").agg(F.count(F.lit(1)).alias("found"), F.max("parts").alias("parts")).where("found = parts")
+
+
+def _committed(spark: SparkSession, path: str, batch: str) -> bool:
+    try:
+        deltas = spark.read.schema(_DELTAS).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False  # the first batch makes the folder
+    return not _whole(deltas.where(F.col("batch") == batch)).isEmpty()
+
+
 def commit(changes: DataFrame, path: str, batch: str) -> None:
     """Add a batch of changes to the rollup at ``path``; a batch id that is there already changes nothing.
 
     Every attempt writes files of its own and states how many rows belong to it, so
-    readers can tell whole attempts from broken ones without any lock.
+    readers can tell whole attempts from broken ones without any lock. Of attempts that
+    ran at the same time, the one that began to write first counts.
     """
+    if _committed(changes.sparkSession, path, batch):
+        return
     sums = changes.groupBy(*BY).agg(F.sum("documents").cast("bigint").alias("documents"), F.sum("tokens").cast("bigint").alias("tokens"))
     sums = sums.persist()
     try:
         parts = sums.count()
-        sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), F.lit(parts).cast("bigint").alias("parts"),
+        sums.select(F.lit(batch).alias("batch"), F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}").alias("attempt"), F.lit(parts).cast("bigint").alias("parts"),
                     *BY, "documents", "tokens").write.mode("append").parquet(path)
     finally:
         sums.unpersist()
@@ -76,7 +96,6 @@ def totals(spark: SparkSession, path: str) -> DataFrame:
     Null is a source or language of its own. Groups whose documents are all gone are left out.
     """
     deltas = spark.read.schema(_DELTAS).parquet(path)
-    whole = deltas.groupBy("batch", "attempt").agg(F.count(F.lit(1)).alias("found"), F.max("parts").alias("parts")).where("found = parts")
-    chosen = whole.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    chosen = _whole(deltas).groupBy("batch").agg(F.min("attempt").alias("attempt"))
     sums = deltas.join(chosen, ["batch", "attempt"]).groupBy(*BY).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return sums.where("documents != 0 or tokens != 0")

@@ -291,6 +291,16 @@ def test_one_row_stays_of_repeated_rows_and_near_copies(spark):
     assert max(got.values()) == 1 and got[1, a] == got[4, c] == got[None, "no id"] == 1 and got[None, a] == 0
 
 
+def test_a_batch_sent_again_with_other_rows_changes_nothing(spark, docs):
+    path = work_dir(spark, "rollup")
+    counts = rollups.token_numbers(docs, "v1").cache()
+    rollups.commit(rollups.added(counts), path, "first")
+    before = sorted(map(str, rollups.totals(spark, path).collect()))
+    for more in range(1, 6):
+        rollups.commit(rollups.added(counts.withColumn("tokens", F.col("tokens") + more)), path, "first")
+        assert sorted(map(str, rollups.totals(spark, path).collect())) == before
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

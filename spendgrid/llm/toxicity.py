@@ -113,23 +113,38 @@ def density(folded: str, automaton: ahocorasick.Automaton) -> float:
     return total / max(folded.count(" ") - 1, 1) if total else 0.0
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> list[tuple[int, str, int]]:
-    """(label, folded text's distinct words, number of words) of a fixed sample of labelled documents, each text once."""
+def _sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """``label`` and ``text`` of a fixed sample of labelled documents."""
     order = F.xxhash64("doc_id")
     labels = labels.select("doc_id", F.col("toxic").alias("label")).where("label in (0, 1)").dropDuplicates(["doc_id"])
     picked = [labels.where(F.col("label") == y).orderBy(order, "doc_id").limit(max_labelled) for y in (0, 1)]
+    # At most 2 * max_labelled rows are broadcast.
+    return docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("label", "text")
 
+
+def _labelled(sample: DataFrame) -> list[tuple[int, str]]:
+    """(label, folded text's distinct words) of the sample, each text once."""
     def words(batches):
         for batch in batches:
             folded = [fold(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int32()), pa.array([" ".join(sorted(set(t.split()))) for t in folded]),
+                [batch.column(0).cast(pa.int32()), pa.array([" ".join(sorted(set(t.split()))) for t in folded], pa.string()),
                  pa.array([t.count(" ") - 1 for t in folded], pa.int64())], ["label", "words", "n"])
 
-    # At most 2 * max_labelled rows are broadcast, and as many texts reach the driver.
-    found = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = found.select("label", "text").mapInArrow(words, "label int, words string, n bigint").distinct().collect()
-    return [(r["label"], r["words"], r["n"]) for r in sorted(rows)]
+    rows = sample.mapInArrow(words, "label int, words string, n bigint").distinct().collect()
+    return [(r["label"], r["words"]) for r in sorted(rows)]
+
+
+def _densities(sample: DataFrame, lexicon: Lexicon) -> list[tuple[float, int]]:
+    """(density, label) of the sample's whole texts, as they are scored, each text once."""
+    def densities(batches):
+        automaton = lexicon.automaton()
+        for batch in batches:
+            found = [density(fold(t), automaton) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(0).cast(pa.int32())], ["density", "label"])
+
+    once = sample.groupBy("label", F.sha2("text", 256)).agg(F.any_value("text").alias("text")).select("label", "text")
+    return [(r["density"], r["label"]) for r in once.mapInArrow(densities, "density double, label int").collect()]
 
 
 def _candidates(text: str) -> set[str]:
@@ -147,10 +162,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     stays as it is.
     """
     lexicon = Lexicon()
-    rows = _labelled(docs, labels, max_labelled)
+    sample = _sample(docs, labels, max_labelled)
+    rows = _labelled(sample)
     # Texts stay whole strings and are split when needed: sets of all their words would take many times the memory.
-    toxic = [words for label, words, _ in rows if label == 1]
-    clean = [words for label, words, _ in rows if label == 0]
+    toxic = [words for label, words in rows if label == 1]
+    clean = [words for label, words in rows if label == 0]
     if not toxic or not clean:
         return lexicon
     # Most candidates are rare; counting their hashes first keeps the strings of millions out of memory.
@@ -180,17 +196,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
             continue
         explained |= holders[entry]
         lexicon.weights[entry] = max(1.0, min(5.0, weight(entry)))
-    lexicon.half = _half(lexicon, rows)
+    lexicon.half = _half(lexicon.half, _densities(sample, lexicon))
     return lexicon
 
 
-def _half(lexicon: Lexicon, rows: list[tuple[int, str, int]]) -> float:
+def _half(half: float, found: list[tuple[float, int]]) -> float:
     """The half-way density that puts the best cut between the classes at a score of ``CUT``."""
-    automaton = lexicon.automaton()
-    found = sorted((density(f" {words} ", automaton) * (words.count(" ") + 1) / max(n, 1), label) for label, words, n in rows)
+    found = sorted(found)
     clean_below, toxic_above = 0, sum(label for _, label in found)
     n_toxic, n_clean = max(toxic_above, 1), max(len(found) - toxic_above, 1)
-    best, cut, last = -1.0, lexicon.half, 0.0
+    best, cut, last = -1.0, half, 0.0
     for value, label in found:
         right = clean_below / n_clean + toxic_above / n_toxic
         if value > last and right > best:

@@ -301,6 +301,16 @@ def test_a_batch_sent_again_with_other_rows_changes_nothing(spark, docs):
         assert sorted(map(str, rollups.totals(spark, path).collect())) == before
 
 
+def test_toxicity_is_calibrated_on_repeats_and_harmless_phrases(spark):
+    # Invented texts: the clean ones repeat a weak word or hold it in a harmless phrase, the toxic ones hold a strong one.
+    clean = [(k, f"{prose(k, 40)} {'clown ' * 6 if k % 2 else 'trash can '}") for k in range(40)]
+    toxic = [(100 + k, f"{prose(k + 500, 40)} {'idiot ' * 5}") for k in range(40)]
+    docs = spark.createDataFrame(clean + toxic, "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("toxic"))
+    scored = toxicity.score_texts(docs, toxicity.learn_lexicon(docs, labels)).collect()
+    assert all((r["score"] >= toxicity.CUT) == (r["doc_id"] >= 100) for r in scored)
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

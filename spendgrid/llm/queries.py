@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.llm import contamination, language_model, mixing, near_duplicates, neighbours, pseudonyms, rollups, token_files, toxicity, urls
-from spendgrid.llm.storage import ship_package
+from spendgrid.llm.storage import ship_package, stored
 from spendgrid.session import work_dir
 
 #: (host, path, verdict) of the sites known to be wanted or not.
@@ -84,8 +84,17 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a rollup that all documents are added to."""
+    """Documents and tokens by source, language and tokenizer version, from a rollup kept by batches of changes.
+
+    Half of the documents come first and half later, these without their language, which a
+    revision adds. Some are withdrawn and restored, and the first batch is sent twice.
+    """
     path = work_dir(spark, "rollup")
-    counts = rollups.token_numbers(_table(spark, data_dir, "documents"), "byte_bpe_50k")
-    rollups.commit(rollups.added(counts), path, "documents")
+    counts = stored(rollups.token_numbers(_table(spark, data_dir, "documents"), "byte_bpe_50k"), "counts")
+    early = F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))
+    first, later = counts.where(early), counts.where(~early)
+    unread, withdrawn = later.withColumn("lang", F.lit(None).cast("string")), first.where("doc_id % 10 = 0")
+    for batch, changes in [("first", rollups.added(first)), ("later", rollups.added(unread)), ("languages", rollups.revised(unread, later)),
+                           ("withdrawn", rollups.deleted(withdrawn)), ("first", rollups.added(first)), ("restored", rollups.added(withdrawn))]:
+        rollups.commit(changes, path, batch)
     return rollups.totals(spark, path)

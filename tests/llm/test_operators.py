@@ -311,6 +311,18 @@ def test_toxicity_is_calibrated_on_repeats_and_harmless_phrases(spark):
     assert all((r["score"] >= toxicity.CUT) == (r["doc_id"] >= 100) for r in scored)
 
 
+def test_totals_of_all_batches_equal_one_count(spark, data_root, monkeypatch):
+    from spendgrid.llm import queries
+
+    folder, sent, commit = os.path.join(data_root, "sf0.001"), [], rollups.commit
+    monkeypatch.setattr(rollups, "commit", lambda changes, path, batch: (sent.append(batch), commit(changes, path, batch)))
+    got = queries.token_totals(spark, folder).select(*rollups.BY, "documents", "tokens").collect()
+    counts = rollups.token_numbers(spark.read.parquet(f"{folder}/documents.parquet"), "byte_bpe_50k")
+    plain = counts.groupBy(*rollups.BY).agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens")).collect()
+    assert sorted(map(str, got)) == sorted(map(str, plain))
+    assert len(sent) > len(set(sent)) > 3
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

@@ -23,8 +23,10 @@ PHONE_DIGITS = 9
 MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}"
+#: Year first, day first with full stops, and month or day first with slashes.
+DATE = (r"(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])\.(?:0?[1-9]|1[0-2])\.(?:19|20)\d\d"
+        r"|(?:0?[1-9]|[12]\d|3[01])/(?:0?[1-9]|[12]\d|3[01])/(?:19|20)\d\d)")
+PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|[2-9]\d\d(?:-[2-9]\d\d-|\.[2-9]\d\d\.)\d{4}"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
 ANY = rf"(?<![A-Za-z0-9])(?:{MAIL}|{ACCESS_KEY}|{PHONE}|{DATE}|{CARD}|{ADDRESS})(?![A-Za-z0-9])"
 #: Texts without any of these hold nothing to replace; the search for them is much faster.
@@ -104,9 +106,24 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    new = permuted(day.cast("bigint"), *[F.lit(n) for n in DATE_SIDES], key, "date").cast("int")
-    return F.coalesce(F.date_add(F.lit(FIRST_DAY).cast("date"), new).cast("string"), found)
+    """Another date written alike. With slashes the month comes first, unless only the other reading is a date."""
+    def read(form: str) -> Column:
+        return F.try_to_timestamp(found, F.lit(form)).cast("date")
+
+    def moved(date: Column) -> Column:
+        day = F.datediff(date, F.lit(FIRST_DAY).cast("date")).cast("bigint")
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, *[F.lit(n) for n in DATE_SIDES], key, "date").cast("int"))
+
+    def written(date: Column, full: str, short: str) -> Column:
+        return F.when(F.length(found) == 10, F.date_format(date, full)).otherwise(F.date_format(date, short))
+
+    # A day above 12 leads to another such day, or the result could be read with the month first and equal another date's.
+    day_first = F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(read("d/M/yyyy")), lambda d, _: F.when(F.day(d) > 12, d).otherwise(moved(d)))
+    new = (F.when(F.contains(found, F.lit("-")), moved(read("yyyy-MM-dd")).cast("string"))
+           .when(F.contains(found, F.lit(".")), written(moved(read("d.M.yyyy")), "dd.MM.yyyy", "d.M.yyyy"))
+           .when(read("M/d/yyyy").isNotNull(), written(moved(read("M/d/yyyy")), "MM/dd/yyyy", "M/d/yyyy"))
+           .when(read("d/M/yyyy").isNotNull(), written(day_first, "dd/MM/yyyy", "d/M/yyyy")))
+    return F.coalesce(new, found)
 
 
 def _named(found: Column, key: str) -> Column:

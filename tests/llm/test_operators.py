@@ -323,6 +323,16 @@ def test_totals_of_all_batches_equal_one_count(spark, data_root, monkeypatch):
     assert len(sent) > len(set(sent)) > 3
 
 
+def test_plain_phone_numbers_and_common_dates_are_replaced(spark):
+    # Invented numbers and dates.
+    values = ["212-555-0147", "212.555.0147", "12/31/1999", "31/12/1999", "31.12.1999", "1.2.2003", "1999-12-31"]
+    rows = [(k, f"on {v}, or") for k, v in enumerate([*values, "31.02.1999", "31/31/1999"])]
+    got = {r["doc_id"]: r["text"][3:-4] for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id bigint, text string"), "key").collect()}
+    assert all(got[k] != v and [c for c in got[k] if not c.isdigit()] == [c for c in v if not c.isdigit()] for k, v in enumerate(values))
+    assert (got[7], got[8]) == ("31.02.1999", "31/31/1999") and int(got[3][:2]) > 12
+    assert got[2].split("/") == [got[6][5:7], got[6][8:], got[6][:4]] and got[4].split(".") == got[6].split("-")[::-1]
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

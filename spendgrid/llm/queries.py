@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import contamination, language_model, mixing, near_duplicates, neighbours, pseudonyms, rollups, token_files, toxicity, urls
+from spendgrid.llm import (contamination, divergence, language_id, language_model, mixing, near_duplicates, neighbours, pseudonyms, rollups,
+                           token_files, toxicity, urls)
 from spendgrid.llm.storage import ship_package, stored
 from spendgrid.session import work_dir
 
@@ -98,3 +99,16 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                            ("withdrawn", rollups.deleted(withdrawn)), ("first", rollups.added(first)), ("restored", rollups.added(withdrawn))]:
         rollups.commit(changes, path, batch)
     return rollups.totals(spark, path)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language, and its telling terms."""
+    return divergence.source_divergences(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them; the rest are held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    named = language_id.identify(docs, language_id.learn_languages(docs, ~held_out))
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -210,6 +210,27 @@ def trend_summary(clean: DataFrame, start: dt.date, end: dt.date, max_days: int
     )
 
 
+def trend_headlines(clean: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Headline numbers of the cost trend of every combination of labels, from one pass over the rows.
+
+    Each of ``labels`` is either one exact value or null for all rows, so a question that
+    leaves labels open finds its answer too; a column ``open_<label>`` tells the two apart. ``total_usd``, ``avg_daily_usd``
+    (over dates with rows) and ``pct_change`` (first to last date; 0 with one date or a first total of 0)
+    are rounded half up once. Daily sums are combined, not billing rows.
+    """
+    daily = clean.groupBy(*labels, "date").agg(total(F.col("cost_usd")).alias("cost"))
+    sets = [[c for k, c in enumerate(labels) if chosen >> k & 1] + ["date"] for chosen in range(1 << len(labels))]
+    combined = daily.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in labels], F.col("date")).agg(
+        F.sum("cost").alias("cost"), *[(F.grouping(c) == 1).alias(f"open_{c}") for c in labels])
+    for c in labels:  # rows without a label are part of open combinations only
+        combined = combined.where(F.col(f"open_{c}") | F.col(c).isNotNull())
+    ends = combined.groupBy(*labels, *[f"open_{c}" for c in labels]).agg(
+        F.sum("cost").alias("total"), F.count(F.lit(1)).alias("dates"), F.min_by("cost", "date").alias("first"), F.max_by("cost", "date").alias("last"))
+    return ends.select(*labels, *[f"open_{c}" for c in labels], round_money(F.col("total")).alias("total_usd"),
+                       round_money(_exact_div(F.col("total"), F.col("dates"))).alias("avg_daily_usd"),
+                       _pct_change(F.col("first"), F.col("last")).alias("pct_change"))
+
+
 def cost_trend_by_group(clean: DataFrame, start: dt.date, end: dt.date, group: Sequence[str] = GROUP) -> DataFrame:
     """Daily cost of every group in a window with the group's first-to-last change.
 

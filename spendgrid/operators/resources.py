@@ -123,29 +123,27 @@ def scope_resources(lists: DataFrame, clean: DataFrame) -> DataFrame:
 
     Ids match exactly; an id billed under both clouds gives two rows and ids
     with no billing are dropped. Repeats in a list collapse map-side before
-    the join.
+    the join, and only rows of named ids are looked through for distinct resources.
     """
     first_pos = lists.groupBy("list_id", "resource_id").agg(F.min("pos").cast("int").alias("ord"))
-    billed = clean.select(*KEY).distinct()
+    billed = clean.select(*KEY).join(lists.select("resource_id"), "resource_id", "left_semi").distinct()
     return first_pos.join(billed, "resource_id").select("list_id", "ord", "provider", "resource_id")
 
 
 UTILIZATION_COLUMNS = ["status", "cpu_utilization_p95", "invocations", "attached_to", "storage_gb", "last_access_days"]
 
 
-def utilization_history(lists: DataFrame, clean: DataFrame) -> DataFrame:
-    """Every curated row (all dates) of every resource each list names, utilization columns only."""
-    scoped = scope_resources(lists, clean).select("list_id", *KEY)
-    return scoped.join(clean.select(*KEY, "date", *UTILIZATION_COLUMNS), KEY).select(
+def utilization_history(scoped: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every curated row (all dates) of the resources in each list of ``scope_resources``, utilization columns only."""
+    return scoped.select("list_id", *KEY).join(clean.select(*KEY, "date", *UTILIZATION_COLUMNS), KEY).select(
         "list_id", *KEY, "date", *UTILIZATION_COLUMNS)
 
 
-def list_cost_trend(lists: DataFrame, clean: DataFrame, start: dt.date, end: dt.date,
+def list_cost_trend(scoped: DataFrame, clean: DataFrame, start: dt.date, end: dt.date,
                     providers: Sequence[str] = ("AWS", "Azure")) -> DataFrame:
-    """Daily cost in a window of the resources each list names, in total and per cloud."""
-    scoped = scope_resources(lists, clean).select("list_id", *KEY)
+    """Daily cost in a window of the resources in each list of ``scope_resources``, in total and per cloud."""
     rows = clean.where(F.col("date").between(F.lit(start), F.lit(end))).select(*KEY, "date", "cost_usd")
-    joined = scoped.join(rows, KEY)
+    joined = scoped.select("list_id", *KEY).join(rows, KEY)
     per_provider = [
         round_money(F.sum(F.when(F.col("provider") == F.lit(p), F.coalesce(F.col("cost_usd"), F.lit(0))))).alias(f"cost_{p.lower()}")
         for p in providers

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendgrid.operators.calendar import Bounds
-from spendgrid.sources.billing import clean_billing
+from spendgrid.sources.billing import clean_billing, usable
 from spendgrid.sources.tables import read_billing, read_table
 
 
@@ -31,6 +32,14 @@ class Billing:
         """
         return clean_billing(self.raw, columns or None, days=days)
 
+    def dated_keys(self) -> DataFrame:
+        """Provider, resource id and date of every usable raw row.
+
+        Choosing one copy of each resource-day adds and removes none of them, so what only needs
+        to know which resources and dates there are reads three columns and deduplicates nothing.
+        """
+        return self.raw.where(usable()).select("provider", "resource_id", F.to_date("date").alias("date"))
+
     def clean_for(self, resources: DataFrame, *columns: str, days=None) -> DataFrame:
         """Curated rows of the given (provider, resource_id) pairs only.
 

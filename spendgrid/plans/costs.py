@@ -226,7 +226,7 @@ AVAILABLE_SERVICES_SQL = with_clean(
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar months each cloud's data spans (and all clouds together), as a readable label."""
-    return ops.month_coverage(Billing(spark, data_dir).clean())
+    return ops.month_coverage(Billing(spark, data_dir).dated_keys())
 
 
 MONTH_COVERAGE_SQL = with_clean("""

@@ -158,14 +158,14 @@ def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_RESOURCES_SQL = "SELECT * FROM (" + LIST_RESOURCES_SQL + ") WHERE rank <= 30"
 
 
-def _lists(b: Billing) -> DataFrame:
-    return b.table("resource_lists").select("list_id", "pos", "resource_id")
+def scoped_lists(b: Billing) -> DataFrame:
+    """The billed resources that each pasted list names."""
+    return ops.scope_resources(b.table("resource_lists").select("list_id", "pos", "resource_id"), b.dated_keys())
 
 
 def scope_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pasted list resolved to the billed resources it names, in first-mention order."""
-    b = Billing(spark, data_dir)
-    return ops.scope_resources(_lists(b), b.clean())
+    return scoped_lists(Billing(spark, data_dir))
 
 
 SCOPED_LISTS_CTE = """
@@ -181,7 +181,8 @@ SCOPE_RESOURCES_SQL = with_clean("WITH " + SCOPED_LISTS_CTE + "\nSELECT list_id,
 def utilization_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All utilization rows, over the whole history, of the resources each pasted list names."""
     b = Billing(spark, data_dir)
-    return ops.utilization_history(_lists(b), b.clean(*ops.UTILIZATION_COLUMNS))
+    scoped = scoped_lists(b)
+    return ops.utilization_history(scoped, b.clean_for(scoped, *ops.UTILIZATION_COLUMNS))
 
 
 UTILIZATION_HISTORY_SQL = with_clean("WITH " + SCOPED_LISTS_CTE + f"""
@@ -194,7 +195,8 @@ def list_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cost over the last 30 days of data of the resources each pasted list names."""
     b = Billing(spark, data_dir)
     days = b.bounds.trend_window()
-    return ops.list_cost_trend(_lists(b), b.clean("cost_usd"), *days)
+    scoped = scoped_lists(b)
+    return ops.list_cost_trend(scoped, b.clean_for(scoped, "cost_usd", days=days), *days)
 
 
 LIST_COST_TREND_SQL = with_clean("WITH " + SCOPED_LISTS_CTE + """

@@ -91,9 +91,13 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def request_checks(b: Billing) -> DataFrame:
-    """Every lookup request of a data folder with each validation step's outcome."""
-    return checks_for(b.table("lookup_requests"), _services(b), _instance_types(b),
-                      available_services(b.clean("service")))
+    """Every lookup request of a data folder with each validation step's outcome.
+
+    The few available services are worked out once and kept, as the checks look at them twice.
+    """
+    ensure_checkpoint_dir(b.spark)
+    available = available_services(b.clean("service")).checkpoint()
+    return checks_for(b.table("lookup_requests"), _services(b), _instance_types(b), available)
 
 
 def checks_for(requests: DataFrame, services: rs.Catalog, instance_types: rs.Catalog,

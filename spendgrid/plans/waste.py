@@ -10,8 +10,9 @@ from spendgrid.operators import rules
 from spendgrid.operators import spikes as spk
 from spendgrid.operators.costs import check_scope
 from spendgrid.operators.limits import fair_limit as fair_limit_op
+from spendgrid.operators.rightsizing import rightsizing_plan as rightsizing_op
 from spendgrid.plans.common import Billing, with_signals
-from spendgrid.plans.inventory import PROFILE_INPUTS, SCOPED_LISTS_CTE, fleet_profile, scoped_profile
+from spendgrid.plans.inventory import PROFILE_INPUTS, SCOPED_LISTS_CTE, fleet_profile, scoped_lists, scoped_profile
 from spendgrid.plans.spikes import SPIKE_CTE, SPIKE_INPUTS, _flags, _windows, top_spike, winner_drivers
 from spendgrid.schema import GROUP, KEY
 
@@ -145,11 +146,17 @@ def savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.savings_summary(recommend_fleet(spark, data_dir))
 
 
+def rightsizing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheaper instance type that every underused machine should move to, and the monthly saving."""
+    b = Billing(spark, data_dir)
+    machines = fleet_profile(b, active_only=False).where(rules.savings_action() == "downsize").withColumn("avg_cpu", rules.cpu_1dp())
+    return rightsizing_op(machines, b.table("instance_catalog"), b.table("rate_card"))
+
+
 def _list_profiles(b: Billing) -> DataFrame:
     """Profiles (full history) of the resources each pasted list names, one row per list and resource."""
-    scoped = res.scope_resources(b.table("resource_lists").select("list_id", "pos", "resource_id"), b.clean())
-    named = scoped.select(*KEY).distinct()
-    history = b.clean_for(named, *PROFILE_INPUTS)
+    scoped = scoped_lists(b)
+    history = b.clean_for(scoped, *PROFILE_INPUTS)
     prof = res.profile(history, b.bounds.run_rate_window())
     return scoped.select("list_id", *KEY).join(prof, KEY)
 
@@ -300,6 +307,20 @@ WASTE_COST_BY_OWNER_SQL = with_waste("""
 SELECT business_unit, owner, reason, count(*) AS resources, sum(monthly_cost_usd) AS monthly_cost_usd
 FROM idle GROUP BY ALL""")
 RECOMMEND_FLEET_SQL = with_waste("SELECT * FROM recs")
+RIGHTSIZING_PLAN_SQL = with_waste("""
+, prices AS (
+  SELECT provider, service, instance_type, min(price_usd) AS price FROM rate_card WHERE unit = 'hour' GROUP BY ALL),
+targets AS (
+  SELECT a.provider, p.service, a.type_name, p.price, t.type_name AS target_type, q.price AS target_price,
+         row_number() OVER (PARTITION BY a.provider, p.service, a.type_name ORDER BY q.price, t.type_name) AS rn
+  FROM instance_catalog a JOIN prices p ON p.provider = a.provider AND p.instance_type = a.type_name
+  JOIN instance_catalog t ON t.provider = a.provider AND 2 * t.vcpus >= a.vcpus AND 2 * t.memory_gib >= a.memory_gib
+  JOIN prices q ON q.provider = t.provider AND q.service = p.service AND q.instance_type = t.type_name AND q.price < p.price)
+SELECT r.provider, r.resource_id, r.service, f.instance_type, r.avg_cpu, r.monthly_cost_usd, t.target_type,
+       CAST(r.monthly_cost_usd AS DOUBLE) * (1 - t.target_price / t.price) AS monthly_saving_usd
+FROM recs r JOIN profiles f USING (provider, resource_id)
+LEFT JOIN targets t ON t.provider = r.provider AND t.service = r.service AND t.type_name = f.instance_type AND t.rn = 1
+WHERE r.action = 'downsize'""")
 SAVINGS_SUMMARY_SQL = with_waste("""
 SELECT provider, action, count(*) AS resources, sum(monthly_saving_usd) AS monthly_saving_usd FROM recs GROUP BY ALL
 UNION ALL SELECT provider, NULL, count(*), sum(monthly_saving_usd) FROM recs GROUP BY provider

@@ -94,15 +94,15 @@ def clean_billing(raw: DataFrame, columns: Iterable[str] | None = None, days=Non
     return pick_winners(typed_rows(raw.select(*[c for c in RAW_COLUMNS if c in needed])), ties).select(*out_cols)
 
 
-def pick_winners(typed: DataFrame, ties: Sequence[str] = TIE_BREAK) -> DataFrame:
-    """The winning copy of every (provider, resource_id, date) among typed curated rows.
+def pick_winners(typed: DataFrame, ties: Sequence[str] = TIE_BREAK, key: Sequence[str] = DAY_KEY) -> DataFrame:
+    """The winning copy of every ``key`` (a resource-day) among typed curated rows.
 
     ``row_number() == 1`` over the winner order: Spark plans it as a partial
     group limit in each map task (one row per key and task), a shuffle by the
     key, then the final limit, i.e. a pre-aggregated deduplication.
     """
     order = [F.col(c).desc_nulls_last() for c in [*WINNER_ORDER, *ties]]
-    best = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy(*order))
+    best = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return typed.withColumn("_rank", best).where(F.col("_rank") == 1).drop("_rank")
 
 

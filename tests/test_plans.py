@@ -58,3 +58,12 @@ def test_inventory_ranks_are_a_permutation(spark, small):
     n = inv.count()
     ranks = sorted(r["rank"] for r in inv.select("rank").collect())
     assert ranks == list(range(1, n + 1)) and {r["count"] for r in inv.select("count").collect()} == {n}
+
+
+def test_pasted_lists_choose_resources_before_deduplication(spark, small):
+    for job in (inventory.utilization_history, inventory.list_cost_trend, waste.recommend, waste.find_idle_for_lists):
+        optimized = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        under_the_winners = optimized.split("row_number()", 1)[1]
+        assert "LeftSemi" in under_the_winners and optimized.count("row_number()") <= 3, job.__name__
+    assert "Window" not in _plan(inventory.scope_resources(spark, small))
+    assert "Window" not in _plan(costs.month_coverage(spark, small))

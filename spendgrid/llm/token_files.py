@@ -67,8 +67,10 @@ def token_counts(ids: DataFrame) -> DataFrame:
     def count(batches):
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for planes, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(_ids(planes, size), minlength=len(total))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [_ids(planes, size) for planes, size in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())]
+                found = np.bincount(np.concatenate(ids), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
-#: Their product covers every day from FIRST_DAY to the end of 2099.
-DATE_SIDES = (270, 271)
+#: Their product is the number of days from FIRST_DAY to the end of 2099.
+DATE_SIDES = (17, 4297)
 #: Digits at the end of a phone number that are permuted; country and first area digit stay.
 PHONE_DIGITS = 9
 

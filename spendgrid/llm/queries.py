@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,12 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced by keyed pseudonyms of the same format."""
-    key = spark.conf.get("spendgrid.pseudonym.key", "change-me")
+    """All documents with personal data replaced by keyed pseudonyms of the same format.
+
+    Without a key in ``spendgrid.pseudonym.key`` one is drawn and forgotten: nobody can undo the
+    pseudonyms then, and those of another run don't match them.
+    """
+    key = spark.conf.get("spendgrid.pseudonym.key", None) or secrets.token_hex(16)
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 

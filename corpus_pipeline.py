@@ -7,7 +7,7 @@ same columns; the last gives the encoded documents. ``folder`` holds the tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.llm import contamination, mixing, near_duplicates, token_files, toxicity
@@ -15,11 +15,16 @@ from spendgrid.llm.storage import ship_package, stored
 from spendgrid.session import work_dir
 
 
+def whole() -> Column:
+    """A document's own columns, apart from what a stage works out about it."""
+    return F.struct("*").alias("document")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity lexicon, extended from the labels, doesn't reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = toxicity.score_texts(docs, toxicity.learn_lexicon(docs, labels))
-    return scored.where(F.col("score") < toxicity.CUT).select(*docs.columns)
+    scored = toxicity.score_texts(docs.select("text", whole()), toxicity.learn_lexicon(docs, labels))
+    return scored.where(F.col("score") < toxicity.CUT).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,16 +35,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     groups = near_duplicates.near_duplicates(docs)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole())
     same = (F.col("text_hash") == F.col("dropped_hash")) & F.col("doc_id").eqNullSafe(F.col("dropped_id"))
-    return hashed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    return hashed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
+    """Documents that repeat no passage of a benchmark item.
+
+    Each text is judged by itself, whatever its document's id; the hashes of those that
+    go are stored first, so that the texts needn't be shuffled if they are few.
+    """
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = contamination.find_passages(docs, items)
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = contamination.find_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
+    dropped = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("dropped_hash")).distinct(), "passages")
+    hashed = docs.select(F.xxhash64("text").alias("text_hash"), whole())
+    return hashed.join(dropped, F.col("text_hash") == F.col("dropped_hash"), "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendgrid.llm.storage import stored
+from spendgrid.llm.storage import stored_alone
 from spendgrid.llm.words import mix, word_groups
 
 #: Tokens of the longest runs that are counted.
@@ -39,11 +39,13 @@ ORDER = 3
 RELIABLE = 5
 #: Tokens of one block, and keys of one bucket, about.
 BLOCK_TOKENS, BUCKET_KEYS = 1 << 20, 1 << 19
-#: The key of a pair or triple has so many bits more than the number of tokens: one in 2 ** 26 meets another.
-SPARE_BITS = 26
+#: The key of a pair or triple has so many bits more than the number of tokens: one in 2 ** 20 meets another.
+SPARE_BITS = 20
+#: Probabilities that blocks add up are rounded to this part of 1.
+COVERED_STEPS = 2.0 ** 34
 END = np.uint64(0xE5D0F7E871)
 
-_BLOCK = "block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, places binary"
+_BLOCK = "block bigint, doc_ids array<bigint>, sizes array<bigint>, train binary, words binary, uses binary, places binary"
 _ASKED = {"bucket": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "own": pa.binary(), "facts": pa.binary()}
 
 
@@ -58,6 +60,11 @@ def _unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _brief(values: np.ndarray) -> np.ndarray:
+    """Floating-point numbers to nearly ten digits, whose last bytes are 0 and take no room when packed."""
+    return ((values.astype("<f8").view(np.uint64) + np.uint64(1 << 19)) >> np.uint64(20) << np.uint64(20)).view("<f8")
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys, each as its distance from the one before."""
     return _packed(np.diff(keys, prepend=np.uint64(0)))
@@ -67,19 +74,30 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
 
 
+def _most_used(uses: np.ndarray) -> np.ndarray:
+    """Positions of the greatest numbers first; equal ones stay in order."""
+    return np.argsort(-uses.astype(np.int64), kind="stable").astype(np.uint32)
+
+
 def _blocks(docs: DataFrame, train: Column) -> DataFrame:
-    """Texts as places in their block's sorted distinct word hashes; an end follows each text."""
+    """Texts as places among their block's distinct words, most used first; an end follows each text.
+
+    The words' hashes are sorted; with how often each is used they tell the order of the places.
+    """
 
     def cut(batches):
         number, part = 0, TaskContext.get().partitionId()
 
         def block(held):
             tokens, ids, sizes, train = (np.concatenate(x) for x in zip(*held))
-            words, places = np.unique(tokens, return_inverse=True)
-            row = [[(part << 32) + number], [ids], [sizes], [_packed(train.astype(np.uint8))], [_packed_keys(words)], [_packed(places.astype("<u4"))]]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+            words, found, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+            places = np.empty(len(words), dtype="<u4")
+            places[_most_used(uses)] = np.arange(len(words))
+            row = [[(part << 32) + number], [ids], [sizes], [_packed(train.astype(np.uint8))], [_packed_keys(words)],
+                   [_packed(uses.astype("<u4"))], [_packed(places[found])]]
+            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)],
-                                              ["block", "doc_ids", "sizes", "train", "words", "places"])
+                                              ["block", "doc_ids", "sizes", "train", "words", "uses", "places"])
 
         held, size = [], 0
         for batch in batches:
@@ -138,7 +156,7 @@ class _Block:
         self.words = _unpacked_keys(row["words"])
         self.sizes = np.array(row["sizes"], dtype=np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
-        self.token = _unpacked(row["places"], "<u4")
+        self.token = _most_used(_unpacked(row["uses"], "<u4"))[_unpacked(row["places"], "<u4")]
         self.held: dict[tuple[str, int], object] = {}
 
     @_once
@@ -263,7 +281,7 @@ def _exchanged(blocks: DataFrame, ask, add, name: str, buckets: int, key_bits: i
 
     own_kind, rows = ("<i8", 2) if add is _add_counts else ("<f8", 3)
     asked = _over_blocks(blocks, deal, _ASKED, "bucket int, block bigint, keys binary, own binary, facts binary", bits, facts)
-    return stored(asked.groupBy("bucket").applyInArrow(total, "block bigint, bucket int, part binary"), name)
+    return stored_alone(asked.groupBy("bucket").applyInArrow(total, "block bigint, bucket int, part binary"), name)
 
 
 def _add_counts(first: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +293,7 @@ def _add_counts(first: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[
 
 def _add_successors(first: np.ndarray, place: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     left = _left_over(np.stack([np.bincount(place, x, len(first)) for x in own[:2]]))
-    return np.where(own[2] > 0, left[place], 0.0), np.zeros(RELIABLE + 3)
+    return _brief(np.where(own[2] > 0, left[place], 0.0)), np.zeros(RELIABLE + 3)
 
 
 def _answers(added: DataFrame, name: str) -> DataFrame:
@@ -340,7 +358,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     alone, one added to each count) and ``score`` (the backoff model). Repeated rows count
     and are scored as often as they occur. Without training rows every word is unknown.
     """
-    blocks = stored(_blocks(docs, F.coalesce(train, F.lit(False))), "blocks")
+    blocks = stored_alone(_blocks(docs, F.coalesce(train, F.lit(False))), "blocks")
     n_blocks, tokens = blocks.select(F.count(F.lit(1)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x)), F.lit(0))).first()
     blocks = blocks.repartition(max(n_blocks, 1), "block")  # tasks hold few blocks and their answers at once, whatever the table's size
     buckets, bits = 1 + tokens // BUCKET_KEYS, min(64, SPARE_BITS + math.ceil(math.log2(tokens + 1)))
@@ -356,7 +374,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     def successors(order):
         def ask(b):
             sums, needed, asked = b.successors(order)
-            return b.runs(order).keys[asked], np.stack([*sums, needed])[:, asked], np.zeros(RELIABLE + 3)
+            lost, covered = sums[:, asked]
+            covered = np.rint(covered * COVERED_STEPS) / COVERED_STEPS  # only its distance from 1 matters
+            return b.runs(order).keys[asked], np.stack([_brief(lost), covered, needed[asked]]), np.zeros(RELIABLE + 3)
 
         return ask
 

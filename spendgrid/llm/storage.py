@@ -23,6 +23,27 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, and the shuffle files that led to the table are removed as soon as it is written.
+
+    Otherwise they stay until the driver's memory is next cleaned, which for a chain of
+    large exchanges means that the disks hold several of them at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(df.select("*"), name)  # the setting holds for frames made from now on
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP)
+        else:
+            conf.set(SHUFFLE_CLEANUP, before)
+
+
 _shipped: set[str] = set()
 
 

@@ -249,6 +249,8 @@ def test_backoff_model_is_normalised_and_matches_a_plain_one(spark, docs, none,
         score = sum(math.log10(chance(tuple(after_end[max(0, i - 1):i + 2]))) for i in range(len(text)))
         assert math.isclose(got[k]["score"], score, rel_tol=1e-9)
         assert (got[k]["n_tokens"], got[k]["n_known"]) == (len(text), sum((w,) in runs[1] for w in text))
+        base = sum(math.log10((runs[1][w,] + 1) / (total + len(runs[1]) + 1)) for w in text)
+        assert math.isclose(got[k]["base_score"], base, rel_tol=1e-9) and got[k]["train_tokens"] == total
     assert language_model.score_texts(none, train).count() == 0
 
 
@@ -340,3 +342,33 @@ def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     found = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")
     row = found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")).alias("right")).first()
     assert row["right"] > 0.9
+
+
+def test_dates_stay_in_the_calendar_and_apart(spark):
+    low, high = pseudonyms.DATE_SIDES
+    days = spark.range(low * high).select(pseudonyms.permuted(F.col("id"), F.lit(low), F.lit(high), "key", "date").alias("day"))
+    assert tuple(days.agg(F.min("day"), F.max("day"), F.count_distinct("day")).first()) == (0, low * high - 1, low * high)
+    last = spark.range(1).select(F.date_add(F.lit(pseudonyms.FIRST_DAY).cast("date"), low * high - 1).cast("string")).first()[0]
+    assert last == "2099-12-31"
+
+
+def test_stages_judge_each_row_by_its_own_text_and_keep_its_columns(spark, tmp_path):
+    passage = " ".join(f"exam{k}" for k in range(12))
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = [(k, 1, int(k % 2)) for k in range(40)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # Invented texts; the odd ones repeat an insult.
+    rows = [(k, prose(k, 30) + (" you worthless idiot" if k % 2 else "")) for k in range(40)]
+    rows += [(None, "asked: " + passage), (50, passage), (50, "clean, same id"), (None, "clean, no id"), (51, None), (52, "")]
+    columns = "doc_id bigint, text string, score string, text_hash string, dropped_hash string, document string"
+    docs = spark.createDataFrame([(*r, "s", "h", "d", "w") for r in rows], columns)
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_passages):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.schema.simpleString() == docs.schema.simpleString(), stage.__name__
+        assert {tuple(r)[2:] for r in left.collect()} == {("s", "h", "d", "w")}, stage.__name__
+    kept = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect())
+    assert kept == Counter(r for r in rows if not (r[1] or "").endswith(passage))
+    clean = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id < 40").collect()}
+    assert clean == set(range(0, 40, 2))
+    coded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    assert coded.count() == docs.count() and coded.agg(F.min("size")).first()[0] == 1

@@ -355,3 +355,24 @@ def change_impact(clean: DataFrame, change_date: dt.date, before_days: int = 14,
         after_mean.cast("double").alias("after_mean"),
         pct.alias("pct_change"),
     )
+
+
+def chargeback_statement(clean: DataFrame) -> DataFrame:
+    """Every month's whole cost billed to business units, untagged cost included.
+
+    Each account's untagged cost of a month is shared by the units with cost above 0 in that account and month, in
+    proportion to it (``shared_usd``). Where there is no such unit it stays unbilled, in one row a month without a unit.
+    A null account is an account of its own. ``total_usd`` adds up to the month's cost.
+
+    Rows are first summed to one per month, account and unit; only those sums are shared out.
+    """
+    unit, own = F.col("business_unit"), F.col("own")
+    sums = clean.groupBy(month_start(F.col("date")).alias("month"), "provider", "account_id", "business_unit").agg(
+        total(F.col("cost_usd")).alias("own"))
+    account = Window.partitionBy("month", "provider", "account_id")
+    sums = sums.withColumn("weight", F.when(unit.isNotNull() & (own > 0), own))
+    parts = sums.withColumns({"weights": F.sum("weight").over(account), "untagged": F.sum(F.when(unit.isNull(), own)).over(account)})
+    part = F.col("untagged").cast("double") * F.col("weight").cast("double") / F.col("weights").cast("double")
+    billed = parts.where(unit.isNotNull() | F.col("weights").isNull()).groupBy("month", "business_unit").agg(
+        total(own).alias("direct_usd"), F.coalesce(F.sum(part), F.lit(0.0)).alias("shared_usd"))
+    return billed.withColumn("total_usd", F.col("direct_usd").cast("double") + F.col("shared_usd"))

@@ -89,18 +89,21 @@ PROFILE_METADATA = ["service", "region", "instance_type", "environment", "busine
 
 
 def profile(clean: DataFrame, run_rate: tuple[dt.date, dt.date], active: tuple[dt.date, dt.date] | None = None,
-            metadata: Sequence[str] = PROFILE_METADATA, services: Sequence[str] = SWEPT_SERVICES,
+            metadata: Sequence[str] = PROFILE_METADATA, services: Sequence[str] | None = SWEPT_SERVICES,
             keep_inactive: bool = False) -> DataFrame:
     """Metadata, utilization summary and run rate of every resource in one aggregation.
 
     With ``active`` the result keeps only resources that have a row of a swept
     service in that window (or, with ``keep_inactive``, marks them in
-    ``is_active``); the values still come from the full history.
+    ``is_active``); the values still come from the full history. Without
+    ``services`` a row of any service counts.
     """
     aggs = [latest_known(c).alias(c) for c in metadata] + _utilization_aggs()
     aggs.append(_window_cost(*run_rate).alias("window_cost"))
     if active is not None:
-        recent = F.col("date").between(F.lit(active[0]), F.lit(active[1])) & F.col("service").isin(*services)
+        recent = F.col("date").between(F.lit(active[0]), F.lit(active[1]))
+        if services is not None:
+            recent &= F.col("service").isin(*services)
         aggs.append(F.bool_or(recent).alias("is_active"))
     out = clean.groupBy(*KEY).agg(*aggs)
     if active is not None and not keep_inactive:

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendgrid.functions.money import share
+from spendgrid.functions.money import MONEY, share
 from spendgrid.schema import (
     BLOB_SERVICES, COLD_ACCESS_DAYS, COMPUTE_SERVICES, DOWNSIZE_CPU_PERCENT, FUNCTION_SERVICES,
     IDLE_CPU_PERCENT, VOLUME_SERVICES,
@@ -166,3 +166,18 @@ def waste_cost_by_owner(idle_with_owner: DataFrame) -> DataFrame:
     return idle_with_owner.groupBy("business_unit", "owner", "reason").agg(
         F.count(F.lit(1)).alias("resources"),
         F.sum("monthly_cost_usd").cast("decimal(28,2)").alias("monthly_cost_usd"))
+
+
+def savings_follow_up(advised: DataFrame, now: DataFrame) -> DataFrame:
+    """What became of earlier savings actions, and how much less each resource costs a month now.
+
+    ``advised`` are rows of :func:`recommend`; ``now`` profiles the same resources later, with ``is_active`` for any row
+    in the latest week. A resource without one is ``removed``; one that would get the same action
+    again is ``open``, any other ``changed``. ``saved_usd`` is negative for one that costs more now.
+    """
+    today = now.select("provider", "resource_id", "is_active", savings_action().alias("now_action"),
+                       F.col("monthly_cost_usd").alias("now_cost_usd"))
+    outcome = (F.when(~F.col("is_active"), "removed").when(F.col("now_action") == F.col("action"), "open").otherwise("changed"))
+    return advised.join(today, ["provider", "resource_id"]).select(
+        "provider", "resource_id", "service", "action", "monthly_cost_usd", "monthly_saving_usd", "now_cost_usd",
+        (F.col("monthly_cost_usd") - F.col("now_cost_usd")).cast(MONEY).alias("saved_usd"), outcome.alias("outcome"))

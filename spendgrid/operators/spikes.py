@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendgrid.functions.money import AMOUNT, percent, total
+from spendgrid.functions.money import AMOUNT, percent, round_money, total
 from spendgrid.schema import BASELINE_DAYS, BASELINE_MIN_DAYS, GROUP, SPIKE_PCT, SPIKE_SIGMAS
 
 FLAG_COLUMNS = [*GROUP, "date", "baseline_daily", "spiked_daily", "pct_increase", "delta_usd_per_day"]
@@ -133,6 +133,35 @@ def new_resources(first: DataFrame, flags: DataFrame) -> DataFrame:
     return first.join(keys, [*GROUP, "first_seen"]).select(*GROUP, F.col("first_seen").alias("spike_date"), "resource_id")
 
 
+def explain_spikes(clean: DataFrame, flags: DataFrame, start: dt.date, days: int = BASELINE_DAYS) -> DataFrame:
+    """What every resource of a spike's group added to the spike, or took away.
+
+    ``flags`` are the group-days of :func:`flag_spikes`, ``clean`` the rows since ``start``, on which the
+    baselines rest. A resource counts if it has a row on the spike's date or in its baseline. Its usual cost is
+    its mean over all baseline dates, those without rows as 0, rounded half up to 4 places. It is
+    ``new`` without an earlier row in the group, ``gone`` without one on the date, else ``existing``.
+
+    The daily costs of a resource are gathered once, at most one a date, and then meet its group's
+    spikes, so billing rows are not repeated for each of the spikes whose baselines they are in.
+    """
+    daily = F.struct("date", F.coalesce("cost_usd", F.lit(0)).cast(AMOUNT).alias("cost"))
+    resources = _complete_group(clean).groupBy(*GROUP, "resource_id").agg(F.collect_list(daily).alias("days"))
+    spike, first = F.col("spike_date"), F.date_sub("spike_date", days)
+
+    def cost(of) -> Column:
+        return F.aggregate(F.filter("days", of), F.lit(0).cast(AMOUNT), lambda sum_, day: (sum_ + day["cost"]).cast(AMOUNT))
+
+    dates = F.least(F.lit(days), F.date_diff(spike, F.lit(start))).cast("decimal(3,0)")
+    usual = cost(lambda day: (day["date"] >= first) & (day["date"] < spike)).cast("decimal(26,4)") / dates
+    kind = (F.when(~F.exists("days", lambda day: day["date"] == spike), "gone")
+            .when(F.exists("days", lambda day: day["date"] < spike), "existing").otherwise("new"))
+    joined = resources.join(flags.select(*GROUP, F.col("date").alias("spike_date")), GROUP)
+    present = joined.where(F.exists("days", lambda day: day["date"].between(first, spike)))
+    return present.select(
+        *GROUP, "spike_date", "resource_id", kind.alias("kind"), cost(lambda day: day["date"] == spike).alias("cost_usd"),
+        round_money(usual, 4).alias("usual_usd")).withColumn("change_usd", (F.col("cost_usd") - F.col("usual_usd")).cast(AMOUNT))
+
+
 def top_spike_per_group(flags: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each group's flagged day with the greatest exact delta (ties to the earliest) and its new-resource count."""
     best = Window.partitionBy(*GROUP).orderBy(F.col("delta_exact").desc(), F.col("date").asc())

@@ -267,3 +267,27 @@ SELECT DATE '2026-06-16' AS change_date, CAST(nb AS INT) AS before_days, CAST(na
        CASE WHEN mb IS NULL OR mb = 0 THEN NULL ELSE (ma / mb - 1) * 100 END AS pct_change
 FROM s
 """)
+
+
+def chargeback_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's cost per business unit, with its share of what carries no unit."""
+    return ops.chargeback_statement(Billing(spark, data_dir).clean("account_id", "business_unit", "cost_usd"))
+
+
+CHARGEBACK_STATEMENT_SQL = with_clean("""
+WITH own AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, provider, account_id, business_unit, coalesce(sum(cost_usd), 0) AS c
+  FROM clean_billing GROUP BY ALL),
+accounts AS (
+  SELECT month, provider, account_id, sum(c) FILTER (WHERE business_unit IS NULL) AS untagged,
+         sum(c) FILTER (WHERE business_unit IS NOT NULL AND c > 0) AS weights
+  FROM own GROUP BY ALL),
+parts AS (
+  SELECT o.month, business_unit, c,
+         CASE WHEN business_unit IS NOT NULL AND c > 0 THEN CAST(untagged AS DOUBLE) * CAST(c AS DOUBLE) / CAST(weights AS DOUBLE) END AS part
+  FROM own o JOIN accounts a ON a.month = o.month AND a.provider = o.provider AND a.account_id IS NOT DISTINCT FROM o.account_id
+  WHERE business_unit IS NOT NULL OR weights IS NULL)
+SELECT month, business_unit, sum(c) AS direct_usd, coalesce(sum(part), 0) AS shared_usd,
+       CAST(sum(c) AS DOUBLE) + coalesce(sum(part), 0) AS total_usd
+FROM parts GROUP BY ALL
+""")

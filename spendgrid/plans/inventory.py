@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.operators import history
 from spendgrid.operators import resources as ops
 from spendgrid.operators.costs import check_scope, scope
 from spendgrid.operators.limits import top_n, with_position
@@ -208,6 +209,29 @@ WHERE c.date BETWEEN ws AND we GROUP BY s.list_id, c.date
 """)
 
 
+def resource_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every resource, with what changed in each and what it cost."""
+    return history.resource_history(Billing(spark, data_dir).clean(*history.TRACKED, "cost_usd"))
+
+
+RESOURCE_HISTORY_SQL = with_clean(f"""
+WITH marked AS (
+  SELECT *, {', '.join(f"lag({c}) OVER w AS old_{c}" for c in history.TRACKED)}, row_number() OVER w AS rn
+  FROM clean_billing WINDOW w AS (PARTITION BY provider, resource_id ORDER BY date)),
+compared AS (
+  SELECT *, list_filter([{', '.join(f"CASE WHEN rn > 1 AND {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in history.TRACKED)}],
+                        lambda c: c IS NOT NULL) AS changed FROM marked),
+first_rows AS (
+  SELECT *, row_number() OVER w AS version, lead(date) OVER w AS next FROM compared WHERE rn = 1 OR len(changed) > 0
+  WINDOW w AS (PARTITION BY provider, resource_id ORDER BY date))
+SELECT f.provider, f.resource_id, CAST(f.version AS INT) AS version, f.date AS valid_from, CAST(f.next - INTERVAL 1 DAY AS DATE) AS valid_to,
+       {', '.join(f"f.{c}" for c in history.TRACKED)}, f.changed, count(*) AS days, coalesce(sum(c.cost_usd), 0) AS cost_usd
+FROM first_rows f JOIN clean_billing c ON c.provider = f.provider AND c.resource_id = f.resource_id
+  AND c.date >= f.date AND (f.next IS NULL OR c.date < f.next)
+GROUP BY ALL
+""")
+
+
 def approx_run_rate_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 95th percentile of run rate per cloud and service.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendgrid.operators import commitments
 from spendgrid.operators import pricing as ops
 from spendgrid.plans.common import Billing, with_clean
 
@@ -22,6 +23,30 @@ def billed_vs_list_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.billed_vs_list_cost(ops.price_usage(b.clean(*PRICE_INPUTS), b.table("rate_card")))
 
 
+def commitment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many machines of each type to buy at 30% off for constant use, from the last 30 days of data."""
+    b = Billing(spark, data_dir)
+    days = b.bounds.trend_window()
+    return commitments.commitment_plan(b.clean("service", "region", "instance_type", "status", days=days), b.table("rate_card"), *days)
+
+
+# Tries every number of machines; costs are in tenths of a machine-day.
+COMMITMENT_PLAN_SQL = with_clean("""
+WITH n AS (SELECT ws, we, date_diff('day', ws, we) + 1 AS n FROM trend_window),
+daily AS (
+  SELECT provider, service, region, instance_type, date, count(*) AS m FROM clean_billing, n
+  WHERE status = 'running' AND service IN ('EC2', 'Virtual Machine') AND instance_type IS NOT NULL AND date BETWEEN ws AND we GROUP BY ALL),
+counts AS (SELECT provider, service, region, instance_type, list(m) AS ms FROM daily GROUP BY ALL),
+fleets AS (SELECT *, unnest(generate_series(0, list_max(ms))) AS k FROM counts),
+costs AS (SELECT *, 7 * k * n + 10 * list_sum(list_transform(ms, lambda m: greatest(m - k, 0))) AS cost FROM fleets, n),
+best AS (SELECT provider, service, region, instance_type, n, list_sum(ms) AS total, k, cost FROM costs
+         QUALIFY row_number() OVER (PARTITION BY provider, service, region, instance_type ORDER BY cost, k) = 1),
+prices AS (SELECT provider, service, instance_type, min(price_usd) AS price FROM rate_card WHERE unit = 'hour' GROUP BY ALL)
+SELECT b.provider, b.service, region, b.instance_type, CAST(total AS DOUBLE) / n AS avg_running, k AS commit_machines,
+       CAST(10 * total - cost AS DOUBLE) / 10 * 24 * price * 30 / n AS monthly_saving_usd
+FROM best b LEFT JOIN prices p ON p.provider = b.provider AND p.service = b.service AND p.instance_type = b.instance_type
+""")
+
 PRICED_CTE = """
 priced AS (
   SELECT c.provider, c.resource_id, c.date, c.service, c.instance_type, r.unit, c.cost_usd,

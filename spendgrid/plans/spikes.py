@@ -61,6 +61,13 @@ def drivers_for_all_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_drivers(b, _flags(b))
 
 
+def explain_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each resource, new or not, added to every spike of the last 30 days of data or took away."""
+    b = Billing(spark, data_dir)
+    _, qs, end = _windows(b)
+    return ops.explain_spikes(b.clean(*SPIKE_INPUTS, days=(qs, end)), _flags(b), qs)
+
+
 def top_spike_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's largest flagged spike and how many new resources came with it."""
     b = Billing(spark, data_dir)
@@ -222,6 +229,21 @@ TRAILING_BASELINE_SQL = with_spikes(
 FLAG_SPIKES_SQL = with_spikes("""
 SELECT provider, service, region, date, baseline_daily, spiked_daily, pct_increase, delta_usd_per_day FROM flags""")
 DRIVERS_FOR_ALL_SPIKES_SQL = with_spikes("SELECT * FROM all_drivers")
+EXPLAIN_SPIKES_SQL = with_spikes("""
+SELECT provider, service, region, spike_date, resource_id,
+       CASE WHEN NOT billed THEN 'gone' WHEN first_seen = spike_date THEN 'new' ELSE 'existing' END AS kind,
+       cost AS cost_usd, usual AS usual_usd, cost - usual AS change_usd
+FROM (SELECT *, CAST(sign(u) * ((2 * abs(u) + n) // (2 * n)) AS DECIMAL(30,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS usual
+      FROM (SELECT f.provider, f.service, f.region, f.date AS spike_date, c.resource_id, x.first_seen,
+                   least(14, date_diff('day', qs, f.date)) AS n, bool_or(c.date = f.date) AS billed,
+                   coalesce(sum(c.cost_usd) FILTER (WHERE c.date = f.date), 0) AS cost,
+                   CAST(coalesce(sum(c.cost_usd) FILTER (WHERE c.date < f.date), 0) * 10000 AS HUGEINT) AS u
+            FROM flags f JOIN clean_billing c ON c.provider = f.provider AND c.service = f.service AND c.region = f.region
+              AND c.date BETWEEN f.date - INTERVAL 14 DAY AND f.date
+            JOIN qw ON c.date >= qs
+            JOIN firsts x ON x.provider = c.provider AND x.service = c.service AND x.region = c.region
+              AND x.resource_id = c.resource_id
+            GROUP BY ALL))""")
 TOP_SPIKE_PER_GROUP_SQL = with_spikes("""
 SELECT t.provider, t.service, t.region, t.date, t.baseline_daily, t.spiked_daily, t.pct_increase,
        t.delta_usd_per_day, CAST((SELECT count(*) FROM all_drivers a WHERE a.provider = t.provider

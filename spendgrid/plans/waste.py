@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.operators import resources as res
 from spendgrid.operators import rules
 from spendgrid.operators import spikes as spk
+from spendgrid.operators.calendar import Bounds
 from spendgrid.operators.costs import check_scope
 from spendgrid.operators.limits import fair_limit as fair_limit_op
 from spendgrid.operators.rightsizing import rightsizing_plan as rightsizing_op
@@ -146,6 +149,22 @@ def savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.savings_summary(recommend_fleet(spark, data_dir))
 
 
+FOLLOW_UP_DATE = dt.date(2026, 5, 31)
+
+
+def savings_follow_up(spark: SparkSession, data_dir: str, as_of: dt.date = FOLLOW_UP_DATE) -> DataFrame:
+    """Which savings actions, advised for the resources active on ``as_of``, were followed since, and what they saved.
+
+    The advice rests on the rows dated up to ``as_of``, whenever they were exported.
+    """
+    b = Billing(spark, data_dir)
+    then = Bounds.of(b.raw.where(F.to_date("date") <= F.lit(as_of)))
+    week, latest = then.run_rate_window(), b.bounds.run_rate_window()
+    known = b.clean(*PROFILE_INPUTS, days=(then.first or week[0], week[1]))
+    now = res.profile(b.clean(*PROFILE_INPUTS), latest, latest, services=None, keep_inactive=True)
+    return rules.savings_follow_up(rules.recommend(res.profile(known, week, week)), now)
+
+
 def rightsizing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheaper instance type that every underused machine should move to, and the monthly saving."""
     b = Billing(spark, data_dir)
@@ -321,6 +340,17 @@ SELECT r.provider, r.resource_id, r.service, f.instance_type, r.avg_cpu, r.month
 FROM recs r JOIN profiles f USING (provider, resource_id)
 LEFT JOIN targets t ON t.provider = r.provider AND t.service = r.service AND t.type_name = f.instance_type AND t.rn = 1
 WHERE r.action = 'downsize'""")
+SAVINGS_FOLLOW_UP_SQL = (
+    "WITH advised AS (" + with_waste("SELECT r.* FROM recs r JOIN profiles p USING (provider, resource_id) WHERE p.is_active").replace(
+        "WHERE date IS NOT NULL", "WHERE CAST(date AS DATE) <= DATE '2026-05-31'")
+    + "), latest AS (" + with_waste("""
+SELECT provider, resource_id, action, monthly_cost_usd AS now_cost_usd, (provider, resource_id) IN (
+  SELECT (provider, resource_id) FROM clean_billing, run_window WHERE date BETWEEN rs AND re) AS billed
+FROM acted""") + """)
+SELECT a.provider, a.resource_id, a.service, a.action, a.monthly_cost_usd, a.monthly_saving_usd, n.now_cost_usd,
+       a.monthly_cost_usd - n.now_cost_usd AS saved_usd,
+       CASE WHEN NOT n.billed THEN 'removed' WHEN n.action = a.action THEN 'open' ELSE 'changed' END AS outcome
+FROM advised a JOIN latest n USING (provider, resource_id)""")
 SAVINGS_SUMMARY_SQL = with_waste("""
 SELECT provider, action, count(*) AS resources, sum(monthly_saving_usd) AS monthly_saving_usd FROM recs GROUP BY ALL
 UNION ALL SELECT provider, NULL, count(*), sum(monthly_saving_usd) FROM recs GROUP BY provider

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 DATE_COLUMNS = {"date", "bucket", "month", "first_date", "last_date", "spike_date", "first_seen", "snapshot_date",
-                "change_date", "last_date", "as_of", "usage_month", "export_month"}
+                "change_date", "as_of", "usage_month", "export_month", "valid_from", "valid_to"}
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

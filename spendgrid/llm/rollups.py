@@ -81,7 +81,10 @@ def commit(changes: DataFrame, path: str, batch: str) -> None:
     if _committed(changes.sparkSession, path, batch):
         return
     sums = changes.groupBy(*BY).agg(F.sum("documents").cast("bigint").alias("documents"), F.sum("tokens").cast("bigint").alias("tokens"))
-    sums = sums.persist()
+    # A row without numbers marks the batch as done even if nothing changed.
+    done = changes.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in BY],
+                                                *[F.lit(0).cast("bigint").alias(c) for c in ("documents", "tokens")])
+    sums = sums.unionByName(done).persist()
     try:
         parts = sums.count()
         sums.select(F.lit(batch).alias("batch"), F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}").alias("attempt"), F.lit(parts).cast("bigint").alias("parts"),

@@ -55,8 +55,17 @@ CLEAN_COST = 5
 CUT = 0.7
 
 
+#: Combining accents; characters without width and soft hyphens split no word either.
+ACCENTS = range(0x300, 0x370)
+UNSEEN = [0xAD, *range(0x200B, 0x2010), *range(0x2060, 0x2065), 0xFEFF]
+
+
 def _folding() -> dict[int, str]:
     table = {}
+    for code in range(0x250, 0x2000):  # other alphabets: no capitals, no accents
+        letters = [c for c in unicodedata.normalize("NFD", chr(code).casefold()) if ord(c) not in ACCENTS]
+        if len(letters) < 2:
+            table[code] = "".join(LOOK_ALIKE.get(c, c) for c in letters)
     for code in range(0x250):  # ASCII and accented Latin letters
         low = chr(code).lower()
         base = unicodedata.normalize("NFKD", low)[:1]
@@ -66,6 +75,7 @@ def _folding() -> dict[int, str]:
     for letter, base in LOOK_ALIKE.items():
         table[ord(letter)] = table[ord(letter.upper()[:1])] = base
     table[0x130] = "i"
+    table.update(dict.fromkeys(UNSEEN, ""))
     return table
 
 

@@ -183,6 +183,21 @@ def test_toxicity_folds_learns_and_excepts(spark, none):
     assert toxicity.learn_lexicon(none, labels).weights == toxicity.Lexicon().weights
 
 
+def test_folding_sees_through_accents_capitals_and_unseen_characters():
+    hidden = ["i\u0301diot", "id\u200biot", "id\u00adiot", "IDI\u041eT", "1d\u0456\u043et", "\uff29diot"]  # made-up disguises
+    assert {toxicity.fold(word) for word in hidden} == {" idiot "}
+    assert toxicity.fold("\u0401\u041b\u041a\u0410") == toxicity.fold("\u0435\u043b\u043a\u0430")  # capitals and accents outside Latin
+    assert toxicity.fold("\ud55c\uad6d\uc5b4 \u65e5\u672c\u304c") == " \ud55c\uad6d\uc5b4 \u65e5\u672c\u304c "
+
+
+def test_an_empty_batch_uses_up_its_id(spark, docs):
+    path = work_dir(spark, "rollup")
+    counts = rollups.token_numbers(docs, "v1")
+    rollups.commit(rollups.added(counts.limit(0)), path, "first")
+    rollups.commit(rollups.added(counts), path, "first")
+    assert rollups.totals(spark, path).isEmpty()
+
+
 def test_rollups_add_revise_and_ignore_repeats(spark, docs):
     path = work_dir(spark, "rollup")
     counts = rollups.token_numbers(docs, "v1").cache()

@@ -9,7 +9,8 @@ Catalogs are tiny, fixed tables: they are turned into one alias table (one
 row per key) and broadcast after a size check. Only distinct keys that no
 alias matches go through the Python fuzzy scorer, and their answers are
 joined back, so the scorer's work grows with the number of distinct
-misspellings, not with the number of rows.
+misspellings, not with the number of rows. Rows of one common misspelling are
+dealt over several tasks for that join, and rows that need no answer over all.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ FUZZY_CUTOFF = 0.75
 
 # Names that one key is compared with in one go; a larger catalog is split into more lists.
 TARGETS_AT_ONCE = 1000
+# Tasks that the rows of one misspelling are dealt over.
+KEY_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -120,6 +123,19 @@ def fuzzy_match(keys: DataFrame, catalog: Catalog) -> DataFrame:
         *[F.when(F.col("score") >= FUZZY_CUTOFF, F.col(c)).alias(f"fuzzy_{c}") for c in ("name", "provider", "grp")])
 
 
+def _with_fuzzy(rows: DataFrame, matches: DataFrame, missed: Column) -> DataFrame:
+    """``rows`` with the fuzzy match of ``_key`` where ``missed`` holds, without gathering equal keys in one task."""
+    place = F.xxhash64(*rows.columns)
+    dealt = rows.withColumns({
+        "_missed": F.when(missed, F.col("_key")),
+        "_part": F.when(missed, F.pmod(place, F.lit(KEY_PARTS).cast("bigint"))).otherwise(place),
+    })
+    parts = F.sequence(F.lit(0).cast("bigint"), F.lit(KEY_PARTS - 1).cast("bigint"))
+    answers = matches.select(F.col("key").alias("_missed"), "fuzzy_name", "fuzzy_provider", "fuzzy_grp",
+                             F.explode(parts).alias("_part"))
+    return dealt.join(answers, ["_missed", "_part"], "left").drop("_missed", "_part")
+
+
 def resolve(df: DataFrame, raw: str, catalog: Catalog, fuzzy: bool = True) -> DataFrame:
     """Add resolution columns for the text column ``raw``; one output row per input row.
 
@@ -130,10 +146,10 @@ def resolve(df: DataFrame, raw: str, catalog: Catalog, fuzzy: bool = True) -> Da
     hit = keyed.join(aliases, keyed["_key"] == aliases["alias"], "left").drop("alias")
     blank = is_blank(F.col(raw))
     if fuzzy:
-        misses = hit.where(F.col("confidence").isNull() & ~blank).select(F.col("_key").alias("key"))
+        missed = F.col("confidence").isNull() & ~blank
+        misses = hit.where(missed).select(F.col("_key").alias("key"))
         matches = fuzzy_match(misses, catalog).where(F.col("fuzzy_name").isNotNull())
-        hit = hit.join(matches.select(F.col("key").alias("_key"), "fuzzy_name", "fuzzy_provider", "fuzzy_grp"),
-                       "_key", "left")
+        hit = _with_fuzzy(hit, matches, missed)
         use_fuzzy = F.col("confidence").isNull() & F.col("fuzzy_name").isNotNull()
         hit = hit.withColumns({
             "confidence": F.when(use_fuzzy, F.lit("fuzzy")).otherwise(F.col("confidence")),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from spendgrid.functions import fuzzy
 from spendgrid.functions.text import SPACE_CHARS
+from spendgrid.operators import resolve as rs
 from spendgrid.operators.costs import available_services
 from spendgrid.plans import names
 from spendgrid.plans.common import Billing
@@ -171,6 +175,42 @@ def test_fuzzy_scores_match_difflib(spark, folders):
             assert r.service_name == (svc.targets[best][0] if score >= 0.75 else None)
 
 
+def test_few_names_of_a_large_catalog_are_scored(monkeypatch):
+    kinds, sizes = ["m5", "c6g", "r5", "t3", "standard_d", "standard_e"], ["large", "xlarge", "metal", "s_v5", "as_v4"]
+    targets = [f"{k}.{n}{s}" for k in kinds for s in sizes for n in range(20)] + ["", "lambda", "lambda"]
+    scored = []
+    plain = fuzzy.similarity
+    monkeypatch.setattr(fuzzy, "similarity", lambda c, key: scored.append(c) or plain(c, key))
+    candidates = fuzzy.Candidates(targets)
+    for key in ("m5.12xlrage", "lmabda", "standard-d.4s_v5", "r5 metal", "é", "zzz"):
+        best = max((SequenceMatcher(None, t, key, autojunk=False).ratio(), t) for t in targets)
+        assert candidates.best(key) == (best[1], best[0])
+    assert len(scored) < 0.4 * 6 * len(targets)
+    assert fuzzy.Candidates([]).best("m5") == (None, None)
+    assert candidates.best("") == ("", 1.0)
+
+
+def test_a_common_misspelling_is_dealt_over_tasks(spark, small):
+    asked = spark.range(4000).withColumn(
+        "raw", F.when(F.col("id") % 10 > 0, "lamda").when(F.col("id") % 20 == 0, "EC2").otherwise("no such name"))
+    b = Billing(spark, small)
+    catalog = rs.Catalog.services(b.table("service_catalog"), b.table("concept_terms"))
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        got = rs.resolve(asked, "raw", catalog).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.raw, r.confidence, *r.candidates) for r in got} == {
+        ("lamda", "fuzzy", "Lambda"), ("EC2", "exact", "EC2"), ("no such name", None)}
+    assert sorted(r.id for r in got) == list(range(4000))
+    assert max(Counter(r.task for r in got).values()) < 1000
+
+
 def test_known_scores():
     assert round(SequenceMatcher(None, "lambda", "lmabda", autojunk=False).ratio(), 3) == 0.833
 

@@ -4,7 +4,7 @@ Each micro-batch gets the same verdicts as the batch job. Accepted and
 rejected requests go to two versioned tables, one partition per micro-batch,
 committed under the micro-batch id: a replayed batch finds its commit and is
 skipped, so there is one row per request however often the stream stops and
-restarts.
+restarts. The services that have billing data are listed anew for each batch.
 """
 
 from __future__ import annotations
@@ -23,24 +23,33 @@ from spendgrid.plans.names import VERDICT_COLUMNS, checks_for, verdicts
 from spendgrid.sources.curated import VersionedTable
 
 
+def list_available(clean_billing: DataFrame, path: str) -> None:
+    """Add the services that billing rows name to the listing at ``path``.
+
+    A running stream sees them from its next batch on, so call this after billing rows arrive.
+    """
+    available_services(clean_billing).write.mode("append").parquet(path)
+
+
 @dataclass
 class RequestValidator:
+    """Catalogs, and the path of the listing of services with billing data."""
+
     services: rs.Catalog
     instance_types: rs.Catalog
-    available: DataFrame
+    available_path: str
 
     @classmethod
     def from_tables(cls, service_catalog: DataFrame, instance_catalog: DataFrame, concept_terms: DataFrame,
                     clean_billing: DataFrame, available_path: str) -> "RequestValidator":
-        """Catalogs plus the services with billing data, written once as a small table when the stream starts."""
-        available_services(clean_billing).write.parquet(available_path)
-        spark = clean_billing.sparkSession
+        """A validator whose listing starts with the services in ``clean_billing``."""
+        list_available(clean_billing, available_path)
         return cls(rs.Catalog.services(service_catalog, concept_terms),
-                   rs.Catalog.instance_types(instance_catalog, concept_terms),
-                   spark.read.parquet(available_path))
+                   rs.Catalog.instance_types(instance_catalog, concept_terms), available_path)
 
     def verdicts(self, requests: DataFrame) -> DataFrame:
-        return verdicts(checks_for(requests, self.services, self.instance_types, self.available))
+        available = requests.sparkSession.read.parquet(self.available_path).distinct()
+        return verdicts(checks_for(requests, self.services, self.instance_types, available))
 
 
 VERDICT_SCHEMA = T.StructType([

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.plans.ingest import ingest_exports
@@ -10,7 +11,7 @@ from spendgrid.sources.curated import VersionedTable, merge_exports
 from spendgrid.sources.extracts import read_extract, write_extracts
 from spendgrid.sources.tables import read_billing, table_path
 from spendgrid.streaming import billing as bs
-from spendgrid.streaming.requests import RequestValidator, read_verdicts, start_request_stream
+from spendgrid.streaming.requests import RequestValidator, list_available, read_verdicts, start_request_stream
 from spendgrid.operators import resolve as rs
 from spendgrid.plans import names
 
@@ -116,6 +117,28 @@ def test_request_stream_matches_batch_verdicts(spark, small, tmp_path):
     _same(got, want)
 
 
+def test_a_running_request_stream_learns_of_new_services(spark, small, tmp_path):
+    catalogs = [spark.read.parquet(table_path(small, t)) for t in ("service_catalog", "instance_catalog", "concept_terms")]
+    clean = clean_billing(read_billing(spark, small), ["service"])
+    path = str(tmp_path / "avail")
+    validator = RequestValidator.from_tables(*catalogs, clean.where("service <> 'EC2'"), path)
+    request = spark.createDataFrame([(1, "AWS", "EC2", None)], "request_id long, provider string, service string, instance_type string")
+    assert [r.verdict for r in validator.verdicts(request).collect()] == ["data_unavailable"]
+    list_available(clean, path)
+    assert [r.verdict for r in validator.verdicts(request).collect()] == ["accepted"]
+
+
+def test_a_damaged_log_is_no_new_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.next_version() == 1
+    started = tmp_path / "t" / "_log" / "version=1" / "attempt=r1"
+    (started / "_temporary").mkdir(parents=True)
+    assert VersionedTable(spark, str(tmp_path / "t")).next_version() == 1  # a commit that never ended
+    (started / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="not a Parquet file"):
+        VersionedTable(spark, str(tmp_path / "t")).next_version()
+
+
 def test_operators_run_on_the_curated_table(spark, small, tmp_path):
     from spendgrid.operators import costs as cost_ops
     from spendgrid.plans import costs as cost_jobs

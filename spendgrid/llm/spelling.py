@@ -111,7 +111,8 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(sign, "signature bigint, word string, n bigint")
     a, b = (signed.select("signature", F.col("word").alias(x), F.col("n").alias(f"{x}_n")) for x in "ab")
     near = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, "signature").where(near).drop("signature").distinct()
+    # Words have many signatures each, so a small table of words is no sign of a side that can be broadcast.
+    return a.join(b.hint("merge"), "signature").where(near).drop("signature").distinct()
 
 
 def group_variants(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT, factor: int = FACTOR) -> DataFrame:

@@ -1,5 +1,10 @@
 """What keeps the jobs within memory and disk on large tables, read from their plans."""
 
+import re
+
+import pytest
+
+from spendgrid.plans import inventory
 from spendgrid.sources.billing import clean_billing
 from spendgrid.sources.extracts import read_extract, write_extracts
 from spendgrid.sources.tables import read_billing
@@ -9,6 +14,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [
+    inventory.latest_metadata,
+])
+def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
+    text = plan(job(spark, small))
+    assert "WindowGroupLimit" in text
+    assert not re.search(r"WindowGroupLimit(?:(?!Exchange).)*FileScan", text, re.DOTALL)
+
+
 def test_compressed_extracts_read_back_the_same(spark, small, tmp_path):
     clean = clean_billing(read_billing(spark, small))
     for path in write_extracts(clean, str(tmp_path / "x"), compression="gzip"):

@@ -11,6 +11,7 @@ from spendgrid.operators.costs import check_scope, scope
 from spendgrid.operators.limits import top_n, with_position
 from spendgrid.plans.common import Billing, with_clean, with_signals
 from spendgrid.schema import DESCRIPTIVE_COLUMNS, KEY, RESULT_LIMIT
+from spendgrid.session import ensure_checkpoint_dir
 
 PROFILE_INPUTS = [*ops.PROFILE_METADATA, "cpu_utilization_p95", "invocations", "last_access_days", "cost_usd"]
 
@@ -151,7 +152,8 @@ FROM profiles WHERE status = 'running' AND (provider, resource_id) IN (
 
 def top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 costliest active resources by monthly run rate, with the uncapped count."""
-    inv = _inventory(Billing(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    inv = _inventory(Billing(spark, data_dir)).checkpoint()  # one row per resource, counted and ranked
     n = inv.count()
     return top_n(inv, list_order(), RESULT_LIMIT, "rank").withColumn("count", F.lit(n).cast("bigint"))
 

@@ -23,6 +23,10 @@ def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     assert not re.search(r"WindowGroupLimit(?:(?!Exchange).)*FileScan", text, re.DOTALL)
 
 
+def test_top_resources_work_out_the_inventory_once(spark, small):
+    assert "FileScan" not in plan(inventory.top_resources(spark, small))
+
+
 def test_compressed_extracts_read_back_the_same(spark, small, tmp_path):
     clean = clean_billing(read_billing(spark, small))
     for path in write_extracts(clean, str(tmp_path / "x"), compression="gzip"):

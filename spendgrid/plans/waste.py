@@ -160,8 +160,11 @@ def savings_follow_up(spark: SparkSession, data_dir: str, as_of: dt.date = FOLLO
     b = Billing(spark, data_dir)
     then = Bounds.of(b.raw.where(F.to_date("date") <= F.lit(as_of)))
     week, latest = then.run_rate_window(), b.bounds.run_rate_window()
-    known = b.clean(*PROFILE_INPUTS, days=(then.first or week[0], week[1]))
-    now = res.profile(b.clean(*PROFILE_INPUTS), latest, latest, services=None, keep_inactive=True)
+    clean = b.clean(*PROFILE_INPUTS)
+    # Later rows are blanked, not filtered out, so that both profiles use one deduplication.
+    known_then = F.col("date").between(F.lit(then.first or week[0]), F.lit(week[1]))
+    known = clean.select(*KEY, *[F.when(known_then, F.col(c)).alias(c) for c in clean.columns if c not in KEY])
+    now = res.profile(clean, latest, latest, services=None, keep_inactive=True)
     return rules.savings_follow_up(rules.recommend(res.profile(known, week, week)), now)
 
 

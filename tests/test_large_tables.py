@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from spendgrid.plans import inventory
+from spendgrid.plans import inventory, waste
 from spendgrid.sources.billing import clean_billing
 from spendgrid.sources.extracts import read_extract, write_extracts
 from spendgrid.sources.tables import read_billing
@@ -27,6 +27,12 @@ def test_top_resources_work_out_the_inventory_once(spark, small):
     assert "FileScan" not in plan(inventory.top_resources(spark, small))
 
 
+def test_followed_up_savings_deduplicate_once(spark, small):
+    found = waste.savings_follow_up(spark, small)
+    found.collect()
+    assert "ReusedExchange" in plan(found)
+
+
 def test_compressed_extracts_read_back_the_same(spark, small, tmp_path):
     clean = clean_billing(read_billing(spark, small))
     for path in write_extracts(clean, str(tmp_path / "x"), compression="gzip"):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from spendgrid.plans import inventory, waste
-from spendgrid.sources.billing import clean_billing
+from spendgrid.sources.billing import clean_billing, typed_rows
+from spendgrid.sources.curated import winners
 from spendgrid.sources.extracts import read_extract, write_extracts
 from spendgrid.sources.tables import read_billing
 
@@ -33,6 +34,11 @@ def test_followed_up_savings_deduplicate_once(spark, small):
     assert "ReusedExchange" in plan(found)
 
 
+def test_merged_rows_are_dealt_out_as_they_are_written(spark, small):
+    merged = plan(winners(typed_rows(read_billing(spark, small))))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)#\d+", merged) == [("provider", "date", "_share")]
+
+
 def test_compressed_extracts_read_back_the_same(spark, small, tmp_path):
     clean = clean_billing(read_billing(spark, small))
     for path in write_extracts(clean, str(tmp_path / "x"), compression="gzip"):

@@ -17,6 +17,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("job", [
     inventory.latest_metadata,
+    inventory.resource_history,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

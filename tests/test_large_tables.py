@@ -18,6 +18,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize("job", [
     inventory.latest_metadata,
     inventory.resource_history,
+    waste.fair_limit,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

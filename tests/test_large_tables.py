@@ -20,6 +20,7 @@ def plan(df) -> str:
     inventory.resource_history,
     waste.fair_limit,
     waste.find_idle_resources,
+    waste.idle_compute,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

@@ -21,6 +21,7 @@ def plan(df) -> str:
     waste.fair_limit,
     waste.find_idle_resources,
     waste.idle_compute,
+    waste.rightsizing_plan,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

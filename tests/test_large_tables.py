@@ -22,6 +22,7 @@ def plan(df) -> str:
     waste.find_idle_resources,
     waste.idle_compute,
     waste.rightsizing_plan,
+    waste.savings_summary,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

@@ -23,6 +23,7 @@ def plan(df) -> str:
     waste.idle_compute,
     waste.rightsizing_plan,
     waste.savings_summary,
+    waste.unattached_volumes,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

@@ -25,6 +25,7 @@ def plan(df) -> str:
     waste.savings_summary,
     waste.unattached_volumes,
     waste.unattached_volumes_latest_row,
+    inventory.utilization_summary,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

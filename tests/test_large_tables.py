@@ -26,6 +26,7 @@ def plan(df) -> str:
     waste.unattached_volumes,
     waste.unattached_volumes_latest_row,
     inventory.utilization_summary,
+    waste.waste_cost_by_owner,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

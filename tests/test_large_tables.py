@@ -27,6 +27,7 @@ def plan(df) -> str:
     waste.unattached_volumes_latest_row,
     inventory.utilization_summary,
     waste.waste_cost_by_owner,
+    waste.zero_invocations,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

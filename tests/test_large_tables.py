@@ -28,6 +28,7 @@ def plan(df) -> str:
     inventory.utilization_summary,
     waste.waste_cost_by_owner,
     waste.zero_invocations,
+    inventory.resource_profile,
 ])
 def test_rows_are_dealt_out_before_they_are_sorted(spark, small, job):
     text = plan(job(spark, small))

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from spendgrid.plans import inventory, waste
+from spendgrid.sources import curated
 from spendgrid.sources.billing import clean_billing, typed_rows
-from spendgrid.sources.curated import winners
+from spendgrid.sources.curated import VersionedTable, merge_exports, winners
 from spendgrid.sources.extracts import read_extract, write_extracts
 from spendgrid.sources.tables import read_billing
 
@@ -51,6 +52,24 @@ def test_merged_rows_are_dealt_out_as_they_are_written(spark, small):
     assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)#\d+", merged) == [("provider", "date", "_share")]
 
 
+def test_a_merge_shuffles_only_rows_with_copies(spark, small, tmp_path, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(curated, "winners", lambda rows, **kw: shuffled.append(rows.count()) or winners(rows, **kw))
+    raw = read_billing(spark, small)
+    merge_exports(VersionedTable(spark, str(tmp_path / "t")), raw)
+    assert len(shuffled) == 1 and 0 < shuffled[0] < raw.count() / 10
+
+
+@pytest.mark.parametrize("most", [0, curated.MOST_REPEATED])
+def test_many_or_few_copies_merge_alike(spark, data_root, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(curated, "MOST_REPEATED", most)
+    raw, table = read_billing(spark, f"{data_root}/odd"), VersionedTable(spark, str(tmp_path / "t"))
+    for part in ("exported_at < '2026-06-01'", "exported_at >= '2026-06-01'"):
+        merge_exports(table, raw.where(part))
+    found, clean = table.read(), clean_billing(raw)
+    assert found.exceptAll(clean).count() == 0 and clean.exceptAll(found).count() == 0
+
+
 def test_compressed_extracts_read_back_the_same(spark, small, tmp_path):
     clean = clean_billing(read_billing(spark, small))
     for path in write_extracts(clean, str(tmp_path / "x"), compression="gzip"):

@@ -60,6 +60,12 @@ def test_a_merge_shuffles_only_rows_with_copies(spark, small, tmp_path, monkeypa
     assert len(shuffled) == 1 and 0 < shuffled[0] < raw.count() / 10
 
 
+def test_the_curated_table_is_packed_tightly(spark, small, tmp_path):
+    merge_exports(VersionedTable(spark, str(tmp_path / "t")), read_billing(spark, small).limit(50))
+    files = list((tmp_path / "t/data").rglob("part-*"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 @pytest.mark.parametrize("most", [0, curated.MOST_REPEATED])
 def test_many_or_few_copies_merge_alike(spark, data_root, tmp_path, monkeypatch, most):
     monkeypatch.setattr(curated, "MOST_REPEATED", most)

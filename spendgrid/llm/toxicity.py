@@ -14,15 +14,17 @@ from __future__ import annotations
 import heapq
 import math
 import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendgrid.llm.storage import stored
+
 #: Insults with weights from 1 (rude) to 5 (never harmless).
 INSULTS = {
     "asshole": 5, "bastard": 4, "bitch": 5, "clown": 2, "coward": 2, "creep": 2, "cretin": 5, "disgusting": 3,
@@ -132,8 +134,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("label", "text")
 
 
-def _labelled(sample: DataFrame) -> list[tuple[int, str]]:
-    """(label, folded text's distinct words) of the sample, each text once."""
+def _labelled(sample: DataFrame) -> DataFrame:
+    """``label`` and ``words`` (the folded text's distinct words) of the sample, each text once."""
     def words(batches):
         for batch in batches:
             folded = [fold(t) for t in batch.column(1).to_pylist()]
@@ -141,8 +143,7 @@ def _labelled(sample: DataFrame) -> list[tuple[int, str]]:
                 [batch.column(0).cast(pa.int32()), pa.array([" ".join(sorted(set(t.split()))) for t in folded], pa.string()),
                  pa.array([t.count(" ") - 1 for t in folded], pa.int64())], ["label", "words", "n"])
 
-    rows = sample.mapInArrow(words, "label int, words string, n bigint").distinct().collect()
-    return [(r["label"], r["words"]) for r in sorted(rows)]
+    return sample.mapInArrow(words, "label int, words string, n bigint").distinct().select("label", "words")
 
 
 def _densities(sample: DataFrame, lexicon: Lexicon) -> list[tuple[float, int]]:
@@ -162,6 +163,37 @@ def _candidates(text: str) -> set[str]:
     return {f" {w} " for w in words if len(w) > 2} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k}
 
 
+def _telling(texts: DataFrame, n_toxic: int, n_clean: int) -> dict[str, int]:
+    """Entries that explain enough toxic texts to be learnt, and how many clean ones hold them."""
+    def entries(batches):
+        for batch in batches:
+            for label, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = pa.array(list(_candidates(words)), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(found), pa.int32()), found], ["label", "entry"])
+
+    counts = texts.mapInArrow(entries, "label int, entry string").groupBy("entry").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    gain = F.col("toxic") - CLEAN_COST * F.col("clean") * n_toxic / n_clean
+    return {r["entry"]: r["clean"] for r in counts.where(gain >= MIN_GAIN).select("entry", "clean").collect()}
+
+
+def _holders(texts: DataFrame, entries: Iterable[str]) -> dict[str, set[int]]:
+    """Numbers of the toxic texts that hold each entry."""
+    entries = sorted(entries)
+
+    def held(batches):
+        places = {entry: k for k, entry in enumerate(entries)}
+        for batch in batches:
+            found = [[places[e] for e in _candidates(words) if e in places] for words in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["entries"])
+
+    holders = defaultdict(set)
+    for k, row in enumerate(texts.where("label = 1").select("words").mapInArrow(held, "entries array<int>").collect()):
+        for place in row["entries"]:
+            holders[entries[place]].add(k)
+    return holders
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Lexicon:
     """Extend and calibrate the lexicon with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -173,27 +205,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     """
     lexicon = Lexicon()
     sample = _sample(docs, labels, max_labelled)
-    rows = _labelled(sample)
-    # Texts stay whole strings and are split when needed: sets of all their words would take many times the memory.
-    toxic = [words for label, words in rows if label == 1]
-    clean = [words for label, words in rows if label == 0]
-    if not toxic or not clean:
+    texts = stored(_labelled(sample), "labelled")
+    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_toxic or not n_clean:
         return lexicon
-    # Most candidates are rare; counting their hashes first keeps the strings of millions out of memory.
-    hashes, times = np.unique(np.concatenate([np.array([hash(e) for e in _candidates(w)], dtype=np.int64) for w in toxic]), return_counts=True)
-    often = set(hashes[times >= MIN_GAIN].tolist())
-    holders = defaultdict(set)
-    for k, words in enumerate(toxic):
-        for entry in _candidates(words):
-            if hash(entry) in often:
-                holders[entry].add(k)
-    in_clean = Counter(e for words in clean for e in _candidates(words) if e in holders)
+    # Most candidates are rare or harmless; only the others leave the tasks.
+    in_clean = _telling(texts, n_toxic, n_clean)
+    holders = _holders(texts, in_clean)
 
     def weight(entry: str) -> float:
-        return math.log((len(holders[entry]) + 0.5) / (len(toxic) + 1)) - math.log((in_clean[entry] + 0.5) / (len(clean) + 1))
+        return math.log((len(holders[entry]) + 0.5) / (n_toxic + 1)) - math.log((in_clean[entry] + 0.5) / (n_clean + 1))
 
     def gain(entry: str) -> float:
-        return len(holders[entry] - explained) - CLEAN_COST * in_clean[entry] * len(toxic) / len(clean)
+        return len(holders[entry] - explained) - CLEAN_COST * in_clean[entry] * n_toxic / n_clean
 
     explained: set[int] = set()
     heap = [(-gain(e), -len(e), e) for e in holders]  # of equal entries, the more specific

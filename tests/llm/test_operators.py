@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -350,6 +351,21 @@ def test_plain_phone_numbers_and_common_dates_are_replaced(spark):
     assert got[2].split("/") == [got[6][5:7], got[6][8:], got[6][:4]] and got[4].split(".") == got[6].split("-")[::-1]
 
 
+def test_labelled_texts_stay_off_the_driver(spark):
+    # Invented texts of many words, each of which occurs once; only the toxic ones share a word.
+    docs = spark.range(60).selectExpr(
+        "id AS doc_id", "concat(if(id < 30, 'grumfel ', ''), array_join(transform(sequence(1, 15000), k -> concat(char(97 + k % 26), hex(id * 15000 + k))), ' ')) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 30) AS toxic")
+    size = docs.selectExpr("sum(length(text))").first()[0]
+    tracemalloc.start()
+    try:
+        lexicon = toxicity.learn_lexicon(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < size / 2
+    finally:
+        tracemalloc.stop()
+    assert " grumfel " in lexicon.weights
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

@@ -51,13 +51,19 @@ _ASKED = {"bucket": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "own":
 
 def _packed(values: np.ndarray) -> bytes:
     """Compressed numbers; bytes of equal weight lie side by side, so small numbers take little room."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    planes = np.empty(rows.shape[::-1], dtype=np.uint8)
+    for k in range(len(planes)):  # much faster than copying the transposed array at once
+        planes[k] = rows[:, k]
     return zstandard.ZstdCompressor(1).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    rows = np.empty(planes.shape[::-1], dtype=np.uint8)
+    for k in range(len(planes)):
+        rows[:, k] = planes[k]
+    return rows.view(kind).ravel()
 
 
 def _brief(values: np.ndarray) -> np.ndarray:
@@ -79,6 +85,29 @@ def _most_used(uses: np.ndarray) -> np.ndarray:
     return np.argsort(-uses.astype(np.int64), kind="stable").astype(np.uint32)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the first position of each, and every key's place among them, as ``np.unique`` finds them.
+
+    Plain numbers are sorted many times faster than positions by key, so each key's position
+    stands in its last bits. Keys that differ only in the bits lost to it are rare.
+    """
+    if not len(keys):
+        return keys, np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint32)
+    least, room = keys.min(), len(keys).bit_length()
+    lost = max(int(keys.max() - least).bit_length() + room - 64, 0)
+    packed = (keys - least) >> np.uint64(lost) << np.uint64(room) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & np.uint64((1 << room) - 1)).astype(np.int64)
+    ordered = keys[order]
+    if lost and (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    place = np.empty(len(keys), dtype=np.uint32)
+    place[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return ordered[new], order[new], place
+
+
 def _blocks(docs: DataFrame, train: Column) -> DataFrame:
     """Texts as places among their block's distinct words, most used first; an end follows each text.
 
@@ -90,7 +119,8 @@ def _blocks(docs: DataFrame, train: Column) -> DataFrame:
 
         def block(held):
             tokens, ids, sizes, train = (np.concatenate(x) for x in zip(*held))
-            words, found, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+            words, _, found = _distinct(tokens)
+            uses = np.bincount(found)
             places = np.empty(len(words), dtype="<u4")
             places[_most_used(uses)] = np.arange(len(words))
             row = [[(part << 32) + number], [ids], [sizes], [_packed(train.astype(np.uint8))], [_packed_keys(words)],
@@ -164,19 +194,22 @@ class _Block:
         if order == 1:
             return _Runs(self.words, None, None, np.arange(len(self.token), dtype=np.int32), self.token)
         shorter = self.runs(order - 1)
-        at = np.flatnonzero(np.arange(len(self.token)) - np.repeat(self.first, self.sizes) >= order - 2).astype(np.int32)
+        ends = np.ones(len(self.token), dtype=bool)
+        for k in range(order - 2):
+            ends[self.first[self.first + k < len(ends)] + k] = False
+        at = np.flatnonzero(ends).astype(np.int32)
         before = shorter.place[at - 1]  # a text follows an end, as the block's last token is
-        keys = mix(mix(shorter.keys[before]) + self.words[self.token[at]]) >> np.uint64(64 - self.bits)
-        keys, first, found = np.unique(keys, return_index=True, return_inverse=True)
+        keys = mix(mix(shorter.keys)[before] + self.words[self.token[at]]) >> np.uint64(64 - self.bits)
+        keys, first, found = _distinct(keys)
         place = np.zeros(len(self.token), dtype=np.uint32)
         place[at] = found
         return _Runs(keys, before[first], shorter.place[at[first]], at, place)
 
     def own(self, order: int) -> np.ndarray:
         """How often each run ends in this block's training texts, and in its other texts."""
-        runs, train = self.runs(order), np.repeat(_unpacked(self.row["train"], "u1"), self.sizes)
-        place, train = runs.place[runs.at], train[runs.at]
-        return np.stack([np.bincount(place[train == t], minlength=len(runs.keys)) for t in (1, 0)])
+        runs, other = self.runs(order), np.repeat(_unpacked(self.row["train"], "u1") == 0, self.sizes)
+        uses = np.bincount(runs.place[runs.at].astype(np.int64) << 1 | other[runs.at], minlength=2 * len(runs.keys))
+        return np.ascontiguousarray(uses.reshape(-1, 2).T)
 
     def asks(self, order: int) -> np.ndarray:
         """Which runs other blocks may have as well."""
@@ -188,9 +221,13 @@ class _Block:
 
     @_once
     def totals(self, order: int) -> _Totals:
-        asked, (count, tested) = self.asks(order), self.own(order)
-        told = count << 3 | (tested > 0) << 2 | 1
-        told[asked] = self.answer(f"counts{order}", "<i8")
+        asked, answer = self.asks(order), self.answer(f"counts{order}", "<i8")
+        if asked.all():
+            told = answer
+        else:
+            count, tested = self.own(order)
+            told = count << 3 | (tested > 0) << 2 | 1
+            told[asked] = answer
         return _Totals(told >> 3, told & 4 > 0, told & 2 > 0, told & 1 > 0)
 
     def successors(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,7 +308,7 @@ def _exchanged(blocks: DataFrame, ask, add, name: str, buckets: int, key_bits: i
         keys = [_unpacked_keys(k) for k in table.column("keys").to_pylist()]
         own = [_unpacked(x, own_kind) for x in table.column("own").to_pylist()]
         own = np.concatenate([x.reshape(-1, len(k)) if len(k) else x.reshape(rows, 0) for x, k in zip(own, keys)], axis=1)
-        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        _, first, place = _distinct(np.concatenate(keys))
         told, facts = add(first, place, own)
         facts = sum((_unpacked(x, "<f8") for x in table.column("facts").to_pylist() if x), facts)
         parts = [_packed(x) for x in np.split(told, np.cumsum([len(k) for k in keys])[:-1])]

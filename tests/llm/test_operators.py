@@ -366,6 +366,14 @@ def test_labelled_texts_stay_off_the_driver(spark):
     assert " grumfel " in lexicon.weights
 
 
+@pytest.mark.parametrize("keys", [[], [7], [2 ** 64 - 1, 0, 2 ** 64 - 1, 1, 0], [5, 1 << 63, 4, 5, 1 << 63]])
+def test_distinct_keys_with_their_places(keys):
+    keys = np.array(keys * 50, dtype=np.uint64)
+    found = language_model._distinct(keys)
+    for got, expected in zip(found, np.unique(keys, return_index=True, return_inverse=True)):
+        assert got.tolist() == expected.tolist()
+
+
 def test_held_out_toxicity_on_the_small_tables(spark, data_root):
     from spendgrid.llm import queries
 

@@ -4,7 +4,8 @@ A byte-level BPE tokenizer splits a text before merging, and never merges across
 a space between two visible characters. Such a text is the concatenation of its
 space-separated pieces' encodings, and most pieces repeat, so each worker keeps
 the ids of the pieces it has seen. A piece of letters alone is one unit of the
-merging and goes to the model directly. Other tokenizers get whole texts.
+merging and goes to the model directly; marks after a word and a line end between
+two visible characters are units of their own. Other tokenizers get whole texts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from functools import cache
 
@@ -23,7 +25,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 #: Pieces kept by each worker; beyond that it starts afresh.
 KEPT_PIECES = 1_000_000
 
-_TWO_SPACES = re.compile(r"\s\s")
+#: ASCII marks that are never merged with a word before them. An apostrophe can be, as in "it's".
+MARKS = "".join(x for x in string.punctuation if x != "'")
+
+#: A space beside other white space. It begins with a plain character, which is quick to find.
+_LOOSE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
+_VISIBLE_ENDS = re.compile(r"\S\S").fullmatch
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,22 +39,38 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+class _Shown(dict):
+    """For ``str.translate``: how byte-level pre-tokenizing writes each character, one sign per byte."""
+
+    write = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = shown = self.write(chr(code))[0][0]
+        return shown
+
+
 class _Pieces(dict):
-    """The ids of each piece after ``lead`` (a space or nothing), as bytes, made when first asked for."""
+    """The ids of each piece after ``lead`` (a space or nothing), as bytes, made when first asked for.
+
+    ``inner`` has those of what follows within a piece, without a space before it.
+    """
 
-    def __init__(self, lead: str, tokenizer: Tokenizer, dtype: np.dtype):
+    def __init__(self, lead: str, tokenizer: Tokenizer, dtype: np.dtype, inner: _Pieces | None = None):
         super().__init__()
+        self.inner = self if inner is None else inner
         self.lead, self.tokenizer, self.dtype, self.model = lead, tokenizer, dtype, tokenizer.model
-        # The model sees each byte as the character that byte-level pre-tokenizing writes for it.
-        self.shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.lead_shown = "".join(x for x, _ in self.shown(lead)) if lead else ""
+        self.shown = _Shown()
+        self.lead_shown = lead.translate(self.shown)
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():
-            shown = piece if piece.isascii() else self.shown(piece)[0][0]
+            shown = piece if piece.isascii() else piece.translate(self.shown)
             ids = array(self.dtype.char, [t.id for t in self.model.tokenize(self.lead_shown + shown)]).tobytes()
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + array(self.dtype.char, [self.model.token_to_id(piece[-1])]).tobytes()
+        elif (word := piece.rstrip(MARKS)) != piece and word.isalpha():
+            ids = self[word] + self.inner[piece[len(word):]]
+        elif len(lines := piece.split("\n", 1)) == 2 and _VISIBLE_ENDS(lines[0][-1:] + lines[1][:1]):
+            # Such a piece hardly ever repeats, so it is not kept.
+            return self[lines[0]] + self.inner["\n"] + self.inner[lines[1]]
         else:
             ids = array(self.dtype.char, self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
         self[piece] = ids
@@ -69,7 +92,7 @@ class Encoder:
         self.in_pieces = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                           and not split.get("add_prefix_space") and not spec.get("normalizer"))
         self.heads = _Pieces("", self.tokenizer, self.dtype)
-        self.rest = _Pieces(" ", self.tokenizer, self.dtype)
+        self.rest = _Pieces(" ", self.tokenizer, self.dtype, self.heads)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
@@ -82,7 +105,7 @@ class Encoder:
         out, rest = [], self.rest.__getitem__
         for x in texts:
             x = x or ""
-            pieces = _CUT.split(x) if _TWO_SPACES.search(x) else x.split(" ")
+            pieces = _CUT.split(x) if _LOOSE_SPACE.search(x) else x.split(" ")
             ids = [self.heads[pieces[0]]]
             ids.extend(map(rest, pieces[1:]))
             out.append(np.frombuffer(b"".join(ids), dtype=self.dtype))

@@ -50,6 +50,21 @@ def test_encoder_equals_the_tokenizer_on_odd_spacing():
         assert code.encode([text])[0].tolist() == code.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_marks_and_line_ends_after_words_need_no_further_tokenizing():
+    code, text = Encoder(tokenizer_file()), "One word*** éa&&& end.\nNext, last!\nline"
+    expected = code.tokenizer.encode(text, add_special_tokens=False).ids
+    asked = []
+
+    class Asked:
+        def encode(self, piece, **options):
+            asked.append(piece)
+            return code.tokenizer.encode(piece, **options)
+
+    code.heads.tokenizer = code.rest.tokenizer = Asked()
+    assert code.encode([text])[0].tolist() == expected
+    assert set(asked) <= {"***", "&&&", ".", ",", "!", "\n"}
+
+
 @pytest.mark.parametrize("limit", [9, 20])
 def test_code_lengths_are_limited_complete_and_decodable(limit):
     rng = np.random.default_rng(3)

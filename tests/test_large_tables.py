@@ -1,5 +1,6 @@
 """What keeps the jobs within memory and disk on large tables, read from their plans."""
 
+import datetime
 import re
 
 import pytest
@@ -52,6 +53,13 @@ def test_merged_rows_are_dealt_out_as_they_are_written(spark, small):
     assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)#\d+", merged) == [("provider", "date", "_share")]
 
 
+def test_repeated_keys_are_found_without_holding_all_keys(spark):
+    days = [("AWS", r, datetime.date(2026, 5, 1)) for r in ["once", "twice", "twice", "often", "often", "often"]]
+    found = curated.repeated_keys(spark.createDataFrame(days, "provider string, resource_id string, date date"))
+    assert found.count() == found.distinct().count() == 2
+    assert "HashAggregate" not in plan(found)
+
+
 def test_a_merge_shuffles_only_rows_with_copies(spark, small, tmp_path, monkeypatch):
     shuffled = []
     monkeypatch.setattr(curated, "winners", lambda rows, **kw: shuffled.append(rows.count()) or winners(rows, **kw))
